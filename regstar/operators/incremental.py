@@ -1,0 +1,49 @@
+"""Incremental stage maintenance: merge newly landed documents into the stored stage.
+
+The dedup winner of a vehicle id is the minimum of (record_index, load_timestamp,
+file_name) over its records, and a minimum can be merged: the winner over all
+records is the minimum of the stored winner and the new records' winner. So the
+store keeps one winning raw record per id. An arrival only touches the ids it
+carries: their winners are re-decided, their stage rows replaced (or removed when
+the new winner is invalid), and every other stored row is copied unchanged. The
+result equals a full rebuild over all documents.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from regstar.operators.cleanse import dedup_winners, rejected_records, stage_from_winners
+
+WINNER_COLUMNS = ["raw_id", "record_index", "load_timestamp", "file_name", "record"]
+
+
+def merge_winners(stored: DataFrame | None, new_flat: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(winners after the arrival for the ids it carries, all winners after the arrival)."""
+    arrival = dedup_winners(new_flat).select(*WINNER_COLUMNS)
+    if stored is None:
+        return arrival, arrival
+    ids = arrival.select("raw_id").distinct()
+    contenders = stored.join(ids, "raw_id", "left_semi").select(*WINNER_COLUMNS) \
+        .unionByName(arrival)
+    changed = dedup_winners(contenders.drop("raw_id")).select(*WINNER_COLUMNS)
+    kept = stored.join(ids, "raw_id", "left_anti").select(*WINNER_COLUMNS)
+    return changed, kept.unionByName(changed)
+
+
+def upsert_stage(stored_stage: DataFrame | None, changed_winners: DataFrame, now) -> DataFrame:
+    """Stage rows after an arrival: untouched ids copied, touched ids re-cleansed.
+
+    Ids whose new winner is invalid disappear; ids with a valid new winner get its row.
+    """
+    fresh = stage_from_winners(changed_winners, now)
+    if stored_stage is None:
+        return fresh
+    touched = changed_winners.select(F.col("raw_id").alias("dol_vehicle_id"))
+    return stored_stage.join(touched, "dol_vehicle_id", "left_anti").unionByName(fresh)
+
+
+def arrival_rejections(new_flat: DataFrame, now) -> DataFrame:
+    """Quarantine rows of an arrival; rejections are per record, so they only accumulate."""
+    return rejected_records(new_flat, now)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regstar.functions.times import run_time
 from regstar.operators import cleanse, dimensions, fact, marts, masters, quality
-from regstar.sources import bronze, tables
+from regstar.sources import bronze, landing, tables
 
 MART_NAMES = ["agg_yoy_growth", "agg_regional_adoption", "agg_market_share",
               "agg_cafv_eligibility", "agg_model_trends"]
@@ -25,16 +25,24 @@ MART_NAMES = ["agg_yoy_growth", "agg_regional_adoption", "agg_market_share",
 class Pipeline:
     """Lazy frames of one pipeline run over a bronze document log and its records."""
 
-    def __init__(self, documents: DataFrame, records: DataFrame, now: datetime | None = None):
+    def __init__(self, documents: DataFrame, records: DataFrame | None = None,
+                 now: datetime | None = None, flat: DataFrame | None = None):
         self.documents = documents
         self.records = records
         self.now = now or run_time()
         self.spark: SparkSession = documents.sparkSession
+        if flat is not None:
+            self.__dict__["flat"] = flat
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, now: datetime | None = None) -> "Pipeline":
         return cls(tables.documents(spark, folder), tables.records(spark, folder), now)
 
+    @classmethod
+    def from_bronze(cls, bronze: DataFrame, now: datetime | None = None) -> "Pipeline":
+        """A run over bronze rows that hold whole documents (a ``raw_data`` variant)."""
+        return cls(landing.bronze_log(bronze), None, now, flat=landing.bronze_flat(bronze))
+
     # bronze and stage
     @cached_property
     def flat(self) -> DataFrame:
@@ -120,6 +128,20 @@ class Pipeline:
         out.update({m: self.mart(m) for m in MART_NAMES})
         return out
 
+    def store(self, folder: str, names: tuple[str, ...] = ("stage", "silver_rows", "dim_vehicle",
+                                                           "dim_geography", "dim_utility", "fact")
+              ) -> "Pipeline":
+        """Write the named steps under ``folder`` in order and read them back.
+
+        Later steps then start from the written tables instead of recomputing the
+        lineage, and a lost executor only costs the tasks of the step it ran.
+        """
+        root = folder.rstrip("/")
+        for name in names:
+            getattr(self, name).write.mode("overwrite").parquet(f"{root}/{name}")
+            self.__dict__[name] = self.spark.read.parquet(f"{root}/{name}")
+        return self
+
     def silver_tests(self) -> DataFrame:
         return quality.silver_quality_tests(self.silver, self.master_make_model,
                                             self.master_geography, self.master_ev_type,

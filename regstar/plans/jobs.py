@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from regstar import domain as d
 from regstar.functions.times import run_time
 from regstar.operators import cleanse, masters, metrics, overlap, quality, routing, serving
+from regstar.plans import publish
 from regstar.plans.batch import Pipeline
-from regstar.sources import bronze, landing, partners, tables
+from regstar.sources import bronze, landing, partners, tables, workspace
 
 
 def _p(spark: SparkSession, folder: str) -> Pipeline:
@@ -326,3 +327,24 @@ def overlap_vehicles_by_county(spark: SparkSession, folder: str) -> DataFrame:
     p = _p(spark, folder)
     return overlap.overlap_vehicles_by_county(tables.read_table(spark, folder, tables.PARTNER_VINS),
                                               p.stage, p.dim_geography)
+
+
+# publishing
+def _gold_set(p: Pipeline, names: list[str]) -> dict[str, DataFrame]:
+    frames = {"fact_registrations": p.fact, "dim_vehicle": p.dim_vehicle,
+              "dim_geography": p.dim_geography, "dim_date": p.dim_date}
+    return {n: frames[n] if n in frames else p.mart(n) for n in names}
+
+
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the seven shared gold tables with a row-count manifest."""
+    target = workspace.new_workspace(spark, "published")
+    p = _p(spark, folder).store(f"{target}/_steps")
+    return publish.publish_tables(_gold_set(p, publish.PUBLISHED_TABLES), target)
+
+
+def migrate_tables(spark: SparkSession, folder: str, fmt: str = "orc") -> DataFrame:
+    """Copy five gold tables into another format and reconcile them."""
+    root = workspace.new_workspace(spark, "migrated")
+    p = _p(spark, folder).store(f"{root}/_steps")
+    return publish.migrate_tables(_gold_set(p, publish.MIGRATED_TABLES), root, fmt)

@@ -36,3 +36,63 @@ def _relative(path_col, root: str):
 def _re_escape(text: str) -> str:
     import re
     return re.escape(text)
+
+
+# Schema of the metadata object of an export document.
+META_SCHEMA = ("struct<view: struct<name: string, "
+               "columns: array<struct<fieldName: string, dataTypeName: string>>>>")
+DATA_SCHEMA = "array<array<string>>"
+
+
+def read_documents(spark: SparkSession, folder: str, now) -> DataFrame:
+    """One bronze row per JSON document under ``folder``, kept whole as a variant.
+
+    Each file is one document (multi-line JSON); its outer object is kept as is. A
+    document that is JSON null gives a NULL raw_data. Any malformed file fails the
+    read (FAILFAST), so a load either takes every file or none. file_name is the
+    path relative to ``folder``; load_timestamp is the run's time.
+    """
+    from regstar.functions.times import ntz
+
+    root = folder.rstrip("/")
+    raw = (spark.read.option("multiLine", True).option("singleVariantColumn", "raw_data")
+                .option("mode", "FAILFAST").option("recursiveFileLookup", True).json(root))
+    return document_rows(raw, root, ntz(now))
+
+
+def document_rows(raw: DataFrame, root: str, load_ts) -> DataFrame:
+    """(file_name, raw_data, load_timestamp) from a variant JSON scan of ``root``."""
+    v = F.col("raw_data")
+    return raw.select(
+        _relative(F.col("_metadata.file_path"), root).alias("file_name"),
+        F.when(~F.is_variant_null(v), v).alias("raw_data"),
+        load_ts.alias("load_timestamp"))
+
+
+def append_bronze(documents: DataFrame, bronze_path: str) -> None:
+    """Append loaded documents to the bronze table; a failed read commits nothing."""
+    documents.write.mode("append").parquet(bronze_path)
+
+
+def bronze_log(bronze: DataFrame) -> DataFrame:
+    """The landing-log view of bronze rows: file_name, load_timestamp and parsed metadata."""
+    return bronze.select(
+        "file_name", "load_timestamp",
+        F.try_variant_get(F.col("raw_data"), "$.meta", META_SCHEMA).alias("meta"))
+
+
+def bronze_flat(bronze: DataFrame) -> DataFrame:
+    """Flattened records of bronze rows: one row per element of each document's data array."""
+    data = F.try_variant_get(F.col("raw_data"), "$.data", DATA_SCHEMA)
+    return bronze.select("file_name", "load_timestamp",
+                         F.posexplode(data).alias("record_index", "record")) \
+        .select("file_name", "load_timestamp", F.col("record_index").cast("bigint"), "record")
+
+
+def bronze_record_counts(bronze: DataFrame) -> DataFrame:
+    """Per bronze row, the number of records in its data (NULL for a NULL document)."""
+    data = F.try_variant_get(F.col("raw_data"), "$.data", DATA_SCHEMA)
+    return bronze.select("file_name", "load_timestamp",
+                         F.when(F.col("raw_data").isNotNull(),
+                                F.coalesce(F.array_size(data), F.lit(0))).cast("bigint")
+                         .alias("records_loaded"))
