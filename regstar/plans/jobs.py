@@ -139,8 +139,11 @@ def silver_registrations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """The twelve silver tests."""
-    return _p(spark, folder).silver_tests()
+    """The twelve silver tests, run after silver and the masters are written."""
+    ws = workspace.new_workspace(spark, "silver-tests")
+    p = _p(spark, folder).store(f"{ws}/steps", ("stage", "master_make_model", "master_geography",
+                                                 "master_ev_type", "master_utility", "silver"))
+    return p.silver_tests()
 
 
 # gold
@@ -195,8 +198,18 @@ def agg_model_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """The declared gold tests."""
-    return _p(spark, folder).gold_tests()
+    """The declared gold tests, run on the gold tables as written.
+
+    The dimensions, fact and marts are written first (as a refresh would publish
+    them), so each check scans a stored table instead of recomputing the lineage.
+    """
+    ws = workspace.new_workspace(spark, "gold-tests")
+    p = _p(spark, folder).store(f"{ws}/steps")
+    gold = {}
+    for name, df in p.gold.items():
+        df.write.mode("overwrite").parquet(f"{ws}/gold/{name}")
+        gold[name] = spark.read.parquet(f"{ws}/gold/{name}")
+    return p.gold_tests(gold)
 
 
 def range_positive_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,6 +342,26 @@ def overlap_vehicles_by_county(spark: SparkSession, folder: str) -> DataFrame:
                                               p.stage, p.dim_geography)
 
 
+# audit
+def run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the fact once as one run, record its audit row, and replay the record.
+
+    The replay finds the run already audited and writes nothing, so the table holds
+    one row for the run.
+    """
+    from regstar.streaming.arrivals import append_run_audit
+
+    ws = workspace.new_workspace(spark, "run-audit")
+    started = run_time()
+    p = _p(spark, folder).store(f"{ws}/_steps")
+    ended = run_time()
+    for _ in range(2):
+        append_run_audit(spark, f"{ws}/audit", p.fact, 1, started, ended)
+    return spark.read.parquet(f"{ws}/audit").select(
+        "file_name", "load_start_time", "load_end_time", "records_loaded", "records_failed",
+        "load_status")
+
+
 # publishing
 def _gold_set(p: Pipeline, names: list[str]) -> dict[str, DataFrame]:
     frames = {"fact_registrations": p.fact, "dim_vehicle": p.dim_vehicle,
