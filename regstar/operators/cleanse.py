@@ -124,6 +124,19 @@ def with_raw_id(flat: DataFrame) -> DataFrame:
     return flat.withColumn("raw_id", slot(F.col("record"), d.SLOT_VEHICLE_ID))
 
 
+def used_slots(rec: Column) -> Column:
+    """The record with the export's system slots blanked and trailing unused slots cut.
+
+    Slots before the VIN and after the tract are never read; dropping their text
+    before the dedup shuffle shrinks it. Positions are kept, so every slot lookup
+    (and NULL past the end of a short record) gives the same value.
+    """
+    first, last = d.SLOT_VIN, d.SLOT_TRACT
+    kept = F.slice(rec, first + 1, last - first + 1)
+    return F.when(rec.isNotNull(),
+                  F.concat(F.array_repeat(F.lit(None).cast("string"), first), kept))
+
+
 def dedup_winners(flat: DataFrame) -> DataFrame:
     """The winning record of every non-NULL raw vehicle id, valid or not.
 
@@ -131,7 +144,8 @@ def dedup_winners(flat: DataFrame) -> DataFrame:
     per-partition group limit before the shuffle, so an id held by a third of the
     records still sends at most one row per map task.
     """
-    keyed = with_raw_id(flat).where(F.col("raw_id").isNotNull())
+    keyed = with_raw_id(flat).where(F.col("raw_id").isNotNull()) \
+        .withColumn("record", used_slots(F.col("record")))
     w = Window.partitionBy("raw_id").orderBy(*[F.col(c).asc() for c in DEDUP_ORDER])
     return (keyed.withColumn("_rn", F.row_number().over(w))
                  .where(F.col("_rn") == 1).drop("_rn"))

@@ -14,6 +14,7 @@ from regstar.functions.times import run_time
 from regstar.operators import cleanse, masters, metrics, overlap, quality, routing, serving
 from regstar.plans import publish
 from regstar.plans.batch import Pipeline
+from regstar.plans.build import BatchBuild
 from regstar.sources import bronze, landing, partners, tables, workspace
 
 
@@ -48,9 +49,8 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """One audit row per bronze row with its record count."""
-    return bronze.load_audit(tables.documents(spark, folder), tables.records(spark, folder),
-                             run_time())
+    """One audit row per bronze row with its record count, appended to the audit table."""
+    return BatchBuild(spark, folder).load_audit()
 
 
 def bronze_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,19 +82,26 @@ def row_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_to_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """The stage table: one cleansed row per vehicle id with a valid winning record."""
-    return _p(spark, folder).stage
+    """The stage table: one cleansed row per vehicle id with a valid winning record.
+
+    Refreshes the stage and quarantine tables (and the run's cleanse summary) and
+    returns the stored stage.
+    """
+    b = BatchBuild(spark, folder)
+    b.build_stage()
+    return b.read("stage")
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every invalid flattened record with the first failed rule."""
-    return _p(spark, folder).rejected
+    """Every invalid flattened record with the first failed rule, from the refreshed quarantine."""
+    b = BatchBuild(spark, folder)
+    b.build_stage()
+    return b.read("rejected")
 
 
 def cleanse_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of one stage build with status and run times."""
-    p = _p(spark, folder)
-    return cleanse.cleanse_summary(p.stage, p.rejected, p.now, run_time())
+    return BatchBuild(spark, folder).build_stage()
 
 
 def duplicate_vehicle_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,41 +116,50 @@ def stage_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
 
 # masters and silver
 def master_make_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct raw make and model pairs with ids."""
-    return _p(spark, folder).master_make_model
+    """Distinct raw make and model pairs with ids; a full refresh of the master table."""
+    b = BatchBuild(spark, folder)
+    b.build_masters()
+    return b.read("master_make_model")
 
 
 def master_geography(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct raw locations with ids."""
-    return _p(spark, folder).master_geography
+    """Distinct raw locations with ids; a full refresh of the master table."""
+    b = BatchBuild(spark, folder)
+    b.build_masters()
+    return b.read("master_geography")
 
 
 def master_ev_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct raw EV type and eligibility pairs with ids."""
-    return _p(spark, folder).master_ev_type
+    """Distinct raw EV type and eligibility pairs with ids; a full refresh of the master table."""
+    b = BatchBuild(spark, folder)
+    b.build_masters()
+    return b.read("master_ev_type")
 
 
 def master_utility(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct raw utility strings with ids."""
-    return _p(spark, folder).master_utility
+    """Distinct raw utility strings with ids; a full refresh of the master table."""
+    b = BatchBuild(spark, folder)
+    b.build_masters()
+    return b.read("master_utility")
 
 
 def master_table_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count of each master."""
-    return masters.master_table_counts(_p(spark, folder).masters)
+    """Row count of each refreshed master."""
+    b = BatchBuild(spark, folder)
+    b.build_masters()
+    return masters.master_table_counts({n: b.read(n) for n in b.p.masters})
 
 
 def silver_registrations(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage rows enriched with the four master ids."""
-    return _p(spark, folder).silver
+    """Stage rows enriched with the four master ids; written, then tested."""
+    b = BatchBuild(spark, folder)
+    b.build_silver()
+    return b.read("silver")
 
 
 def silver_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve silver tests, run after silver and the masters are written."""
-    ws = workspace.new_workspace(spark, "silver-tests")
-    p = _p(spark, folder).store(f"{ws}/steps", ("stage", "master_make_model", "master_geography",
-                                                 "master_ev_type", "master_utility", "silver"))
-    return p.silver_tests()
+    return BatchBuild(spark, folder).build_silver()
 
 
 # gold
@@ -168,8 +184,10 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_registrations(spark: SparkSession, folder: str) -> DataFrame:
-    """The registration fact."""
-    return _p(spark, folder).fact
+    """The registration fact, written with its dimensions and marts, then tested."""
+    b = BatchBuild(spark, folder)
+    b.build_gold()
+    return b.read("fact")
 
 
 def agg_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,13 +221,7 @@ def gold_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
     The dimensions, fact and marts are written first (as a refresh would publish
     them), so each check scans a stored table instead of recomputing the lineage.
     """
-    ws = workspace.new_workspace(spark, "gold-tests")
-    p = _p(spark, folder).store(f"{ws}/steps")
-    gold = {}
-    for name, df in p.gold.items():
-        df.write.mode("overwrite").parquet(f"{ws}/gold/{name}")
-        gold[name] = spark.read.parquet(f"{ws}/gold/{name}")
-    return p.gold_tests(gold)
+    return BatchBuild(spark, folder).build_gold()
 
 
 def range_positive_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,9 +318,8 @@ def intent_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # partners
 def load_partner_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Partner rows that satisfy the list's constraints."""
-    accepted, _ = partners.split_partner_list(tables.read_table(spark, folder, tables.PARTNER_VINS))
-    return accepted
+    """Partner rows that satisfy the list's constraints; violating rows are quarantined."""
+    return BatchBuild(spark, folder).partner_list()
 
 
 def sample_cohort(spark: SparkSession, folder: str) -> DataFrame:
