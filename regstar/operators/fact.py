@@ -15,16 +15,20 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_registrations(silver: DataFrame, vehicle: DataFrame, geography: DataFrame,
-                       utility: DataFrame, now) -> DataFrame:
-    """Look up vehicle, geography and utility keys by natural key; date_key is the model year.
+# Stage attributes that decide both the silver row repetition and the dimension keys.
+LOOKUP_ATTRIBUTES = ["make", "model", "ev_type_full", "cafv_eligibility", "state_code", "county",
+                     "city", "zip_code", "census_tract_2020", "electric_utility"]
+
 
-    Silver's master ids are ignored. NULL parts never match (plain equality), except
-    the census tract, which matches with NULL and '' treated alike. Several matches
-    multiply rows; a miss gives a NULL key. The dimensions are small, so adaptive
-    execution turns these joins into broadcasts once their real size is known.
+def with_dimension_keys(frame: DataFrame, vehicle: DataFrame, geography: DataFrame,
+                        utility: DataFrame) -> DataFrame:
+    """``frame`` with vehicle, geography and utility keys found by natural key.
+
+    NULL parts never match (plain equality), except the census tract, which matches
+    with NULL and '' treated alike. Several matches repeat the row; a miss gives NULL.
     """
-    s = silver.alias("s")
+    cols = frame.columns
+    s = frame.alias("s")
     v = vehicle.select(F.col("make").alias("_mk"), F.col("model").alias("_md"),
                        F.col("ev_type_full").alias("_et"), F.col("cafv_eligibility").alias("_cf"),
                        "vehicle_key")
@@ -40,11 +44,44 @@ def fact_registrations(silver: DataFrame, vehicle: DataFrame, geography: DataFra
                      & (F.col("s.city") == F.col("_ci")) & (F.col("s.zip_code") == F.col("_zp"))
                      & (F.coalesce(F.col("s.census_tract_2020"), F.lit("")) == F.col("_tr")), "left")
                .join(u, F.col("s.electric_utility") == F.col("_un"), "left"))
-    cols = {
-        "date_key": F.col("s.model_year"),
-        "gold_loaded_at": ntz(now),
-        "vehicle_key": F.col("vehicle_key"),
-        "geo_key": F.col("geo_key"),
-        "utility_key": F.col("utility_key"),
-    }
-    return joined.select(*[cols.get(c, F.col(f"s.{c}")).alias(c) for c in FACT_COLUMNS])
+    return joined.select(*[F.col(f"s.{c}") for c in cols], "vehicle_key", "geo_key", "utility_key")
+
+
+def _fact_columns(rows: DataFrame, now) -> DataFrame:
+    cols = {"date_key": F.col("model_year"), "gold_loaded_at": ntz(now)}
+    return rows.select(*[cols.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS])
+
+
+def fact_registrations(silver: DataFrame, vehicle: DataFrame, geography: DataFrame,
+                       utility: DataFrame, now) -> DataFrame:
+    """One fact row per silver row with its dimension keys; date_key is the model year.
+
+    Silver's master ids are ignored.
+    """
+    return _fact_columns(with_dimension_keys(silver, vehicle, geography, utility), now)
+
+
+def fact_from_stage(stage: DataFrame, master_values: list[DataFrame], vehicle: DataFrame,
+                    geography: DataFrame, utility: DataFrame, now) -> DataFrame:
+    """The same fact as ``fact_registrations`` over silver, with one join of the stage.
+
+    Which silver rows a stage row becomes, and which keys they get, depend only on
+    the row's categorical attributes. So the distinct attribute tuples (far fewer
+    than rows) are enriched with the masters and the dimensions, and the stage is
+    joined once to that lookup on all attributes with NULL-safe equality, instead
+    of seven joins of the full stage. Adaptive execution broadcasts the lookup when
+    it is small and splits skewed tuples when it is not.
+    """
+    from regstar.operators.masters import enrich_with_masters
+
+    tuples = stage.select(*LOOKUP_ATTRIBUTES).distinct()
+    expanded = enrich_with_masters(tuples, *master_values)
+    lookup = with_dimension_keys(expanded.select(*LOOKUP_ATTRIBUTES), vehicle, geography, utility)
+    lk = lookup.select(*[F.col(c).alias(f"_l_{c}") for c in LOOKUP_ATTRIBUTES],
+                       "vehicle_key", "geo_key", "utility_key")
+    cond = None
+    for c in LOOKUP_ATTRIBUTES:
+        eq = stage[c].eqNullSafe(lk[f"_l_{c}"])
+        cond = eq if cond is None else cond & eq
+    rows = stage.join(lk, cond, "inner")
+    return _fact_columns(rows, now)

@@ -34,41 +34,61 @@ MASTER_SPECS = {
 }
 
 
-def master_values(flat: DataFrame, name: str) -> DataFrame:
+def all_master_values(flat: DataFrame) -> DataFrame:
+    """Distinct raw values of all four masters from one scan and one shuffle.
+
+    One aggregation over grouping sets (one set per master) replaces four separate
+    distinct scans of the records; ``_set`` tells which master a row belongs to.
+    """
+    rec = F.col("record")
+    specs = list(MASTER_SPECS.values())
+    columns = [c for slots, _, _ in specs for c in slots]
+    values = flat.select(*[slot(rec, i).alias(c) for slots, _, _ in specs
+                           for c, i in slots.items()])
+    sets = [[F.col(c) for c in slots] for slots, _, _ in specs]
+    return values.groupingSets(sets, *[F.col(c) for c in columns]).agg(
+        F.grouping_id().alias("_set"))
+
+
+def master_values(flat: DataFrame, name: str, grouped: DataFrame | None = None) -> DataFrame:
     """Distinct raw values of one master, without ids (enough to count matches)."""
+    names = list(MASTER_SPECS)
     slots, required, _ = MASTER_SPECS[name]
-    rec = F.col("record")
-    values = flat.select(*[slot(rec, i).alias(c) for c, i in slots.items()])
+    grouped = all_master_values(flat) if grouped is None else grouped
+    all_cols = [c for n in names for c in MASTER_SPECS[n][0]]
+    # grouping_id has one bit per column, set when the column is not in the set.
+    gid = sum(1 << (len(all_cols) - 1 - i) for i, c in enumerate(all_cols) if c not in slots)
+    values = grouped.where(F.col("_set") == gid).select(*slots)
     for c in required:
         values = values.where(F.col(c).isNotNull())
-    return values.distinct()
+    return values
 
 
-def _master(flat: DataFrame, name: str, now) -> DataFrame:
+def _master(flat: DataFrame, name: str, now, grouped: DataFrame | None) -> DataFrame:
     slots, _, key = MASTER_SPECS[name]
     names = list(slots)
-    numbered = number_rows(master_values(flat, name), ascending_nulls_last(names), key)
+    numbered = number_rows(master_values(flat, name, grouped), ascending_nulls_last(names), key)
     return numbered.select(key, *names, ntz(now).alias("created_at"))
 
 
-def master_make_model(flat: DataFrame, now) -> DataFrame:
+def master_make_model(flat: DataFrame, now, grouped: DataFrame | None = None) -> DataFrame:
     """Distinct raw (make, model) pairs, both non-NULL."""
-    return _master(flat, "master_make_model", now)
+    return _master(flat, "master_make_model", now, grouped)
 
 
-def master_geography(flat: DataFrame, now) -> DataFrame:
+def master_geography(flat: DataFrame, now, grouped: DataFrame | None = None) -> DataFrame:
     """Distinct raw (state, county, city, ZIP, tract) with a non-NULL ZIP."""
-    return _master(flat, "master_geography", now)
+    return _master(flat, "master_geography", now, grouped)
 
 
-def master_ev_type(flat: DataFrame, now) -> DataFrame:
+def master_ev_type(flat: DataFrame, now, grouped: DataFrame | None = None) -> DataFrame:
     """Distinct raw (EV type, eligibility) pairs, both non-NULL."""
-    return _master(flat, "master_ev_type", now)
+    return _master(flat, "master_ev_type", now, grouped)
 
 
-def master_utility(flat: DataFrame, now) -> DataFrame:
+def master_utility(flat: DataFrame, now, grouped: DataFrame | None = None) -> DataFrame:
     """Distinct non-NULL raw utility strings ('None' and '' included)."""
-    return _master(flat, "master_utility", now)
+    return _master(flat, "master_utility", now, grouped)
 
 
 def master_table_counts(masters: dict[str, DataFrame]) -> DataFrame:
@@ -88,18 +108,20 @@ def _with_id(master: DataFrame, key: str) -> DataFrame:
     return master.withColumn(key, F.lit(None).cast("bigint"))
 
 
-def silver_registrations(stage: DataFrame, make_model: DataFrame, geography: DataFrame,
-                         ev_type: DataFrame, utility: DataFrame, now) -> DataFrame:
-    """Stage rows with the four master ids; a miss gives NULL, several matches multiply rows.
+def enrich_with_masters(frame: DataFrame, make_model: DataFrame, geography: DataFrame,
+                        ev_type: DataFrame, utility: DataFrame) -> DataFrame:
+    """``frame`` (stage columns or a subset of them) with the four master ids.
 
-    Masters without their id column (see ``master_values``) give the same rows with
-    NULL ids, which is all the fact needs: it ignores the ids but keeps the rows
-    that repeated matches add.
+    Make and model match case-blind; state, county, city and ZIP by plain equality
+    (NULL never matches); the tract with NULL and '' alike; type and eligibility and
+    the utility name by plain equality. A miss gives NULL; several matches repeat
+    the row. Masters without their id column give NULL ids.
     """
     make_model, geography, ev_type, utility = (
         _with_id(make_model, "make_model_id"), _with_id(geography, "geo_id"),
         _with_id(ev_type, "ev_type_id"), _with_id(utility, "utility_id"))
-    s = stage.alias("s")
+    cols = frame.columns
+    s = frame.alias("s")
     mm = make_model.select(F.upper("make").alias("_mk"), F.upper("model").alias("_md"),
                            "make_model_id")
     geo = geography.select(F.col("state").alias("_st"), F.col("county").alias("_co"),
@@ -117,6 +139,14 @@ def silver_registrations(stage: DataFrame, make_model: DataFrame, geography: Dat
             .join(et, (F.col("s.ev_type_full") == F.col("_et"))
                   & (F.col("s.cafv_eligibility") == F.col("_cf")), "left")
             .join(ut, F.col("s.electric_utility") == F.col("_un"), "left"))
-    return out.select(*[F.col(f"s.{c}") for c in STAGE_COLUMNS],
-                      "make_model_id", "geo_id", "ev_type_id", "utility_id",
-                      ntz(now).alias("dbt_loaded_at"))
+    return out.select(*[F.col(f"s.{c}") for c in cols],
+                      "make_model_id", "geo_id", "ev_type_id", "utility_id")
+
+
+def silver_registrations(stage: DataFrame, make_model: DataFrame, geography: DataFrame,
+                         ev_type: DataFrame, utility: DataFrame, now) -> DataFrame:
+    """Stage rows with the four master ids and the load time (the silver table)."""
+    enriched = enrich_with_masters(stage.select(*STAGE_COLUMNS), make_model, geography,
+                                   ev_type, utility)
+    return enriched.select(*STAGE_COLUMNS, "make_model_id", "geo_id", "ev_type_id", "utility_id",
+                           ntz(now).alias("dbt_loaded_at"))

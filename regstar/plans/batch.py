@@ -57,21 +57,25 @@ class Pipeline:
         return cleanse.rejected_records(self.flat, self.now)
 
     # masters and silver
+    @cached_property
+    def master_groups(self) -> DataFrame:
+        return masters.all_master_values(self.flat)
+
     @cached_property
     def master_make_model(self) -> DataFrame:
-        return masters.master_make_model(self.flat, self.now)
+        return masters.master_make_model(self.flat, self.now, self.master_groups)
 
     @cached_property
     def master_geography(self) -> DataFrame:
-        return masters.master_geography(self.flat, self.now)
+        return masters.master_geography(self.flat, self.now, self.master_groups)
 
     @cached_property
     def master_ev_type(self) -> DataFrame:
-        return masters.master_ev_type(self.flat, self.now)
+        return masters.master_ev_type(self.flat, self.now, self.master_groups)
 
     @cached_property
     def master_utility(self) -> DataFrame:
-        return masters.master_utility(self.flat, self.now)
+        return masters.master_utility(self.flat, self.now, self.master_groups)
 
     @property
     def masters(self) -> dict[str, DataFrame]:
@@ -86,14 +90,6 @@ class Pipeline:
                                             self.master_geography, self.master_ev_type,
                                             self.master_utility, self.now)
 
-    @cached_property
-    def silver_rows(self) -> DataFrame:
-        """Silver rows with NULL master ids: the fact's input without numbering the masters."""
-        return masters.silver_registrations(
-            self.stage, *[masters.master_values(self.flat, n) for n in
-                          ("master_make_model", "master_geography", "master_ev_type",
-                           "master_utility")], self.now)
-
     # gold
     @cached_property
     def dim_vehicle(self) -> DataFrame:
@@ -113,8 +109,10 @@ class Pipeline:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return fact.fact_registrations(self.silver_rows, self.dim_vehicle, self.dim_geography,
-                                       self.dim_utility, self.now)
+        values = [masters.master_values(self.flat, n, self.master_groups) for n in
+                  ("master_make_model", "master_geography", "master_ev_type", "master_utility")]
+        return fact.fact_from_stage(self.stage, values, self.dim_vehicle, self.dim_geography,
+                                    self.dim_utility, self.now)
 
     def mart(self, name: str) -> DataFrame:
         builder = getattr(marts, name)
@@ -128,8 +126,8 @@ class Pipeline:
         out.update({m: self.mart(m) for m in MART_NAMES})
         return out
 
-    def store(self, folder: str, names: tuple[str, ...] = ("stage", "silver_rows", "dim_vehicle",
-                                                           "dim_geography", "dim_utility", "fact")
+    def store(self, folder: str, names: tuple[str, ...] = ("stage", "dim_vehicle", "dim_geography",
+                                                           "dim_utility", "fact")
               ) -> "Pipeline":
         """Write the named steps under ``folder`` in order and read them back.
 

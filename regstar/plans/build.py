@@ -73,8 +73,7 @@ class BatchBuild:
         """Write the dimensions, fact and marts together, then the gold tests on them."""
         if "gold" not in self.done:
             self.build_stage()
-            for name in ("silver_rows", "dim_vehicle", "dim_geography", "dim_utility", "dim_date",
-                         "fact"):
+            for name in ("dim_vehicle", "dim_geography", "dim_utility", "dim_date", "fact"):
                 self._write(name, getattr(self.p, name))
             for name in MART_NAMES:
                 self._write(name, self.p.mart(name), install=False)

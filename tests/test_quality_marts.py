@@ -60,3 +60,12 @@ def test_bronze_report(spark, data_dir):
     assert rows["CHECK 4: Meta columns = 28"]["actual_value"] == "28"
     late = quality.bronze_quality_report(docs, recs, datetime(2030, 1, 1)).collect()
     assert {r["check_name"]: r["status"] for r in late}["CHECK 6: Load within 24hrs"] == "FAIL"
+
+
+def test_fact_from_stage_equals_fact_over_silver(spark, data_dir):
+    from regstar.operators import fact as fact_ops
+    from tests.helpers import rows_of
+    p = Pipeline.from_folder(spark, f"{data_dir}/odd", NOW)
+    over_silver = fact_ops.fact_registrations(p.silver, p.dim_vehicle, p.dim_geography,
+                                              p.dim_utility, NOW)
+    assert rows_of(p.fact.collect()) == rows_of(over_silver.collect())
