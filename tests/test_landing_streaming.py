@@ -101,3 +101,20 @@ def test_document_stream_delivers_each_file_once(spark, scratch):
     run()
     names = sorted(r["file_name"] for r in spark.read.parquet(out).collect())
     assert names == ["a.json", "b.json"]
+
+
+def test_listing_and_pattern(spark, scratch):
+    for name in ["landing/ev_population_1.json", "landing/EV_POPULATION_2.JSON", "landing/readme.txt",
+                 "landing/evXpopulation.json"]:
+        _write(scratch, name, DOC_A)
+    listing = landing.list_files(spark, scratch)
+    names = sorted(r["file_name"] for r in listing.collect())
+    assert names == ["landing/EV_POPULATION_2.JSON", "landing/evXpopulation.json",
+                     "landing/ev_population_1.json", "landing/readme.txt"]
+    got = sorted(r["file_name"] for r in landing.match_listing(listing).collect())
+    assert got == ["landing/EV_POPULATION_2.JSON", "landing/evXpopulation.json",
+                   "landing/ev_population_1.json"]
+    upper = sorted(r["file_name"] for r in landing.match_listing(listing, "%EV_POPULATION%").collect())
+    assert upper == got
+    sizes = {r["file_name"]: r["size_bytes"] for r in listing.collect()}
+    assert sizes["landing/readme.txt"] == os.path.getsize(os.path.join(scratch, "landing/readme.txt"))
