@@ -214,6 +214,11 @@ def cleanse_summary(stage: DataFrame, rejected: DataFrame, started_at, ended_at)
                 ntz(ended_at).alias("ended_at"))
 
 
+def summary_object(summary: DataFrame) -> DataFrame:
+    """The cleanse summary as one JSON object string (what a procedure call returns)."""
+    return summary.select(F.to_json(F.struct(*summary.columns)).alias("summary"))
+
+
 def id_groups(flat: DataFrame) -> DataFrame:
     """Per non-NULL raw vehicle id: copies, files, winner and valid-copy counts.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Default re-aggregation of each mart measure: (output name, function, mart column).
@@ -38,11 +38,17 @@ _FUNCS = {"sum": lambda c: F.sum(c).cast("bigint"), "avg": lambda c: F.avg(c).ca
 
 
 def star_metrics(fact: DataFrame, vehicle: DataFrame, geography: DataFrame, dates: DataFrame,
-                 by: Sequence[str] = ("region_group", "era", "ev_type_short")) -> DataFrame:
+                 by: Sequence[str] = ("region_group", "era", "ev_type_short"),
+                 where: Column | None = None) -> DataFrame:
     """total_registrations, avg_electric_range and avg_msrp by any star dimensions.
 
-    Only the dimensions named in ``by`` are joined.
+    Without ``where``, the fact is first reduced to partial sums per key combination
+    and only the dimensions named in ``by`` are joined. With ``where`` (a condition
+    on fact and dimension columns), fact rows are joined to all dimensions and
+    filtered before grouping.
     """
+    if where is not None:
+        return _star_metrics_filtered(fact, vehicle, geography, dates, by, where)
     partial = fact.groupBy("vehicle_key", "geo_key", "date_key").agg(
         F.count("dol_vehicle_id").alias("_ids"),
         F.sum("electric_range_miles").alias("_rs"), F.count("electric_range_miles").alias("_rn"),
@@ -62,10 +68,27 @@ def star_metrics(fact: DataFrame, vehicle: DataFrame, geography: DataFrame, date
                     F.when(F.col("_mn") > 0, F.col("_ms") / F.col("_mn")).alias("avg_msrp"))
 
 
-def mart_metrics(mart: DataFrame, mart_name: str, by: Sequence[str]) -> DataFrame:
+def with_partial_year(growth: DataFrame, partial_year: int = 2023) -> DataFrame:
+    """The growth mart with is_partial_year, true for the export's incomplete year."""
+    return growth.withColumn("is_partial_year",
+                             F.coalesce(F.col("model_year") == partial_year, F.lit(False)))
+
+
+def mart_metrics(mart: DataFrame, mart_name: str, by: Sequence[str],
+                 where: Column | None = None) -> DataFrame:
     """Re-aggregate one mart by ``by`` with each measure's default function."""
     measures = MART_MEASURES[mart_name]
-    return mart.groupBy(*by).agg(*[_FUNCS[f](c).alias(name) for name, f, c in measures])
+    rows = mart if where is None else mart.where(where)
+    return rows.groupBy(*by).agg(*[_FUNCS[f](c).alias(name) for name, f, c in measures])
+
+
+def _star_metrics_filtered(fact, vehicle, geography, dates, by, where) -> DataFrame:
+    j = (fact.join(vehicle, "vehicle_key", "left").join(geography, "geo_key", "left")
+             .join(dates.drop("model_year"), "date_key", "left"))
+    return j.where(where).groupBy(*by).agg(
+        F.count("dol_vehicle_id").cast("bigint").alias("total_registrations"),
+        F.avg("electric_range_miles").alias("avg_electric_range"),
+        F.avg("base_msrp_usd").alias("avg_msrp"))
 
 
 def range_price_by_make(fact: DataFrame, vehicle: DataFrame) -> DataFrame:

@@ -69,3 +69,20 @@ def test_fact_from_stage_equals_fact_over_silver(spark, data_dir):
     over_silver = fact_ops.fact_registrations(p.silver, p.dim_vehicle, p.dim_geography,
                                               p.dim_utility, NOW)
     assert rows_of(p.fact.collect()) == rows_of(over_silver.collect())
+
+
+def test_metrics_with_filters(spark):
+    from pyspark.sql import functions as F
+    from regstar.operators import metrics
+    from tests.helpers import rows_of
+    p = _pipeline(spark, CASES)
+    full = metrics.star_metrics(p.fact, p.dim_vehicle, p.dim_geography, p.dim_date, ["ev_type_short"])
+    filtered = metrics.star_metrics(p.fact, p.dim_vehicle, p.dim_geography, p.dim_date,
+                                    ["ev_type_short"], where=F.lit(True))
+    assert rows_of(full.collect()) == rows_of(filtered.collect())
+    wa = metrics.star_metrics(p.fact, p.dim_vehicle, p.dim_geography, p.dim_date, ["ev_type_short"],
+                              where=F.col("is_wa_record")).collect()
+    assert sum(r["total_registrations"] for r in wa) == 4
+    growth = metrics.with_partial_year(p.mart("agg_yoy_growth"))
+    m = metrics.mart_metrics(growth, "agg_yoy_growth", ["is_partial_year"]).collect()
+    assert {r["is_partial_year"]: r["registration_count"] for r in m} == {False: 5}

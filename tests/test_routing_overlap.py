@@ -88,3 +88,10 @@ def test_overlap_count_and_vehicles(spark):
                    (None, None): 1, ("Multnomah", None): 1}
     empty = overlap.overlap_count(partner.limit(0), stage, fact).first()
     assert empty["overlap_pct"] is None and empty["partner_total"] == 0
+
+
+def test_overlap_by_year_vehicle_count(spark):
+    stage, partner = _stage(spark), _partner(spark)
+    got = {(r["model_year"], r["model"]): r["overlap_count"]
+           for r in overlap.overlap_by_year(partner, stage, k=1, count="vehicles").collect()}
+    assert got == {(2020, "M3"): 2, (2021, "MY"): 2, (None, "X"): 1}
