@@ -12,6 +12,9 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Skip capturing the Python call site of every DataFrame and Column call; the
+    # pipelines build long lineages and the capture costs more than the planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
