@@ -61,27 +61,56 @@ def fact_registrations(silver: DataFrame, vehicle: DataFrame, geography: DataFra
     return _fact_columns(with_dimension_keys(silver, vehicle, geography, utility), now)
 
 
-def fact_from_stage(stage: DataFrame, master_values: list[DataFrame], vehicle: DataFrame,
-                    geography: DataFrame, utility: DataFrame, now) -> DataFrame:
-    """The same fact as ``fact_registrations`` over silver, with one join of the stage.
+def key_lookup(stage: DataFrame, master_values: list[DataFrame], vehicle: DataFrame,
+               geography: DataFrame, utility: DataFrame) -> DataFrame:
+    """Per distinct attribute tuple of the stage: one row per fact row it becomes.
 
     Which silver rows a stage row becomes, and which keys they get, depend only on
-    the row's categorical attributes. So the distinct attribute tuples (far fewer
-    than rows) are enriched with the masters and the dimensions, and the stage is
-    joined once to that lookup on all attributes with NULL-safe equality, instead
-    of seven joins of the full stage. Adaptive execution broadcasts the lookup when
-    it is small and splits skewed tuples when it is not.
+    the row's categorical attributes, so the (far fewer) distinct tuples are
+    enriched with the masters and the dimensions instead of the stage rows.
     """
     from regstar.operators.masters import enrich_with_masters
 
     tuples = stage.select(*LOOKUP_ATTRIBUTES).distinct()
     expanded = enrich_with_masters(tuples, *master_values)
     lookup = with_dimension_keys(expanded.select(*LOOKUP_ATTRIBUTES), vehicle, geography, utility)
-    lk = lookup.select(*[F.col(c).alias(f"_l_{c}") for c in LOOKUP_ATTRIBUTES],
-                       "vehicle_key", "geo_key", "utility_key")
+    return lookup.select(*[F.col(c).alias(f"_l_{c}") for c in LOOKUP_ATTRIBUTES],
+                         "vehicle_key", "geo_key", "utility_key")
+
+
+def _join_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     cond = None
     for c in LOOKUP_ATTRIBUTES:
-        eq = stage[c].eqNullSafe(lk[f"_l_{c}"])
+        eq = rows[c].eqNullSafe(lookup[f"_l_{c}"])
         cond = eq if cond is None else cond & eq
-    rows = stage.join(lk, cond, "inner")
-    return _fact_columns(rows, now)
+    return rows.join(lookup, cond, "inner")
+
+
+def fact_from_stage(stage: DataFrame, master_values: list[DataFrame], vehicle: DataFrame,
+                    geography: DataFrame, utility: DataFrame, now) -> DataFrame:
+    """The same fact as ``fact_registrations`` over silver, with one join of the stage.
+
+    The stage is joined once, on all attributes with NULL-safe equality, to the
+    ``key_lookup`` of its distinct attribute tuples, instead of seven joins of the
+    full stage. Adaptive execution broadcasts the lookup when it is small and splits
+    skewed tuples when it is not.
+    """
+    lookup = key_lookup(stage, master_values, vehicle, geography, utility)
+    return _fact_columns(_join_lookup(stage, lookup), now)
+
+
+def fact_counts_from_stage(stage: DataFrame, master_values: list[DataFrame], vehicle: DataFrame,
+                           geography: DataFrame, utility: DataFrame) -> DataFrame:
+    """Fact row counts per (date_key, vehicle_key, geo_key, is_wa_record), without the fact.
+
+    The stage is first counted per attribute tuple, model year and in-state flag
+    (combined map-side before any shuffle), and only those counts meet the lookup:
+    each fact row is one (stage row, lookup row) pair, so a tuple's count times its
+    lookup rows gives the fact counts. This is what the marts need.
+    """
+    lookup = key_lookup(stage, master_values, vehicle, geography, utility)
+    counted = stage.groupBy(*LOOKUP_ATTRIBUTES, "model_year", "is_wa_record").agg(
+        F.count(F.lit(1)).alias("_n"))
+    joined = _join_lookup(counted, lookup)
+    return joined.groupBy(F.col("model_year").alias("date_key"), "vehicle_key", "geo_key",
+                          "is_wa_record").agg(F.sum("_n").alias("n"))

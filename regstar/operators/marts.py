@@ -22,11 +22,16 @@ def fact_counts(fact: DataFrame) -> DataFrame:
 
 
 def star_counts(fact: DataFrame, vehicle: DataFrame, geography: DataFrame) -> DataFrame:
-    """Key-combination counts with vehicle and geography attributes (left joins)."""
+    """Key-combination counts with vehicle and geography attributes (left joins).
+
+    ``fact`` is either fact rows or counts already reduced by ``fact_counts`` (a
+    frame with the count column ``n``).
+    """
+    counts = fact if "n" in fact.columns else fact_counts(fact)
     v = vehicle.select("vehicle_key", "make", "model", "ev_type_full", "ev_type_short",
                        "cafv_eligibility", "is_tesla", "is_bev", "make_tier")
     g = geography.select("geo_key", "state_code", "county", "region_group")
-    return fact_counts(fact).join(v, "vehicle_key", "left").join(g, "geo_key", "left")
+    return counts.join(v, "vehicle_key", "left").join(g, "geo_key", "left")
 
 
 def _total(c: str = "n") -> Column:

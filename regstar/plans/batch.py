@@ -107,16 +107,26 @@ class Pipeline:
     def dim_date(self) -> DataFrame:
         return dimensions.dim_date(self.spark, self.now)
 
+    def _master_values(self) -> list[DataFrame]:
+        return [masters.master_values(self.flat, n, self.master_groups) for n in
+                ("master_make_model", "master_geography", "master_ev_type", "master_utility")]
+
     @cached_property
     def fact(self) -> DataFrame:
-        values = [masters.master_values(self.flat, n, self.master_groups) for n in
-                  ("master_make_model", "master_geography", "master_ev_type", "master_utility")]
-        return fact.fact_from_stage(self.stage, values, self.dim_vehicle, self.dim_geography,
-                                    self.dim_utility, self.now)
+        return fact.fact_from_stage(self.stage, self._master_values(), self.dim_vehicle,
+                                    self.dim_geography, self.dim_utility, self.now)
+
+    @cached_property
+    def fact_counts(self) -> DataFrame:
+        """Fact row counts per key combination; read from the fact once it is stored."""
+        if "fact" in self.__dict__:
+            return marts.fact_counts(self.fact)
+        return fact.fact_counts_from_stage(self.stage, self._master_values(), self.dim_vehicle,
+                                           self.dim_geography, self.dim_utility)
 
     def mart(self, name: str) -> DataFrame:
         builder = getattr(marts, name)
-        return builder(self.fact, self.dim_vehicle, self.dim_geography)
+        return builder(self.fact_counts, self.dim_vehicle, self.dim_geography)
 
     @property
     def gold(self) -> dict[str, DataFrame]:
