@@ -101,16 +101,23 @@ def fact_from_stage(stage: DataFrame, master_values: list[DataFrame], vehicle: D
 
 def fact_counts_from_stage(stage: DataFrame, master_values: list[DataFrame], vehicle: DataFrame,
                            geography: DataFrame, utility: DataFrame) -> DataFrame:
-    """Fact row counts per (date_key, vehicle_key, geo_key, is_wa_record), without the fact.
+    """The fact's measures per (date_key, vehicle_key, geo_key, is_wa_record), without the fact.
 
-    The stage is first counted per attribute tuple, model year and in-state flag
-    (combined map-side before any shuffle), and only those counts meet the lookup:
-    each fact row is one (stage row, lookup row) pair, so a tuple's count times its
-    lookup rows gives the fact counts. This is what the marts need.
+    The stage is first reduced per attribute tuple, model year and in-state flag
+    (combined map-side before any shuffle), and only those partial sums meet the
+    lookup: each fact row is one (stage row, lookup row) pair, so summing a tuple's
+    partials once per lookup row gives the fact's sums. Same columns as
+    ``marts.fact_counts``.
     """
+    from regstar.operators.marts import summary_measures
+
     lookup = key_lookup(stage, master_values, vehicle, geography, utility)
     counted = stage.groupBy(*LOOKUP_ATTRIBUTES, "model_year", "is_wa_record").agg(
-        F.count(F.lit(1)).alias("_n"))
+        F.count(F.lit(1)).alias("_c"),
+        *[c.alias(f"_p{i}") for i, c in enumerate(summary_measures(
+            F.lit(1), F.col("dol_vehicle_id"), F.col("electric_range_miles"),
+            F.col("base_msrp_usd"), F.col("is_range_unknown"), F.col("is_msrp_unknown")))])
     joined = _join_lookup(counted, lookup)
+    names = ["n", "_ids", "_rs", "_rn", "_ms", "_mn", "_kr", "_krs", "_krn", "_km", "_kms", "_kmn"]
     return joined.groupBy(F.col("model_year").alias("date_key"), "vehicle_key", "geo_key",
-                          "is_wa_record").agg(F.sum("_n").alias("n"))
+                          "is_wa_record").agg(*[F.sum(f"_p{i}").alias(n) for i, n in enumerate(names)])

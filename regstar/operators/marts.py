@@ -15,10 +15,43 @@ from pyspark.sql import functions as F
 from regstar.functions.numbers import pct
 
 
+SUMMARY_KEYS = ["date_key", "vehicle_key", "geo_key", "is_wa_record"]
+
+
+def summary_measures(rows_col, ids, rng, msrp, range_unknown, msrp_unknown) -> list[Column]:
+    """Mergeable partial measures of fact rows: counts and sums that later add up.
+
+    ``rows_col`` counts rows (a literal 1 for fact rows, or a count column to sum).
+    """
+    known_r, known_m = ~range_unknown, ~msrp_unknown
+    return [
+        F.sum(rows_col).alias("n"),
+        F.sum(F.when(ids.isNotNull(), rows_col).otherwise(0)).alias("_ids"),
+        F.sum(rng * rows_col).alias("_rs"),
+        F.sum(F.when(rng.isNotNull(), rows_col).otherwise(0)).alias("_rn"),
+        F.sum(msrp * rows_col).alias("_ms"),
+        F.sum(F.when(msrp.isNotNull(), rows_col).otherwise(0)).alias("_mn"),
+        F.sum(F.when(known_r, rows_col).otherwise(0)).alias("_kr"),
+        F.sum(F.when(known_r, rng * rows_col)).alias("_krs"),
+        F.sum(F.when(known_r & rng.isNotNull(), rows_col).otherwise(0)).alias("_krn"),
+        F.sum(F.when(known_m, rows_col).otherwise(0)).alias("_km"),
+        F.sum(F.when(known_m, msrp * rows_col)).alias("_kms"),
+        F.sum(F.when(known_m & msrp.isNotNull(), rows_col).otherwise(0)).alias("_kmn"),
+    ]
+
+
 def fact_counts(fact: DataFrame) -> DataFrame:
-    """Fact rows counted per key combination (the only input the marts need)."""
-    return fact.groupBy("date_key", "vehicle_key", "geo_key", "is_wa_record") \
-        .agg(F.count(F.lit(1)).alias("n"))
+    """Fact rows reduced to mergeable measures per key combination.
+
+    ``n`` is the row count (all the marts need); the other columns carry the sums
+    and counts behind the fact's averages. A frame that already has ``n`` is
+    returned as is.
+    """
+    if "n" in fact.columns:
+        return fact
+    return fact.groupBy(*SUMMARY_KEYS).agg(*summary_measures(
+        F.lit(1), F.col("dol_vehicle_id"), F.col("electric_range_miles"), F.col("base_msrp_usd"),
+        F.col("is_range_unknown"), F.col("is_msrp_unknown")))
 
 
 def star_counts(fact: DataFrame, vehicle: DataFrame, geography: DataFrame) -> DataFrame:
@@ -27,7 +60,7 @@ def star_counts(fact: DataFrame, vehicle: DataFrame, geography: DataFrame) -> Da
     ``fact`` is either fact rows or counts already reduced by ``fact_counts`` (a
     frame with the count column ``n``).
     """
-    counts = fact if "n" in fact.columns else fact_counts(fact)
+    counts = fact_counts(fact)
     v = vehicle.select("vehicle_key", "make", "model", "ev_type_full", "ev_type_short",
                        "cafv_eligibility", "is_tesla", "is_bev", "make_tier")
     g = geography.select("geo_key", "state_code", "county", "region_group")

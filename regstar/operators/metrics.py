@@ -49,10 +49,9 @@ def star_metrics(fact: DataFrame, vehicle: DataFrame, geography: DataFrame, date
     """
     if where is not None:
         return _star_metrics_filtered(fact, vehicle, geography, dates, by, where)
-    partial = fact.groupBy("vehicle_key", "geo_key", "date_key").agg(
-        F.count("dol_vehicle_id").alias("_ids"),
-        F.sum("electric_range_miles").alias("_rs"), F.count("electric_range_miles").alias("_rn"),
-        F.sum("base_msrp_usd").alias("_ms"), F.count("base_msrp_usd").alias("_mn"))
+    from regstar.operators.marts import fact_counts
+
+    partial = fact_counts(fact)
     dims = [(vehicle, "vehicle_key"), (geography, "geo_key"), (dates, "date_key")]
     j = partial
     for dim, key in dims:
@@ -92,17 +91,15 @@ def _star_metrics_filtered(fact, vehicle, geography, dates, by, where) -> DataFr
 
 
 def range_price_by_make(fact: DataFrame, vehicle: DataFrame) -> DataFrame:
-    """Per make: vehicles, and mean range and price over rows whose value is known."""
-    known_r = ~F.col("is_range_unknown")
-    known_m = ~F.col("is_msrp_unknown")
-    partial = fact.groupBy("vehicle_key").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(known_r).alias("_kr"),
-        F.sum(F.when(known_r, F.col("electric_range_miles"))).alias("_sr"),
-        F.count(F.when(known_r, F.col("electric_range_miles"))).alias("_cr"),
-        F.count_if(known_m).alias("_km"),
-        F.sum(F.when(known_m, F.col("base_msrp_usd"))).alias("_sm"),
-        F.count(F.when(known_m, F.col("base_msrp_usd"))).alias("_cm"))
+    """Per make: vehicles, and mean range and price over rows whose value is known.
+
+    ``fact`` may be fact rows or their ``fact_counts``.
+    """
+    from regstar.operators.marts import fact_counts
+
+    partial = fact_counts(fact).select(
+        "vehicle_key", F.col("n").alias("_n"), "_kr", F.col("_krs").alias("_sr"),
+        F.col("_krn").alias("_cr"), "_km", F.col("_kms").alias("_sm"), F.col("_kmn").alias("_cm"))
     j = partial.join(vehicle.select("vehicle_key", "make"), "vehicle_key", "left")
     g = j.groupBy("make").agg(*[F.sum(c).alias(c) for c in
                                 ["_n", "_kr", "_sr", "_cr", "_km", "_sm", "_cm"]])

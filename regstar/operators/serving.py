@@ -87,8 +87,9 @@ def total_overview(fact: DataFrame, vehicle: DataFrame) -> DataFrame:
     The fact is reduced to counts per (vehicle_key, date_key, is_wa_record) before
     the join, so distinct counts run over dimension-sized rows.
     """
-    counts = fact.groupBy("vehicle_key", "date_key", "is_wa_record").agg(
-        F.count(F.lit(1)).alias("n"))
+    from regstar.operators.marts import fact_counts
+
+    counts = fact_counts(fact).select("vehicle_key", "date_key", "is_wa_record", "n")
     v = vehicle.select("vehicle_key", "make", "model", "ev_type_short")
     j = counts.join(v, "vehicle_key", "left")
     return j.agg(
@@ -106,7 +107,9 @@ def total_overview(fact: DataFrame, vehicle: DataFrame) -> DataFrame:
 
 
 def total_vehicles(fact: DataFrame) -> DataFrame:
-    """Fact row count as a consumer of the published tables sees it."""
+    """Fact row count as a consumer of the published tables sees it (or the sum of fact counts)."""
+    if "n" in fact.columns:
+        return fact.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_vehicles"))
     return fact.agg(F.count(F.lit(1)).cast("bigint").alias("total_vehicles"))
 
 

@@ -263,12 +263,12 @@ def trending_models(spark: SparkSession, folder: str, year: int = 2022, k: int =
 def total_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One-row overview of the fact."""
     p = _p(spark, folder)
-    return serving.total_overview(p.fact, p.dim_vehicle)
+    return serving.total_overview(p.fact_counts, p.dim_vehicle)
 
 
 def total_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """Fact row count."""
-    return serving.total_vehicles(_p(spark, folder).fact)
+    return serving.total_vehicles(_p(spark, folder).fact_counts)
 
 
 def recent_growth(spark: SparkSession, folder: str, since: int = 2020) -> DataFrame:
@@ -290,7 +290,7 @@ def top_counties(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 def star_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The three fact measures by region group, era and short EV type."""
     p = _p(spark, folder)
-    return metrics.star_metrics(p.fact, p.dim_vehicle, p.dim_geography, p.dim_date)
+    return metrics.star_metrics(p.fact_counts, p.dim_vehicle, p.dim_geography, p.dim_date)
 
 
 def mart_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,7 +302,7 @@ def mart_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def range_price_by_make(spark: SparkSession, folder: str) -> DataFrame:
     """Mean known range and price per make."""
     p = _p(spark, folder)
-    return metrics.range_price_by_make(p.fact, p.dim_vehicle)
+    return metrics.range_price_by_make(p.fact_counts, p.dim_vehicle)
 
 
 # questions
@@ -330,7 +330,8 @@ def sample_cohort(spark: SparkSession, folder: str) -> DataFrame:
 def overlap_count(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct matched partner prefixes with totals and percent."""
     p = _p(spark, folder)
-    return overlap.overlap_count(tables.read_table(spark, folder, tables.PARTNER_VINS), p.stage, p.fact)
+    return overlap.overlap_count(tables.read_table(spark, folder, tables.PARTNER_VINS), p.stage,
+                                 p.fact_counts)
 
 
 def overlap_by_county(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,3 +86,13 @@ def test_metrics_with_filters(spark):
     growth = metrics.with_partial_year(p.mart("agg_yoy_growth"))
     m = metrics.mart_metrics(growth, "agg_yoy_growth", ["is_partial_year"]).collect()
     assert {r["is_partial_year"]: r["registration_count"] for r in m} == {False: 5}
+
+
+def test_fact_measures_from_stage_equal_measures_of_the_fact(spark, data_dir):
+    from regstar.operators import marts
+    from tests.helpers import rows_of
+    p = Pipeline.from_folder(spark, f"{data_dir}/odd", NOW)
+    from_stage = p.fact_counts
+    from_fact = marts.fact_counts(p.fact)
+    cols = from_fact.columns
+    assert rows_of(from_stage.select(*cols).collect()) == rows_of(from_fact.collect())
