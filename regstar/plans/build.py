@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from regstar.functions.times import run_time
 from regstar.operators import cleanse
 from regstar.plans.batch import MART_NAMES, Pipeline
+from regstar.plans.parallel import run_all
 from regstar.sources import bronze, partners, tables, workspace
 
 
@@ -40,12 +41,15 @@ class BatchBuild:
             self.p.__dict__[name] = stored
         return stored
 
+    def _write_all(self, frames: dict[str, DataFrame], install: bool = True) -> None:
+        """Write independent tables concurrently."""
+        run_all({n: (lambda n=n, df=df: self._write(n, df, install)) for n, df in frames.items()})
+
     def build_stage(self) -> DataFrame:
         """Refresh the stage and quarantine tables; returns the stored cleanse summary."""
         if "stage" not in self.done:
             started = run_time()
-            self._write("stage", self.p.stage)
-            self._write("rejected", self.p.rejected)
+            self._write_all({"stage": self.p.stage, "rejected": self.p.rejected})
             summary = cleanse.cleanse_summary(self.read("stage"), self.read("rejected"),
                                               started, run_time())
             self._write("cleanse_summary", summary, install=False)
@@ -55,8 +59,7 @@ class BatchBuild:
     def build_masters(self) -> None:
         """Refresh the four master tables."""
         if "masters" not in self.done:
-            for name, df in self.p.masters.items():
-                self._write(name, df)
+            self._write_all(self.p.masters)
             self.done.add("masters")
 
     def build_silver(self) -> DataFrame:
@@ -73,10 +76,10 @@ class BatchBuild:
         """Write the dimensions, fact and marts together, then the gold tests on them."""
         if "gold" not in self.done:
             self.build_stage()
-            for name in ("dim_vehicle", "dim_geography", "dim_utility", "dim_date", "fact"):
-                self._write(name, getattr(self.p, name))
-            for name in MART_NAMES:
-                self._write(name, self.p.mart(name), install=False)
+            self._write_all({n: getattr(self.p, n) for n in
+                             ("dim_vehicle", "dim_geography", "dim_utility", "dim_date")})
+            self._write("fact", self.p.fact)
+            self._write_all({n: self.p.mart(n) for n in MART_NAMES}, install=False)
             gold = {"dim_date": self.read("dim_date"), "dim_vehicle": self.read("dim_vehicle"),
                     "dim_geography": self.read("dim_geography"),
                     "dim_utility": self.read("dim_utility"), "fact": self.read("fact")}

@@ -36,7 +36,10 @@ def publish_tables(tables: dict[str, DataFrame], target: str) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     target = target.rstrip("/")
     version = run_time().strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
-    counts = {name: write_counted(df, f"{target}/{version}/{name}") for name, df in tables.items()}
+    from regstar.plans.parallel import run_all
+
+    counts = run_all({name: (lambda name=name, df=df: write_counted(df, f"{target}/{version}/{name}"))
+                      for name, df in tables.items()})
     manifest = spark.createDataFrame(
         [(version, name, n) for name, n in counts.items()],
         "version string, table_name string, row_count bigint")
