@@ -69,7 +69,9 @@ def cafv_eligibility_breakdown(eligibility: DataFrame) -> DataFrame:
         F.col("registrations").alias("vehicle_count"),
         F.col("pct_of_total").alias("eligibility_pct"),
         F.col("pct_within_ev_type").alias("type_eligibility_pct"),
-    ).orderBy(F.col("vehicle_count").desc())
+    ).orderBy(F.col("vehicle_count").desc(), F.col("ev_type_short").asc_nulls_last(),
+              F.col("cafv_eligibility").asc_nulls_last(),
+              F.col("type_eligibility_pct").asc_nulls_last())
 
 
 def trending_models(trends: DataFrame, year: int = 2022, k: int = 10) -> DataFrame:
@@ -78,7 +80,8 @@ def trending_models(trends: DataFrame, year: int = 2022, k: int = 10) -> DataFra
         "make", "model", "model_year",
         F.col("registrations").alias("registration_count"),
         "rank_in_year", "yoy_momentum_pct",
-    ).orderBy("rank_in_year", F.col("make").asc_nulls_last(), F.col("model").asc_nulls_last())
+    ).orderBy("rank_in_year", F.col("make").asc_nulls_last(), F.col("model").asc_nulls_last(),
+              F.col("registration_count").desc())
 
 
 def total_overview(fact: DataFrame, vehicle: DataFrame) -> DataFrame:

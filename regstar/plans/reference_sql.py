@@ -309,22 +309,25 @@ REGIONAL_ADOPTION = """SELECT county, region_group, total_evs,
 BEV_VS_PHEV_PENETRATION = """SELECT ev_type_short, total,
   pct(total, sum(total) OVER ()) AS market_share_pct
   FROM (SELECT ev_type_short, sum(registrations) AS total FROM agg_market_share GROUP BY ALL)
-  ORDER BY total DESC"""
+  ORDER BY total DESC, ev_type_short NULLS LAST"""
 
 TESLA_VS_OTHERS = """SELECT manufacturer_group, state_code, total,
   pct(total, sum(total) OVER ()) AS share_pct
   FROM (SELECT CASE WHEN is_tesla THEN 'Tesla' ELSE 'Other' END AS manufacturer_group,
           state_code, sum(registrations) AS total
-        FROM agg_market_share WHERE state_code = 'WA' GROUP BY ALL)"""
+        FROM agg_market_share WHERE state_code = 'WA' GROUP BY ALL)
+  ORDER BY total DESC, manufacturer_group"""
 
 CAFV_ELIGIBILITY_BREAKDOWN = """SELECT ev_type_short, cafv_eligibility,
   registrations AS vehicle_count, pct_of_total AS eligibility_pct,
   pct_within_ev_type AS type_eligibility_pct FROM agg_cafv_eligibility
-  ORDER BY vehicle_count DESC"""
+  ORDER BY vehicle_count DESC, ev_type_short NULLS LAST, cafv_eligibility NULLS LAST,
+    type_eligibility_pct NULLS LAST"""
 
 TRENDING_MODELS = """SELECT make, model, model_year, registrations AS registration_count,
   rank_in_year, yoy_momentum_pct FROM agg_model_trends
-  WHERE model_year = 2022 AND rank_in_year <= 10 ORDER BY rank_in_year"""
+  WHERE model_year = 2022 AND rank_in_year <= 10
+  ORDER BY rank_in_year, make NULLS LAST, model NULLS LAST, registration_count DESC"""
 
 TOTAL_OVERVIEW = """SELECT count(*) AS total_vehicles, count(DISTINCT v.make) AS unique_makes,
   count(DISTINCT v.model) AS unique_models, min(f.date_key) AS earliest_year,
@@ -337,7 +340,7 @@ TOTAL_OVERVIEW = """SELECT count(*) AS total_vehicles, count(DISTINCT v.make) AS
 TOTAL_VEHICLES = "SELECT count(*) AS total_vehicles FROM fact"
 
 RECENT_GROWTH = """SELECT model_year, ev_type_short, registrations, yoy_growth_pct
-  FROM agg_yoy_growth WHERE model_year >= 2020 ORDER BY model_year, ev_type_short"""
+  FROM agg_yoy_growth WHERE model_year >= 2020 ORDER BY model_year, ev_type_short NULLS LAST"""
 
 TOP_MAKES = """SELECT make, sum(registrations) AS total,
   ratio2(sum(CAST(round(market_share_pct * 100) AS BIGINT)), 100 * count(market_share_pct))
@@ -393,7 +396,7 @@ OVERLAP_BY_YEAR = """SELECT model_year, model, overlap_count,
   FROM (SELECT s.model_year, s.model, count(*) AS overlap_count
         FROM partner_vins p JOIN stage s ON p.vin_partial = s.vin_partial
         GROUP BY ALL HAVING count(*) >= 5)
-  ORDER BY model_year DESC, overlap_count DESC"""
+  ORDER BY model_year DESC NULLS LAST, overlap_count DESC, model NULLS LAST"""
 
 OVERLAP_VEHICLES_BY_COUNTY = """SELECT county, region_group, overlap_count,
   pct(overlap_count, sum(overlap_count) OVER ()) AS pct_of_overlap

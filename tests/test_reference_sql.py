@@ -5,7 +5,7 @@ import pytest
 
 from regstar.plans import jobs, reference_sql
 from regstar.sources import tables
-from tests.helpers import rows_of
+from tests.helpers import norm, rows_of
 
 TABLES = [tables.DOCUMENTS, tables.RECORDS, tables.PARTNER_VINS, tables.CHAT_QUESTIONS,
           tables.LANDING_FILES]
@@ -25,3 +25,6 @@ def test_job_matches_reference_sql(spark, data_dir, dataset, name):
     expected = _duck(folder).execute(reference_sql.reference_sql(name)).fetchall()
     got = getattr(jobs, name)(spark, folder).collect()
     assert rows_of(got) == rows_of(expected)
+    if "ORDER BY" in getattr(reference_sql, name.upper()).split(")")[-1]:
+        assert [tuple(norm(x) for x in r) for r in got] == \
+            [tuple(norm(x) for x in r) for r in expected], "presentation order differs"
