@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def _relative(path_col, root: str):
     """Path relative to the landing root, whatever URI scheme prefix the listing adds."""
     tail = root.split(":", 1)[-1].lstrip("/")
-    return F.regexp_replace(path_col, r"^.*?/" + _re_escape(tail) + "/", "")
-
-
-def _re_escape(text: str) -> str:
-    import re
-    return re.escape(text)
+    return F.regexp_replace(path_col, r"^.*?/" + re.escape(tail) + "/", "")
 
 
 # Schema of the metadata object of an export document.

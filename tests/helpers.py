@@ -48,7 +48,6 @@ def flat_frame(spark: SparkSession, records: list, file_name: str = "registratio
                loaded: datetime = LOADED):
     """Flattened records (file_name, load_timestamp, record_index, record), index = position."""
     from regstar.functions.times import ntz
-    from pyspark.sql import functions as F
 
     rows = [(file_name, i, r) for i, r in enumerate(records)]
     df = spark.createDataFrame(rows, "file_name string, record_index bigint, record array<string>")
