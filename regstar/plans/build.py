@@ -23,14 +23,19 @@ from regstar.sources import bronze, partners, tables, workspace
 class BatchBuild:
     """Stage, masters, silver and gold of one run, written under ``root``."""
 
-    def __init__(self, spark: SparkSession, folder: str, root: str | None = None,
-                 now: datetime | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None, root: str | None = None,
+                 now: datetime | None = None, pipeline: Pipeline | None = None):
         self.spark = spark
         self.folder = folder
         self.root = (root or workspace.new_workspace(spark, "build")).rstrip("/")
-        self.p = Pipeline.from_folder(spark, folder, now)
+        self.p = pipeline or Pipeline.from_folder(spark, folder, now)
         self.done: set[str] = set()
 
+    @classmethod
+    def of(cls, pipeline: Pipeline, root: str) -> "BatchBuild":
+        """A build of an already wired pipeline (for example over streamed bronze rows)."""
+        return cls(pipeline.spark, None, root, pipeline=pipeline)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")
 
