@@ -61,19 +61,27 @@ def fact_registrations(silver: DataFrame, vehicle: DataFrame, geography: DataFra
     return _fact_columns(with_dimension_keys(silver, vehicle, geography, utility), now)
 
 
-def key_lookup(stage: DataFrame, master_values: list[DataFrame], vehicle: DataFrame,
+def key_lookup(stage: DataFrame, master_counts: DataFrame, vehicle: DataFrame,
                geography: DataFrame, utility: DataFrame) -> DataFrame:
     """Per distinct attribute tuple of the stage: one row per fact row it becomes.
 
+    ``stage`` may be stage rows or any frame with the attribute columns, such as
+    the ``stage_profile``.
+
     Which silver rows a stage row becomes, and which keys they get, depend only on
-    the row's categorical attributes, so the (far fewer) distinct tuples are
-    enriched with the masters and the dimensions instead of the stage rows.
+    the row's categorical attributes, so the (far fewer) distinct tuples get their
+    silver repeat count from the master match counts
+    (``masters.master_match_counts``), are repeated that often, and are given their
+    dimension keys.
     """
-    from regstar.operators.masters import enrich_with_masters
+    from regstar.operators.masters import silver_repeats
 
     tuples = stage.select(*LOOKUP_ATTRIBUTES).distinct()
-    expanded = enrich_with_masters(tuples, *master_values)
-    lookup = with_dimension_keys(expanded.select(*LOOKUP_ATTRIBUTES), vehicle, geography, utility)
+    repeated = silver_repeats(tuples, master_counts, LOOKUP_ATTRIBUTES)
+    expanded = repeated.select(*LOOKUP_ATTRIBUTES,
+                               F.explode(F.array_repeat(F.lit(0), F.col("repeats").cast("int")))
+                               .alias("_copy")).drop("_copy")
+    lookup = with_dimension_keys(expanded, vehicle, geography, utility)
     return lookup.select(*[F.col(c).alias(f"_l_{c}") for c in LOOKUP_ATTRIBUTES],
                          "vehicle_key", "geo_key", "utility_key")
 
@@ -86,7 +94,7 @@ def _join_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return rows.join(lookup, cond, "inner")
 
 
-def fact_from_stage(stage: DataFrame, master_values: list[DataFrame], vehicle: DataFrame,
+def fact_from_stage(stage: DataFrame, master_counts: DataFrame, vehicle: DataFrame,
                     geography: DataFrame, utility: DataFrame, now) -> DataFrame:
     """The same fact as ``fact_registrations`` over silver, with one join of the stage.
 
@@ -95,29 +103,41 @@ def fact_from_stage(stage: DataFrame, master_values: list[DataFrame], vehicle: D
     full stage. Adaptive execution broadcasts the lookup when it is small and splits
     skewed tuples when it is not.
     """
-    lookup = key_lookup(stage, master_values, vehicle, geography, utility)
+    return fact_from_lookup(stage, key_lookup(stage, master_counts, vehicle, geography, utility),
+                            now)
+
+
+def fact_from_lookup(stage: DataFrame, lookup: DataFrame, now) -> DataFrame:
+    """Fact rows: every stage row joined to its tuple's lookup rows."""
     return _fact_columns(_join_lookup(stage, lookup), now)
 
 
-def fact_counts_from_stage(stage: DataFrame, master_values: list[DataFrame], vehicle: DataFrame,
-                           geography: DataFrame, utility: DataFrame) -> DataFrame:
-    """The fact's measures per (date_key, vehicle_key, geo_key, is_wa_record), without the fact.
+def stage_profile(stage: DataFrame) -> DataFrame:
+    """Stage rows reduced to mergeable measures per attribute tuple, model year and flag.
 
-    The stage is first reduced per attribute tuple, model year and in-state flag
-    (combined map-side before any shuffle), and only those partial sums meet the
-    lookup: each fact row is one (stage row, lookup row) pair, so summing a tuple's
-    partials once per lookup row gives the fact's sums. Same columns as
-    ``marts.fact_counts``.
+    One aggregation (combined map-side) that everything dimension-shaped can be read
+    from: the dimensions' distinct values, the lookup's tuples and the fact's
+    measures. Reading them from this one result means the cleansed stage is
+    computed once per plan instead of once per consumer.
     """
     from regstar.operators.marts import summary_measures
 
-    lookup = key_lookup(stage, master_values, vehicle, geography, utility)
-    counted = stage.groupBy(*LOOKUP_ATTRIBUTES, "model_year", "is_wa_record").agg(
-        F.count(F.lit(1)).alias("_c"),
-        *[c.alias(f"_p{i}") for i, c in enumerate(summary_measures(
-            F.lit(1), F.col("dol_vehicle_id"), F.col("electric_range_miles"),
-            F.col("base_msrp_usd"), F.col("is_range_unknown"), F.col("is_msrp_unknown")))])
-    joined = _join_lookup(counted, lookup)
     names = ["n", "_ids", "_rs", "_rn", "_ms", "_mn", "_kr", "_krs", "_krn", "_km", "_kms", "_kmn"]
+    measures = summary_measures(F.lit(1), F.col("dol_vehicle_id"), F.col("electric_range_miles"),
+                                F.col("base_msrp_usd"), F.col("is_range_unknown"),
+                                F.col("is_msrp_unknown"))
+    return stage.groupBy(*LOOKUP_ATTRIBUTES, "model_year", "is_wa_record").agg(
+        *[m.alias(n) for m, n in zip(measures, names)])
+
+
+def fact_counts_from_profile(profile: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The fact's measures per (date_key, vehicle_key, geo_key, is_wa_record), without the fact.
+
+    Each fact row is one (stage row, lookup row) pair, so summing a tuple's partial
+    measures once per lookup row gives the fact's sums. Same columns as
+    ``marts.fact_counts``.
+    """
+    names = ["n", "_ids", "_rs", "_rn", "_ms", "_mn", "_kr", "_krs", "_krn", "_km", "_kms", "_kmn"]
+    joined = _join_lookup(profile, lookup)
     return joined.groupBy(F.col("model_year").alias("date_key"), "vehicle_key", "geo_key",
-                          "is_wa_record").agg(*[F.sum(f"_p{i}").alias(n) for i, n in enumerate(names)])
+                          "is_wa_record").agg(*[F.sum(n).alias(n) for n in names])

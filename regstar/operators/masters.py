@@ -9,7 +9,7 @@ clean to one value both match and multiply the row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regstar.functions.times import ntz
@@ -64,6 +64,78 @@ def master_values(flat: DataFrame, name: str, grouped: DataFrame | None = None)
     return values
 
 
+def _all_present(cols: list[Column]) -> Column:
+    cond = None
+    for c in cols:
+        cond = c.isNotNull() if cond is None else (cond & c.isNotNull())
+    return cond
+
+
+# How each master is matched: (master-side key columns, stage-side key columns).
+# Plain equality, so a NULL part never matches, except the tract, where NULL and ''
+# are alike; make and model match case-blind.
+MATCH_KEYS = {
+    "master_make_model": (lambda: [F.upper("make"), F.upper("model")],
+                          lambda: [F.upper("make"), F.upper("model")]),
+    "master_geography": (lambda: [F.col("state"), F.col("county"), F.col("city"), F.col("zip_code"),
+                                  F.coalesce(F.col("census_tract_2020"), F.lit(""))],
+                         lambda: [F.col("state_code"), F.col("county"), F.col("city"),
+                                  F.col("zip_code"),
+                                  F.coalesce(F.col("census_tract_2020"), F.lit(""))]),
+    "master_ev_type": (lambda: [F.col("ev_type"), F.col("cafv_eligibility")],
+                       lambda: [F.col("ev_type_full"), F.col("cafv_eligibility")]),
+    "master_utility": (lambda: [F.col("utility_name")], lambda: [F.col("electric_utility")]),
+}
+
+
+def _match_key(cols: list[Column]) -> Column:
+    return F.when(_all_present(cols), F.array(*cols))
+
+
+def master_match_counts(grouped: DataFrame) -> DataFrame:
+    """(master, key, matches): how many master rows each match key finds.
+
+    Computed from the grouping-sets result in one projection and one aggregation, so
+    the records are scanned once for all four masters.
+    """
+    names = list(MASTER_SPECS)
+    all_cols = [c for n in names for c in MASTER_SPECS[n][0]]
+    master, key = None, None
+    for n in names:
+        slots = MASTER_SPECS[n][0]
+        gid = sum(1 << (len(all_cols) - 1 - i) for i, c in enumerate(all_cols) if c not in slots)
+        is_set = F.col("_set") == gid
+        k = _match_key(MATCH_KEYS[n][0]())
+        master = F.when(is_set, F.lit(n)) if master is None else master.when(is_set, F.lit(n))
+        key = F.when(is_set, k) if key is None else key.when(is_set, k)
+    required = None
+    for n in names:
+        slots, req, _ = MASTER_SPECS[n]
+        gid = sum(1 << (len(all_cols) - 1 - i) for i, c in enumerate(all_cols) if c not in slots)
+        ok = (F.col("_set") == gid) & _all_present([F.col(c) for c in req])
+        required = ok if required is None else (required | ok)
+    keyed = grouped.where(required).select(master.alias("master"), key.alias("key"))
+    return keyed.where(F.col("key").isNotNull()).groupBy("master", "key") \
+        .agg(F.count(F.lit(1)).alias("matches"))
+
+
+def silver_repeats(frame: DataFrame, counts: DataFrame, attributes: list[str]) -> DataFrame:
+    """``frame`` (distinct stage attribute tuples) with ``repeats``: its rows in silver.
+
+    A stage row becomes one silver row per combination of matching master rows, so
+    its repeat count is the product over the masters of max(1, matches). Each tuple
+    is unpivoted into one row per master, joined once to the match counts, and
+    folded back.
+    """
+    names = list(MATCH_KEYS)
+    per_master = F.array(*[F.struct(F.lit(n).alias("master"),
+                                    _match_key(MATCH_KEYS[n][1]()).alias("key")) for n in names])
+    rows = frame.select(*attributes, F.inline(per_master))
+    joined = rows.join(counts, ["master", "key"], "left")
+    return joined.groupBy(*attributes).agg(
+        F.product(F.coalesce(F.col("matches"), F.lit(1))).cast("bigint").alias("repeats"))
+
+
 def _master(flat: DataFrame, name: str, now, grouped: DataFrame | None) -> DataFrame:
     slots, _, key = MASTER_SPECS[name]
     names = list(slots)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from regstar.functions.times import run_time
@@ -91,38 +92,58 @@ class Pipeline:
                                             self.master_utility, self.now)
 
     # gold
+    @cached_property
+    def stage_profile(self) -> DataFrame:
+        """Stage measures per attribute tuple; dimensions and fact counts read from it.
+
+        It is cached (memory, then disk): several branches of one plan read it, and
+        the optimizer would otherwise push each branch's projection into it and
+        recompute the cleansed stage once per branch. Lost blocks are recomputed
+        from the lineage. ``release`` frees it.
+        """
+        return fact.stage_profile(self.stage).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        """Free the cached intermediate results of this run."""
+        if "stage_profile" in self.__dict__:
+            self.__dict__["stage_profile"].unpersist()
+
+    @cached_property
+    def lookup(self) -> DataFrame:
+        return fact.key_lookup(self.stage_profile, self.master_counts, self.dim_vehicle,
+                               self.dim_geography, self.dim_utility)
+
     @cached_property
     def dim_vehicle(self) -> DataFrame:
-        return dimensions.dim_vehicle(self.stage)
+        return dimensions.dim_vehicle(self.stage_profile)
 
     @cached_property
     def dim_geography(self) -> DataFrame:
-        return dimensions.dim_geography(self.stage)
+        return dimensions.dim_geography(self.stage_profile)
 
     @cached_property
     def dim_utility(self) -> DataFrame:
-        return dimensions.dim_utility(self.stage)
+        return dimensions.dim_utility(self.stage_profile)
 
     @cached_property
     def dim_date(self) -> DataFrame:
         return dimensions.dim_date(self.spark, self.now)
 
-    def _master_values(self) -> list[DataFrame]:
-        return [masters.master_values(self.flat, n, self.master_groups) for n in
-                ("master_make_model", "master_geography", "master_ev_type", "master_utility")]
+    @cached_property
+    def master_counts(self) -> DataFrame:
+        """Match counts of every master key, the only master input the fact needs."""
+        return masters.master_match_counts(self.master_groups)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return fact.fact_from_stage(self.stage, self._master_values(), self.dim_vehicle,
-                                    self.dim_geography, self.dim_utility, self.now)
+        return fact.fact_from_lookup(self.stage, self.lookup, self.now)
 
     @cached_property
     def fact_counts(self) -> DataFrame:
         """Fact row counts per key combination; read from the fact once it is stored."""
         if "fact" in self.__dict__:
             return marts.fact_counts(self.fact)
-        return fact.fact_counts_from_stage(self.stage, self._master_values(), self.dim_vehicle,
-                                           self.dim_geography, self.dim_utility)
+        return fact.fact_counts_from_profile(self.stage_profile, self.lookup)
 
     def mart(self, name: str) -> DataFrame:
         builder = getattr(marts, name)
