@@ -64,6 +64,9 @@ class BatchBuild:
     def build_masters(self) -> None:
         """Refresh the four master tables."""
         if "masters" not in self.done:
+            # One scan of the records for all four masters: store their distinct
+            # values first, then number each master from that small table.
+            self._write("master_groups", self.p.master_groups)
             self._write_all(self.p.masters)
             self.done.add("masters")
 
