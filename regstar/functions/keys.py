@@ -32,7 +32,10 @@ def number_rows(df: DataFrame, order: Sequence[Column], key: str,
     ids agree between the branches.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit count keeps adaptive execution from coalescing the range shuffle;
+    # two waves of the cluster's cores bound it when shuffles are set very wide.
+    n = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          2 * spark.sparkContext.defaultParallelism)
     tagged = (df.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
                 .withColumn(_PART, F.spark_partition_id())
