@@ -93,6 +93,7 @@ class BatchBuild:
                     "dim_utility": self.read("dim_utility"), "fact": self.read("fact")}
             gold.update({m: self.read(m) for m in MART_NAMES})
             self._write("gold_tests", self.p.gold_tests(gold), install=False)
+            self.p.release()
             self.done.add("gold")
         return self.read("gold_tests")
 
