@@ -95,3 +95,31 @@ def test_overlap_by_year_vehicle_count(spark):
     got = {(r["model_year"], r["model"]): r["overlap_count"]
            for r in overlap.overlap_by_year(partner, stage, k=1, count="vehicles").collect()}
     assert got == {(2020, "M3"): 2, (2021, "MY"): 2, (None, "X"): 1}
+
+
+def test_partner_list_constraints_and_quarantine(spark, scratch):
+    from regstar.sources import partners
+    # Made-up partner rows: a long VIN, a NULL VIN, an overlong campaign and repeats.
+    rows = [("AAA", "c1", "TESLA"), ("AAA", "c1", "TESLA"), ("ABCDEFGHIJK", None, None),
+            (None, None, None), ("BBB", "x" * 51, None), ("CCC", None, "y" * 50)]
+    df = spark.createDataFrame(rows, "vin_partial string, campaign_id string, partner_make string")
+    accepted, rejected = partners.split_partner_list(df)
+    assert sorted(r["vin_partial"] for r in accepted.collect()) == ["AAA", "AAA", "CCC"]
+    assert sorted(r["rejection_reason"] for r in rejected.collect()) == \
+        ["NULL VIN_PARTIAL", "TEXT TOO LONG", "VIN_PARTIAL TOO LONG"]
+    partners.write_partner_list(df, f"{scratch}/partner", f"{scratch}/quarantine")
+    assert spark.read.parquet(f"{scratch}/partner").count() == 3
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 3
+
+
+def test_summary_object_is_one_json_row(spark):
+    import json
+    from datetime import datetime
+    from regstar.operators import cleanse
+    from tests.helpers import flat_frame, vehicle
+    now = datetime(2023, 9, 1)
+    flat = flat_frame(spark, [vehicle(), vehicle(s21="2", s8=None)])
+    summary = cleanse.cleanse_summary(cleanse.bronze_to_stage(flat, now),
+                                      cleanse.rejected_records(flat, now), now, now)
+    obj = json.loads(cleanse.summary_object(summary).first()["summary"])
+    assert obj["rows_inserted"] == 1 and obj["rows_rejected"] == 1 and obj["status"] == "SUCCESS"
