@@ -118,3 +118,15 @@ def test_listing_and_pattern(spark, scratch):
     assert upper == got
     sizes = {r["file_name"]: r["size_bytes"] for r in listing.collect()}
     assert sizes["landing/readme.txt"] == os.path.getsize(os.path.join(scratch, "landing/readme.txt"))
+
+
+def test_catalog_and_summary_from_landed_documents(spark, scratch):
+    from regstar.sources import bronze as bronze_ops
+    _write(scratch, "landing/a.json", DOC_A)
+    _write(scratch, "landing/empty.json", None)
+    landed = landing.read_documents(spark, scratch, datetime(2026, 3, 1))
+    log = landing.bronze_log(landed)
+    catalog = bronze_ops.column_catalog(log).collect()
+    assert len(catalog) == 28 and sorted(r["col_position"] for r in catalog) == list(range(28))
+    counts = {r["file_name"]: r["records_loaded"] for r in landing.bronze_record_counts(landed).collect()}
+    assert counts == {"landing/a.json": len(DOC_A), "landing/empty.json": None}

@@ -96,3 +96,21 @@ def test_fact_measures_from_stage_equal_measures_of_the_fact(spark, data_dir):
     from_fact = marts.fact_counts(p.fact)
     cols = from_fact.columns
     assert rows_of(from_stage.select(*cols).collect()) == rows_of(from_fact.collect())
+
+
+def test_load_audit_ids_follow_load_time(spark, data_dir):
+    from regstar.sources import bronze, tables
+    folder = f"{data_dir}/odd"
+    docs, recs = tables.documents(spark, folder), tables.records(spark, folder)
+    rows = bronze.load_audit(docs, recs, NOW).orderBy("audit_id").collect()
+    assert [r["audit_id"] for r in rows] == list(range(1, docs.count() + 1))
+    times = [r["load_start_time"] for r in rows]
+    assert times == sorted(times)
+    counts = {r["file_name"]: r["record_count"]
+              for r in recs.groupBy("file_name").agg({"*": "count"})
+              .withColumnRenamed("count(1)", "record_count").collect()}
+    for r in rows:
+        meta_null = docs.where((docs.file_name == r["file_name"])
+                               & (docs.load_timestamp == r["load_start_time"])).first()["meta"] is None
+        assert r["records_loaded"] == (None if meta_null else counts.get(r["file_name"], 0))
+        assert r["records_failed"] == 0 and r["load_status"] == "SUCCESS"
