@@ -33,3 +33,20 @@ def test_position_filter_and_columns_reach_the_scan(spark, data_dir):
     assert "EqualTo(record_index,0)" in plan
     assert "ReadSchema: struct<file_name:string,load_timestamp:timestamp_ntz,meta:" in plan \
         or "ReadSchema: struct<file_name:string,load_timestamp" in plan
+
+
+def test_results_ignore_partitioning(spark, data_dir):
+    from tests.helpers import rows_of
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            p = Pipeline.from_folder(spark, f"{data_dir}/odd")
+            results.append([rows_of(p.dim_geography.collect()),
+                            rows_of(p.mart("agg_model_trends").collect()),
+                            rows_of(p.master_make_model.drop("created_at").collect())])
+            p.release()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
