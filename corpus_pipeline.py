@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstar.llm import exact_dedup, language_id, sentencepiece_bpe, simhash_dedup, source_mixing
-from regstar.llm.queries import piece_model
+from regstar.llm.queries import piece_model, read_table
 from regstar.llm.storage import stored
 
 #: A document is rejected when no language has more than this share of its words.
@@ -59,7 +59,7 @@ STAGES = [("language identification", identify_languages),
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's documents; returns the token ids of the documents kept."""
-    docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
+    docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs

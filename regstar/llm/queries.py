@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from regstar.llm import (embedding_dedup, exact_dedup, html_extraction, language_id, sentencepiece_bpe, sharding,
                          simhash_dedup, source_mixing, training_order)
+from regstar.llm.workers import send_package
 from regstar.sources.workspace import new_workspace
 
 #: The model's file name in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One of the folder's tables; the operators' code is sent to the workers first."""
+    send_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
@@ -25,12 +28,12 @@ def piece_model() -> str:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in an order that mixes the sources at tempered weights."""
-    return source_mixing.mix_sources(_read(spark, folder, "documents").select("doc_id", "source"))
+    return source_mixing.mix_sources(read_table(spark, folder, "documents").select("doc_id", "source"))
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's ids, and the digest of the text decoded from them."""
-    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     coded = sentencepiece_bpe.encode(docs, piece_model())
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -41,7 +44,7 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 24 shards that hold the same mixture of sources and as many rows."""
     text = F.coalesce("text", F.lit(""))
-    docs = _read(spark, folder, "documents").select(
+    docs = read_table(spark, folder, "documents").select(
         "doc_id", "source", (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"))
     return sharding.stratified_shards(docs, shards=24).select(
@@ -51,30 +54,30 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
-    pages = html_extraction.extract_text(_read(spark, folder, "pages"))
+    pages = html_extraction.extract_text(read_table(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Number of near-duplicate links and group of every embedding."""
-    return embedding_dedup.near_duplicate_vectors(_read(spark, folder, "embeddings"))
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    found = simhash_dedup.near_duplicates(_read(spark, folder, "documents"))
+    found = simhash_dedup.near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def exact_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group with the same text, white space aside."""
-    found = exact_dedup.exact_duplicates(_read(spark, folder, "documents").select("doc_id", "text"))
+    found = exact_dedup.exact_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, by a model that has not seen the held-out third."""
-    docs = _read(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs = docs.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     model = language_id.fit_languages(docs.filter("not held_out"))
@@ -83,5 +86,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Index of all documents' token sequences, written as binary shards in training order."""
-    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return training_order.materialise(docs, new_workspace(spark, "training-shards"), piece_model())

@@ -93,7 +93,7 @@ def linker(distance: int):
         carried = [np.zeros(0, np.int64)] * 3
 
         def links_of(block: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            mask, masked, prints = block
+            mask, masked, prints = block[0], block[1], block[2].view(np.uint64)  # bits of a negative count too
             if not len(prints):
                 return
             cuts = np.flatnonzero((mask[1:] != mask[:-1]) | (masked[1:] != masked[:-1])) + 1
