@@ -149,7 +149,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     linked = prints.join(groups, prints["print"] == groups["node"]).select("print", "first_key", "component")
     least = linked.groupBy("component").agg(F.min("first_key").alias("group_key"))
     of_group = linked.join(least, "component").select("print", "group_key")
-    named = prints.join(of_group, "print", "left").select(
-        "print", F.coalesce("group_key", "first_key").alias("component_id"))
+    # Stored, so that the join of a much shared fingerprint with its rows can be split.
+    named = stored(prints.join(of_group, "print", "left").select(
+        "print", F.coalesce("group_key", "first_key").alias("component_id")), "fingerprint-components")
     return rows.join(named, "print").select(
         F.col("key").alias(key), F.col("print").alias("fingerprint"), "component_id")
