@@ -35,7 +35,9 @@ DROPPED_NAMES = re.compile(
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "body", "html", "article", "section", "div", "main", "td", "blockquote"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _WHITE = re.compile(r"\s+")
+_CUT_OFF = re.compile(r"<[/!a-zA-Z][^<>]*\Z")  # a tag that the end of the page breaks off
 
 
 class Element:
@@ -150,8 +152,18 @@ def _path_to_best(order: list[Element]) -> list[Element]:
     return path
 
 
+def _is_heading(element: Element) -> bool:
+    """A headline, which is short by nature, or a wrapper around one."""
+    while element.tag not in HEADINGS:
+        inner = [p for p in element.parts if not isinstance(p, str) or p.strip()]
+        if len(inner) != 1 or isinstance(inner[0], str):
+            return False
+        element = inner[0]
+    return True
+
+
 def _blocks(root: Element, path: list[Element], threshold: float) -> list[str]:
-    """Texts of the blocks in page order; beside the path only subtrees that reach the threshold."""
+    """Texts of the blocks in page order; beside the path only headlines and what reaches the threshold."""
     above = {id(e) for e in path[1:]}
     on_path = above | {id(path[0])}
     found: list[list[str]] = [[]]
@@ -165,7 +177,7 @@ def _blocks(root: Element, path: list[Element], threshold: float) -> list[str]:
         if part is not None:
             stack.append(None)
             stack += [p for p in reversed(part.parts) if id(part) not in above or isinstance(p, str)
-                      or id(p) in on_path or p.density >= threshold]
+                      or id(p) in on_path or p.density >= threshold or _is_heading(p)]
     texts = (_WHITE.sub(" ", "".join(parts)).strip() for parts in found)
     return [t for t in texts if t]
 
@@ -178,7 +190,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     tree = PageTree()
-    tree.feed(html)
+    tree.feed(_CUT_OFF.sub("", html))
     tree.close()
     path = _path_to_best(_measure(tree.root))
     threshold = min(e.density for e in path)
