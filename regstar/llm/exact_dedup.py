@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regstar.llm.word_tables import release
+
 _DISTINCT = "text binary, text_sha256 string, keep_id long, group_size long"
 #: Bytes of text that one trie holds in memory.
 TRIE_BYTES = 64_000_000
@@ -153,6 +155,7 @@ def _owners(with_text: bool, partial: bool):
             yield batch_of(rows)
 
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         trie = Trie()
         for batch in batches:
             text, *owner = (batch.column(k) for k in range(4))

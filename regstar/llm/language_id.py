@@ -22,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regstar.llm.word_tables import WordNumbers, slices
+from regstar.llm.word_tables import WordNumbers, kept, slices
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 18
 BLOCK = 64
 #: Distinct words that a worker remembers before it starts afresh; bounds its memory.
-MOST_WORDS = 500_000
+MOST_WORDS = 250_000
 
 
 def words_of(text: str) -> list[str]:
@@ -244,17 +244,6 @@ class Labeller:
                 np.where(length > 0, score, 0.0).tolist())
 
 
-_labellers: dict[str, Labeller] = {}
-
-
-def _labeller(name: str, model: LanguageModel) -> Labeller:
-    """This worker's labeller for the model; one is kept from task to task."""
-    if name not in _labellers:
-        _labellers.clear()
-        _labellers[name] = Labeller(model)
-    return _labellers[name]
-
-
 def with_language(df: DataFrame, model: LanguageModel, text: str = "text",
                   lang: str = "lang_pred", score: str = "score") -> DataFrame:
     """Add the language of each whole text and the expected share of its words in it.
@@ -266,9 +255,9 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text",
 
     @F.arrow_udf("lang string, score double")
     def of(texts: pa.Array) -> pa.Array:
-        labeller = _labeller(name, sent.value)
+        labeller = kept(name, lambda: Labeller(sent.value))
         found: tuple[list[str], list[float]] = ([], [])
-        for part in slices(texts.to_pylist()):
+        for part in slices(t.as_py() for t in texts):
             for all_, some in zip(found, labeller.languages(part)):
                 all_ += some
         return pa.StructArray.from_arrays([pa.array(found[0], pa.string()), pa.array(found[1], pa.float64())],
@@ -286,9 +275,9 @@ def with_word_languages(df: DataFrame, model: LanguageModel, text: str = "text",
 
     @F.arrow_udf("array<string>")
     def of(texts: pa.Array) -> pa.Array:
-        labeller = _labeller(name, sent.value)
+        labeller = kept(name, lambda: Labeller(sent.value))
         found: list[list[str]] = []
-        for part in slices(texts.to_pylist()):
+        for part in slices(t.as_py() for t in texts):
             chance, ends = labeller.word_chances(part)
             best = [labeller.model.labels[k] for k in chance.argmax(axis=1)] if len(chance) else []
             found += [best[a:b] for a, b in zip([0, *ends[:-1]], ends)]

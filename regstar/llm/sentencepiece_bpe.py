@@ -15,7 +15,6 @@ from __future__ import annotations
 import codecs
 import re
 from collections import Counter
-from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -23,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regstar.llm.word_tables import WordNumbers, gather, slices
+from regstar.llm.word_tables import WordNumbers, gather, kept, slices
 
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
 _UNRANKED = np.iinfo(np.int64).max
 #: Distinct words that a worker remembers before it starts afresh; bounds its memory.
-MOST_WORDS = 600_000
+MOST_WORDS = 400_000
 
 
 def _replace_each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -210,10 +209,10 @@ class PieceModel:
         return "".join(text)
 
 
-@lru_cache(maxsize=2)
 def load_model(model: bytes) -> PieceModel:
+    """This worker's copy of the model."""
     codecs.register_error("replace-each-byte", _replace_each_byte)
-    return PieceModel(model)
+    return kept(model, lambda: PieceModel(model))
 
 
 def read_model(path: str) -> bytes:
@@ -235,7 +234,7 @@ def encode(df: DataFrame, model_path: str, text: str = "text", out: str = "ids",
     def ids_of(texts: pa.Array) -> pa.Array:
         pieces = load_model(model)
         made = []
-        for part in slices(texts.to_pylist()):
+        for part in slices(t.as_py() for t in texts):
             ids, ends = pieces.encode(part, pieces.end_id if end_id else None)
             made.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
                                                  pa.array(ids, pa.int32())))

@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 
 
+_held: dict[Hashable, Any] = {}
+
+
+def kept(name: Hashable, make: Callable[[], Any]) -> Any:
+    """A model with its word memory, kept from task to task; a worker holds one at a time."""
+    if name not in _held:
+        release()
+        _held[name] = make()
+    return _held[name]
+
+
+def release() -> None:
+    """Free the model of an earlier operator, for tasks that need the memory."""
+    _held.clear()
+
+
 class WordNumbers(dict):
     """Word -> number in order of first sight; ``fresh`` lists words not worked on yet."""
 
@@ -23,7 +40,7 @@ class WordNumbers(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def slices(texts: Iterable[str | None], most_chars: int = 1_000_000) -> Iterator[list[str]]:
+def slices(texts: Iterable[str | None], most_chars: int = 700_000) -> Iterator[list[str]]:
     """Whole texts (null: empty) in lists of about ``most_chars`` characters, at least one each."""
     held: list[str] = []
     size = 0
