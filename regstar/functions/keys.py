@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "__key_part"
-_MONO = "__key_mono"
+_RANGE = "__key_range"
 _COUNT = "__key_count"
 _OFFSET = "__key_offset"
+#: Rows drawn for each range to find its boundaries.
+_DRAWN = 20
 
 
 def ascending_nulls_last(columns: Sequence[str]) -> list[Column]:
@@ -18,34 +19,40 @@ def ascending_nulls_last(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], key: str,
-                partitions: int | None = None) -> DataFrame:
-    """Add ``key`` = 1..n following ``order``, which must be a total order on the rows.
+def _place(values: Sequence[Column]) -> Column:
+    """A struct that sorts like the columns in ascending order with NULLs last."""
+    return F.struct(*[x for i, v in enumerate(values)
+                      for x in (v.isNull().alias(f"n{i}"), v.alias(f"v{i}"))])
 
-    The rows are range-partitioned and sorted within each partition, so no task
-    sees more than its range. Each row's position inside its partition comes from
-    ``monotonically_increasing_id`` (partition id in the upper 31 bits, record number
-    in the lower 33). The per-partition counts, at most one row per partition, are
-    turned into running offsets and broadcast back. Both branches read the same
-    range shuffle (Spark reuses the identical exchange), and a shuffle with an
-    explicit partition count is never coalesced by adaptive execution, so partition
-    ids agree between the branches.
+
+def _boundaries(df: DataFrame, columns: Sequence[str], ranges: int) -> list[Column]:
+    """Up to ``ranges`` - 1 literal places that cut the rows into ranges of similar size."""
+    drawn = (df.select(*columns).orderBy(F.xxhash64(*columns)).limit(_DRAWN * ranges).collect())
+    drawn.sort(key=lambda row: [(v is None, v) for v in row])
+    types = [df.schema[c].dataType for c in columns]
+    cuts = dict.fromkeys(tuple(drawn[len(drawn) * k // ranges]) for k in range(1, ranges)) if drawn else {}
+    return [_place([F.lit(v).cast(t) for v, t in zip(cut, types)]) for cut in cuts]
+
+
+def number_rows(df: DataFrame, columns: Sequence[str], key: str, partitions: int | None = None) -> DataFrame:
+    """Add ``key`` = 1..n in ascending order of ``columns`` (NULLs last), which must identify a row.
+
+    The rows are cut into ranges at boundaries drawn from a small sample first. A row's
+    range then depends on its values alone, so the count of the ranges before it (at most
+    one row per range, broadcast back) and its position inside its range agree however
+    Spark runs the two branches. No task sees more than its range.
     """
-    spark = df.sparkSession
-    # An explicit count keeps adaptive execution from coalescing the range shuffle;
-    # two waves of the cluster's cores bound it when shuffles are set very wide.
-    n = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          2 * spark.sparkContext.defaultParallelism)
-    tagged = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn(_PART, F.spark_partition_id())
-                .withColumn(_MONO, F.monotonically_increasing_id()))
-    offsets = (tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
-                     .withColumn(_OFFSET, F.coalesce(
-                         F.sum(_COUNT).over(Window.orderBy(_PART).rowsBetween(
-                             Window.unboundedPreceding, -1)), F.lit(0)))
-                     .select(_PART, _OFFSET))
-    position = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("bigint"), 33)
-    out = (tagged.join(F.broadcast(offsets), _PART)
-                 .withColumn(key, (F.col(_OFFSET) + position + 1).cast("bigint")))
-    return out.drop(_PART, _MONO, _OFFSET)
+    # Two waves of the cluster's cores bound the ranges when shuffles are set very wide.
+    n = partitions or min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                          2 * df.sparkSession.sparkContext.defaultParallelism)
+    cuts = _boundaries(df, columns, n)
+    place = _place([F.col(c) for c in columns])
+    passed = F.size(F.filter(F.array(*cuts), lambda cut: cut <= place)) if cuts else F.lit(0)
+    tagged = df.withColumn(_RANGE, passed)
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias(_COUNT))
+                     .select(_RANGE, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET)))
+    within = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*ascending_nulls_last(columns)))
+    return (tagged.withColumn(key, within).join(F.broadcast(offsets), _RANGE)
+                  .withColumn(key, (F.col(_OFFSET) + F.col(key)).cast("bigint"))
+                  .select(*df.columns, key))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from regstar.functions.times import ntz
 
 from regstar import domain as d
-from regstar.functions.keys import ascending_nulls_last, number_rows
+from regstar.functions.keys import number_rows
 
 VEHICLE_KEY = ["make", "model", "ev_type_full", "cafv_eligibility"]
 GEO_KEY = ["state_code", "county", "city", "zip_code", "census_tract_2020"]
@@ -40,7 +40,7 @@ def region_group(state_code, county):
 def dim_vehicle(silver: DataFrame) -> DataFrame:
     """Distinct (make, model, type, eligibility) with short type, Tesla flag and maker tier."""
     distinct = silver.select(*VEHICLE_KEY).distinct()
-    numbered = number_rows(distinct, ascending_nulls_last(VEHICLE_KEY), "vehicle_key")
+    numbered = number_rows(distinct, VEHICLE_KEY, "vehicle_key")
     short = ev_type_short("ev_type_full")
     return numbered.select(
         "vehicle_key", "make", "model", "ev_type_full", short.alias("ev_type_short"),
@@ -53,7 +53,7 @@ def dim_vehicle(silver: DataFrame) -> DataFrame:
 def dim_geography(silver: DataFrame) -> DataFrame:
     """Distinct five-part locations with a ZIP, and their region group."""
     distinct = silver.where(F.col("zip_code").isNotNull()).select(*GEO_KEY).distinct()
-    numbered = number_rows(distinct, ascending_nulls_last(GEO_KEY), "geo_key")
+    numbered = number_rows(distinct, GEO_KEY, "geo_key")
     return numbered.select("geo_key", *GEO_KEY,
                            region_group("state_code", "county").alias("region_group"))
 
@@ -62,7 +62,7 @@ def dim_utility(silver: DataFrame) -> DataFrame:
     """Distinct non-NULL cleaned utility names keyed in name order."""
     distinct = (silver.where(F.col("electric_utility").isNotNull())
                       .select(F.col("electric_utility").alias("utility_name")).distinct())
-    numbered = number_rows(distinct, ascending_nulls_last(["utility_name"]), "utility_key")
+    numbered = number_rows(distinct, ["utility_name"], "utility_key")
     return numbered.select("utility_key", "utility_name")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from regstar.functions.times import ntz
 
 from regstar import domain as d
-from regstar.functions.keys import ascending_nulls_last, number_rows
+from regstar.functions.keys import number_rows
 from regstar.functions.records import slot
 from regstar.operators.cleanse import STAGE_COLUMNS
 
@@ -139,7 +139,7 @@ def silver_repeats(frame: DataFrame, counts: DataFrame, attributes: list[str]) -
 def _master(flat: DataFrame, name: str, now, grouped: DataFrame | None) -> DataFrame:
     slots, _, key = MASTER_SPECS[name]
     names = list(slots)
-    numbered = number_rows(master_values(flat, name, grouped), ascending_nulls_last(names), key)
+    numbered = number_rows(master_values(flat, name, grouped), names, key)
     return numbered.select(key, *names, ntz(now).alias("created_at"))
 
 

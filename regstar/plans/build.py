@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,24 +99,33 @@ class BatchBuild:
         return self.read("gold_tests")
 
     def load_audit(self) -> DataFrame:
-        """Append one audit row per document load to the audit table; returns the table."""
+        """Append an audit row for each document load not recorded yet; returns the table.
+
+        A load is known by its file name and time; new ids follow the highest one.
+        """
         docs, recs = tables.documents(self.spark, self.folder), tables.records(self.spark, self.folder)
-        bronze.load_audit(docs, recs, run_time()).write.mode("append").parquet(f"{self.root}/load_audit")
+        last = 0
+        if (known := self._recorded("load_audit")) is not None:
+            last = known.agg(F.max("audit_id")).first()[0] or 0
+            same = ((docs["file_name"].eqNullSafe(known["file_name"]))
+                    & (docs["load_timestamp"].eqNullSafe(known["load_start_time"])))
+            docs = docs.join(known, same, "left_anti")
+        rows = bronze.load_audit(docs, recs, run_time()).withColumn("audit_id", F.col("audit_id") + last)
+        rows.write.mode("append").parquet(f"{self.root}/load_audit")
         return self.read("load_audit")
 
+    def _recorded(self, name: str) -> DataFrame | None:
+        """A table of an earlier run under this root, or None."""
+        try:
+            return self.read(name)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     def partner_list(self) -> DataFrame:
         """Write accepted partner rows and quarantine the rest; returns the accepted table."""
         partners.write_partner_list(tables.read_table(self.spark, self.folder, tables.PARTNER_VINS),
                                     f"{self.root}/partner", f"{self.root}/partner_quarantine")
         return self.read("partner")
 
-
-def mart_json_rows(marts: dict[str, DataFrame]) -> DataFrame:
-    """(mart_name, row_json) rows; keys follow each mart's column order, NULLs kept."""
-    parts = [df.select(F.lit(name).alias("mart_name"),
-                       F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
-                       .alias("row_json")) for name, df in marts.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out

@@ -56,10 +56,27 @@ def published_version(spark: SparkSession, target: str) -> str | None:
     return row["version"] if row else None
 
 
-def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """One table of the latest published version."""
+class TableSet:
+    """The tables of one published version, whatever is published later."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+
+def open_published(spark: SparkSession, target: str) -> TableSet:
+    """The latest published version as a set, whose tables match one another."""
     version = published_version(spark, target)
-    return spark.read.parquet(f"{target.rstrip('/')}/{version}/{name}")
+    if version is None:
+        raise ValueError("nothing has been published yet")
+    return TableSet(spark, f"{target.rstrip('/')}/{version}")
+
+
+def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """One table of the latest published version; to join several, use ``open_published``."""
+    return open_published(spark, target)[name]
 
 
 def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:

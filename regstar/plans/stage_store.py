@@ -2,14 +2,14 @@
 
 Layout under the store's folder:
 
-- ``flat``: every flattened record seen so far (append-only);
-- ``rejected``: their quarantine rows (append-only; rejections are per record);
+- ``v<N>/flat``: the flattened records of arrival N;
+- ``v<N>/rejected``: their quarantine rows (rejections are per record, so they add up);
 - ``v<N>/changed``: dedup winners re-decided by arrival N;
 - ``v<N>/winners`` and ``v<N>/stage``: all winners and stage rows after arrival N;
 - ``versions``: a log of committed versions; readers use the highest.
 
 Each version is written in full before its log row is appended, so a reader or a
-restart never sees a half-applied arrival.
+restart never sees a half-applied arrival, and a retry writes the version anew.
 """
 
 from __future__ import annotations
@@ -46,7 +46,11 @@ class StageStore:
         return self._read(f"v{v}/stage")
 
     def rejected(self) -> DataFrame:
-        return self._read("rejected")
+        """Quarantine rows of all committed arrivals."""
+        v = self.latest_version()
+        if v is None:
+            raise ValueError("the store holds no arrival yet")
+        return self.spark.read.parquet(*[f"{self.root}/v{k}/rejected" for k in range(v + 1)])
 
     def apply(self, new_flat: DataFrame, now=None) -> int:
         """Merge one arrival's flattened records; returns the new version number."""
@@ -54,9 +58,9 @@ class StageStore:
         prev = self.latest_version()
         version = 0 if prev is None else prev + 1
         base = f"{self.root}/v{version}"
-        new_flat.write.mode("append").parquet(f"{self.root}/flat")
-        incremental.arrival_rejections(new_flat, now).write.mode("append") \
-            .parquet(f"{self.root}/rejected")
+        new_flat.write.mode("overwrite").parquet(f"{base}/flat")
+        new_flat = self._read(f"v{version}/flat")
+        incremental.arrival_rejections(new_flat, now).write.mode("overwrite").parquet(f"{base}/rejected")
         stored = None if prev is None else self._read(f"v{prev}/winners")
         changed, _ = incremental.merge_winners(stored, new_flat)
         changed.write.mode("overwrite").parquet(f"{base}/changed")

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regstar.functions.times import ntz
-
-from regstar.domain import SLOT_EV_TYPE, SLOT_MAKE, SLOT_RANGE, SLOT_VEHICLE_ID, SLOT_VIN
+from regstar.domain import STATUS_SUCCESS, SLOT_EV_TYPE, SLOT_MAKE, SLOT_RANGE, SLOT_VEHICLE_ID, SLOT_VIN
+from regstar.functions.keys import number_rows
 from regstar.functions.records import slot
+from regstar.functions.times import ntz
 
 FLAT_COLUMNS = ["file_name", "load_timestamp", "record_index", "record"]
 
@@ -92,13 +92,9 @@ def load_summary(documents: DataFrame, records: DataFrame) -> DataFrame:
 
 def load_audit(documents: DataFrame, records: DataFrame, now) -> DataFrame:
     """One audit row per bronze row: ids increase with load time, then file name."""
-    from regstar.functions.keys import ascending_nulls_last, number_rows
-    from regstar.domain import STATUS_SUCCESS
-
     docs = documents_with_counts(documents, records).select(
         "file_name", "load_timestamp", "record_count")
-    numbered = number_rows(docs, ascending_nulls_last(["load_timestamp", "file_name",
-                                                       "record_count"]), "audit_id")
+    numbered = number_rows(docs, ["load_timestamp", "file_name", "record_count"], "audit_id")
     return numbered.select(
         "audit_id",
         F.col("load_timestamp").alias("load_start_time"),

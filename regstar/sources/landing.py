@@ -61,7 +61,9 @@ def document_rows(raw: DataFrame, root: str, load_ts) -> DataFrame:
     """(file_name, raw_data, load_timestamp) from a variant JSON scan of ``root``."""
     v = F.col("raw_data")
     return raw.select(
-        _relative(F.col("_metadata.file_path"), root).alias("file_name"),
+        # The path comes URL-encoded; a plus sign stands for itself there.
+        _relative(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), root)
+         .alias("file_name"),
         F.when(~F.is_variant_null(v), v).alias("raw_data"),
         load_ts.alias("load_timestamp"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from regstar.operators.cleanse import bronze_to_stage
 from regstar.plans import publish
 from regstar.plans.batch import Pipeline
+from regstar.plans.build import BatchBuild
 from regstar.plans.stage_store import StageStore
 from regstar.sources import bronze, tables
 from tests.helpers import flat_frame, rows_of, vehicle
@@ -57,3 +58,31 @@ def test_publish_and_migrate(spark, data_dir, scratch):
     right = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "k int, v string")
     r = publish.reconcile(left, right).first()
     assert (r["source_rows"], r["target_rows"], r["missing_rows"], r["extra_rows"]) == (3, 3, 1, 1)
+
+
+def test_a_retry_after_a_failure_leaves_no_trace(spark, scratch, monkeypatch):
+    store = StageStore(spark, f"{scratch}/store")
+    # Made-up arrival with one invalid record; the first attempt fails after its quarantine rows.
+    arrival = flat_frame(spark, [vehicle(), vehicle(s21="2", s8=None)], "a.json")
+    with monkeypatch.context() as m:
+        m.setattr("regstar.operators.incremental.merge_winners", lambda *_: 1 / 0)
+        try:
+            store.apply(arrival, NOW)
+        except ZeroDivisionError:
+            pass
+    store.apply(arrival, NOW)
+    assert store.rejected().count() == 1 and store.stage().count() == 1
+
+
+def test_an_opened_set_stays_with_its_version(spark, scratch):
+    publish.publish_tables({"a": spark.range(1), "b": spark.range(1)}, f"{scratch}/pub")
+    opened = publish.open_published(spark, f"{scratch}/pub")
+    publish.publish_tables({"a": spark.range(5), "b": spark.range(5)}, f"{scratch}/pub")
+    assert opened["a"].count() == opened["b"].count() == 1
+    assert publish.read_published(spark, f"{scratch}/pub", "b").count() == 5
+
+
+def test_load_audit_records_each_load_once(spark, data_dir, scratch):
+    builds = [BatchBuild(spark, f"{data_dir}/sf0.001", f"{scratch}/build") for _ in range(2)]
+    first, again = (b.load_audit().count() for b in builds)
+    assert first == again == tables.documents(spark, f"{data_dir}/sf0.001").count()

@@ -13,7 +13,7 @@ def test_number_rows_matches_row_number(spark):
             for i in range(3000)]
     df = spark.createDataFrame(rows, "a string, b int").distinct().repartition(7)
     order = ascending_nulls_last(["a", "b"])
-    got = number_rows(df, order, "key", partitions=5)
+    got = number_rows(df, ["a", "b"], "key", partitions=5)
     want = df.withColumn("key", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     assert rows_of(got.collect()) == rows_of(want.collect())
     keys = [r["key"] for r in got.collect()]
@@ -22,4 +22,14 @@ def test_number_rows_matches_row_number(spark):
 
 def test_number_rows_on_empty_input(spark):
     df = spark.createDataFrame([], "a string")
-    assert number_rows(df, ascending_nulls_last(["a"]), "key").count() == 0
+    assert number_rows(df, ["a"], "key").count() == 0
+
+
+def test_keys_do_not_depend_on_a_reused_exchange(spark):
+    df = spark.range(400_000).select((F.col("id") * 7919 % 400_009).alias("a")).repartition(8)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        row = number_rows(df, ["a"], "key").agg(F.countDistinct("key"), F.min("key"), F.max("key")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(row) == (400_000, 1, 400_000)

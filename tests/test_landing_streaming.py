@@ -130,3 +130,34 @@ def test_catalog_and_summary_from_landed_documents(spark, scratch):
     assert len(catalog) == 28 and sorted(r["col_position"] for r in catalog) == list(range(28))
     counts = {r["file_name"]: r["records_loaded"] for r in landing.bronze_record_counts(landed).collect()}
     assert counts == {"landing/a.json": len(DOC_A), "landing/empty.json": None}
+
+
+def test_late_files_and_odd_names_are_delivered(spark, scratch):
+    land, out, ck = (os.path.join(scratch, p) for p in ("land + ing", "out", "checkpoint"))
+    names = ["new.json", "a b+c%20.json"]
+    for name in names:
+        _write(land, name, DOC_A)
+    old = os.path.getmtime(os.path.join(land, names[0])) - 30 * 86400
+    os.utime(os.path.join(land, names[1]), (old, old))
+    for _ in range(2):
+        (arrivals.stream_new_documents(spark, land).writeStream.format("parquet").option("path", out)
+         .option("maxFilesPerTrigger", 1).option("checkpointLocation", ck).trigger(availableNow=True)
+         .start().awaitTermination())
+    _write(land, "late.json", DOC_B)
+    os.utime(os.path.join(land, "late.json"), (old, old))
+    (arrivals.stream_new_documents(spark, land).writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", ck).trigger(availableNow=True).start().awaitTermination())
+    assert sorted(r["file_name"] for r in spark.read.parquet(out).collect()) == sorted([*names, "late.json"])
+    assert sorted(r["file_name"] for r in landing.read_documents(spark, land, run_time()).collect()) == \
+        sorted([*names, "late.json"])
+
+
+def test_a_replay_after_a_half_written_batch_keeps_every_document(spark, scratch):
+    land, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    _write(land, "a.json", DOC_A)
+    _write(land, "b.json", DOC_B)
+    batch = landing.read_documents(spark, land, run_time())
+    batch.where("file_name = 'a.json'").write.parquet(os.path.join(work, "bronze", "run_id=0"))
+    arrivals.Refresh(work)(batch, 0)
+    fact = arrivals.published_table(spark, work, "fact").drop("silver_load_ts", "gold_loaded_at")
+    assert rows_of(fact.collect()) == rows_of(_batch_fact(spark, land).collect())
