@@ -14,15 +14,12 @@ from regstar.llm import exact_dedup, language_id, sentencepiece_bpe, simhash_ded
 from regstar.llm.queries import piece_model, read_table
 from regstar.llm.storage import stored
 
-#: A document is rejected when no language has more than this share of its words.
-LEAST_SHARE = 0.3
-
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without words, and those in which no language leads."""
+    """Drop documents whose language can't be told, as they hold no words."""
     model = language_id.fit_languages(docs)
     told = language_id.with_language(docs, model, lang="__lang", score="__share")
-    return told.filter((F.col("__lang") != language_id.UNDETERMINED) & (F.col("__share") > LEAST_SHARE)).select(docs.columns)
+    return told.filter(F.col("__lang") != language_id.UNDETERMINED).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
