@@ -54,7 +54,7 @@ def pack_sequences(df: DataFrame, model_path: str, key: str = "doc_id", text: st
                    length: int = 2048) -> DataFrame:
     """(part, number, tokens, n_tokens, doc_ids): sequences of ``length`` ids, in order within each part.
 
-    Every text ends with the end id. Tokens are little-endian 16-bit ids, compressed. Only
+    Every text ends with the end id. Tokens are little-endian 16-bit ids. Only
     a part's last sequence is shorter; it is filled up with end ids and ``n_tokens`` says
     how many count.
     """
@@ -63,7 +63,7 @@ def pack_sequences(df: DataFrame, model_path: str, key: str = "doc_id", text: st
                         ("n_tokens", pa.int32()), ("doc_ids", pa.list_(pa.int64()))])
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, packer = load_model(model), zstandard.ZstdCompressor(3)
+        pieces = load_model(model)
         if pieces.size > 1 << 16:
             raise ValueError("ids of this model don't fit 16 bits")
         part, number = TaskContext.get().partitionId(), 0
@@ -77,7 +77,7 @@ def pack_sequences(df: DataFrame, model_path: str, key: str = "doc_id", text: st
                 own, docs = ids[at:at + length], owner[at:at + length]
                 full = np.full(length, pieces.end_id, "<u2")
                 full[:len(own)] = own
-                rows.append({"part": part, "number": number, "tokens": packer.compress(full.tobytes()),
+                rows.append({"part": part, "number": number, "tokens": full.tobytes(),
                              "n_tokens": len(own), "doc_ids": keys[docs[0]:docs[-1] + 1]})
                 number += 1
             done = len(rows) * length
@@ -108,7 +108,7 @@ def file_system(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_shards(ordered: DataFrame, folder: str, shard_sequences: int) -> DataFrame:
-    """Write one file per shard and return (slot, shard, position, n_tokens, doc_ids) of every sequence.
+    """Write one file per shard (a range of slots) from compressed tokens, and return (slot, shard, position, n_tokens, doc_ids) of every sequence.
 
     A file takes its final name only once it is whole, and a repeated task writes the
     same bytes again, so lost executors do no harm.
@@ -137,7 +137,7 @@ def write_shards(ordered: DataFrame, folder: str, shard_sequences: int) -> DataF
     system.create_dir(path, recursive=True)
     shards = ordered.withColumn("shard", F.expr(f"slot div {shard_sequences}").cast("int")).withColumn(
         "position", F.col("slot") % shard_sequences)
-    dealt = shards.repartitionByRange("shard").sortWithinPartitions("slot")
+    dealt = shards.repartition("shard").sortWithinPartitions("slot")
     dealt = dealt.select("slot", "shard", "position", "n_tokens", "doc_ids", "tokens")
     return dealt.mapInArrow(write, "slot long, shard int, position long, n_tokens int, doc_ids array<long>")
 
@@ -163,7 +163,7 @@ def materialise(df: DataFrame, folder: str, model_path: str, key: str = "doc_id"
     keys of the documents it holds. Null and empty texts give an end id each; an empty
     table gives no shard.
     """
-    packed = stored(pack_sequences(df, model_path, key, text, length), "packed-sequences")
+    packed = stored(pack_sequences(df, model_path, key, text, length), "packed-sequences", "zstd")
     counts = packed.groupBy("part").agg(F.count("*").alias("count"))  # one row per packing task
     every = Window.orderBy("part")
     firsts = counts.select("part", (F.sum("count").over(every) - F.col("count")).alias("first"),
@@ -173,5 +173,12 @@ def materialise(df: DataFrame, folder: str, model_path: str, key: str = "doc_id"
     def slot_of(numbers: pa.Array, sizes: pa.Array) -> pa.Array:
         return pa.array(permuted(numbers.to_numpy(), sizes[0].as_py(), order_key) if len(numbers) else [], pa.int64())
 
-    ordered = packed.join(firsts, "part").withColumn("slot", slot_of(F.col("first") + F.col("number"), F.col("size")))
+    @F.arrow_udf("binary")
+    def packed_small(tokens: pa.Array) -> pa.Array:
+        packer = zstandard.ZstdCompressor(3)
+        return pa.array([packer.compress(t.as_buffer()) for t in tokens], pa.binary())
+
+    # ``firsts`` has one row per packing task, so it goes to all; the tokens move once.
+    ordered = packed.join(F.broadcast(firsts), "part").withColumns({
+        "slot": slot_of(F.col("first") + F.col("number"), F.col("size")), "tokens": packed_small("tokens")})
     return stored(write_shards(ordered, folder, shard_sequences), "sequence-index")
