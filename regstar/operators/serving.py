@@ -144,3 +144,23 @@ def top_counties(regional: DataFrame, k: int = 10) -> DataFrame:
         F.sum("registrations").cast("bigint").alias("evs"))
     return grouped.orderBy(F.col("evs").desc(), F.col("county").asc_nulls_last(),
                            F.col("region_group").asc_nulls_last()).limit(k)
+
+
+def registrations_by_utility(stage: DataFrame) -> DataFrame:
+    """Vehicles per electric utility, to plan charging load.
+
+    A vehicle counts once for each different utility it names, so shares can exceed 100
+    in total; vehicles that name none count under NULL.
+    """
+    parts = F.transform(F.split(F.coalesce("electric_utility", F.lit("")), r"\|\|"), lambda x: F.trim(x))
+    named = stage.select(F.array_distinct(F.filter(parts, lambda x: x != "")).alias("names"),
+                         F.coalesce(F.col("ev_type_full").startswith("Battery"), F.lit(False)).alias("bev"))
+    each = named.select("bev", (F.size("names") > 1).alias("shared"),
+                        F.posexplode_outer("names").alias("place", "utility_name"))
+    # Each vehicle has one first row, so these add up to all vehicles.
+    groups = each.groupBy("utility_name").agg(
+        F.count(F.lit(1)).alias("vehicles"), F.count_if("bev").alias("bev_count"),
+        F.count_if(~F.col("bev")).alias("phev_count"), F.count_if("shared").alias("shared_vehicles"),
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("firsts"))
+    every = F.sum("firsts").over(Window.partitionBy(F.lit(0)))
+    return groups.withColumn("pct_of_vehicles", pct(F.col("vehicles"), every)).drop("firsts")

@@ -354,6 +354,18 @@ def overlap_vehicles_by_county(spark: SparkSession, folder: str) -> DataFrame:
                                               p.stage, p.dim_geography)
 
 
+def overlap_by_county_vehicles_k(spark: SparkSession, folder: str, k: int = d.OVERLAP_MIN_GROUP) -> DataFrame:
+    """Distinct matched vehicles per county and region, groups under k vehicles withheld."""
+    p = _p(spark, folder)
+    return overlap.released_vehicles_by_county(tables.read_table(spark, folder, tables.PARTNER_VINS),
+                                               p.stage, p.dim_geography, k)
+
+
+def registrations_by_utility(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles in each electric utility's service area."""
+    return serving.registrations_by_utility(_p(spark, folder).stage)
+
+
 # audit
 def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact once as one run, record its audit row, and replay the record.
