@@ -100,5 +100,18 @@ INTENT_KEYWORDS = (
 )
 DEFAULT_INTENT = "total_overview"
 
+# The follow-up questions that the chat suggests after each intent.
+SUGGESTED_FOLLOWUPS = {
+    "yoy_growth": ("regional_adoption", "bev_vs_phev"),
+    "regional_adoption": ("tesla_market_share", "yoy_growth"),
+    "bev_vs_phev": ("yoy_growth", "cafv_eligibility"),
+    "tesla_market_share": ("trending_models", "regional_adoption"),
+    "cafv_eligibility": ("bev_vs_phev", "yoy_growth"),
+    "trending_models": ("tesla_market_share", "yoy_growth"),
+    "total_overview": ("yoy_growth", "regional_adoption"),
+}
+
 # Landing-folder listing pattern (SQL LIKE, case-blind).
 LANDING_PATTERN = "%ev_population%"
+# What the name of a landed export contains.
+EXPORT_NAME = "ev_population"

@@ -13,8 +13,10 @@ def run_time() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def ntz(value: datetime | str | None) -> Column:
-    """A TIMESTAMP_NTZ literal that keeps the given wall-clock time whatever the session zone."""
+def ntz(value: datetime | str | Column | None) -> Column:
+    """A TIMESTAMP_NTZ literal that keeps the given wall-clock time whatever the session zone; a column stays as it is."""
+    if isinstance(value, Column):
+        return value
     if value is None:
         return F.lit(None).cast("timestamp_ntz")
     text = value if isinstance(value, str) else value.isoformat(sep=" ")

@@ -37,25 +37,31 @@ def region_group(state_code, county):
              .otherwise(F.lit(d.REGION_OTHER)))
 
 
+def vehicle_labels() -> dict:
+    """Columns derived from a vehicle's natural key."""
+    short = ev_type_short("ev_type_full")
+    return {"ev_type_short": short, "is_tesla": F.coalesce(F.col("make") == d.TESLA_MAKE, F.lit(False)),
+            "is_bev": short == "BEV", "make_tier": make_tier("make")}
+
+
 def dim_vehicle(silver: DataFrame) -> DataFrame:
     """Distinct (make, model, type, eligibility) with short type, Tesla flag and maker tier."""
     distinct = silver.select(*VEHICLE_KEY).distinct()
     numbered = number_rows(distinct, VEHICLE_KEY, "vehicle_key")
-    short = ev_type_short("ev_type_full")
-    return numbered.select(
-        "vehicle_key", "make", "model", "ev_type_full", short.alias("ev_type_short"),
-        "cafv_eligibility",
-        F.coalesce(F.col("make") == d.TESLA_MAKE, F.lit(False)).alias("is_tesla"),
-        (short == "BEV").alias("is_bev"),
-        make_tier("make").alias("make_tier"))
+    return numbered.withColumns(vehicle_labels()).select(
+        "vehicle_key", "make", "model", "ev_type_full", "ev_type_short", "cafv_eligibility", "is_tesla",
+        "is_bev", "make_tier")
 
 
-def dim_geography(silver: DataFrame) -> DataFrame:
+def places(silver: DataFrame) -> DataFrame:
     """Distinct five-part locations with a ZIP, and their region group."""
     distinct = silver.where(F.col("zip_code").isNotNull()).select(*GEO_KEY).distinct()
-    numbered = number_rows(distinct, GEO_KEY, "geo_key")
-    return numbered.select("geo_key", *GEO_KEY,
-                           region_group("state_code", "county").alias("region_group"))
+    return distinct.withColumn("region_group", region_group("state_code", "county"))
+
+
+def dim_geography(silver: DataFrame) -> DataFrame:
+    """The ``places`` with their keys."""
+    return number_rows(places(silver), GEO_KEY, "geo_key").select("geo_key", *GEO_KEY, "region_group")
 
 
 def dim_utility(silver: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regstar.functions.times import ntz
+from regstar.operators.dimensions import VEHICLE_KEY, region_group, vehicle_labels
+from regstar.operators.marts import MEASURES, summary_measures
+from regstar.operators.masters import MATCH_KEYS, all_present, match_key, silver_repeats
 
 FACT_COLUMNS = [
     "dol_vehicle_id", "vin_partial", "date_key", "vehicle_key", "geo_key", "utility_key",
@@ -65,17 +68,12 @@ def key_lookup(stage: DataFrame, master_counts: DataFrame, vehicle: DataFrame,
                geography: DataFrame, utility: DataFrame) -> DataFrame:
     """Per distinct attribute tuple of the stage: one row per fact row it becomes.
 
-    ``stage`` may be stage rows or any frame with the attribute columns, such as
-    the ``stage_profile``.
-
     Which silver rows a stage row becomes, and which keys they get, depend only on
     the row's categorical attributes, so the (far fewer) distinct tuples get their
     silver repeat count from the master match counts
     (``masters.master_match_counts``), are repeated that often, and are given their
     dimension keys.
     """
-    from regstar.operators.masters import silver_repeats
-
     tuples = stage.select(*LOOKUP_ATTRIBUTES).distinct()
     repeated = silver_repeats(tuples, master_counts, LOOKUP_ATTRIBUTES)
     expanded = repeated.select(*LOOKUP_ATTRIBUTES,
@@ -94,50 +92,49 @@ def _join_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return rows.join(lookup, cond, "inner")
 
 
-def fact_from_stage(stage: DataFrame, master_counts: DataFrame, vehicle: DataFrame,
-                    geography: DataFrame, utility: DataFrame, now) -> DataFrame:
-    """The same fact as ``fact_registrations`` over silver, with one join of the stage.
-
-    The stage is joined once, on all attributes with NULL-safe equality, to the
-    ``key_lookup`` of its distinct attribute tuples, instead of seven joins of the
-    full stage. Adaptive execution broadcasts the lookup when it is small and splits
-    skewed tuples when it is not.
-    """
-    return fact_from_lookup(stage, key_lookup(stage, master_counts, vehicle, geography, utility),
-                            now)
-
-
 def fact_from_lookup(stage: DataFrame, lookup: DataFrame, now) -> DataFrame:
     """Fact rows: every stage row joined to its tuple's lookup rows."""
     return _fact_columns(_join_lookup(stage, lookup), now)
 
 
 def stage_profile(stage: DataFrame) -> DataFrame:
-    """Stage rows reduced to mergeable measures per attribute tuple, model year and flag.
-
-    One aggregation (combined map-side) that everything dimension-shaped can be read
-    from: the dimensions' distinct values, the lookup's tuples and the fact's
-    measures. Reading them from this one result means the cleansed stage is
-    computed once per plan instead of once per consumer.
-    """
-    from regstar.operators.marts import summary_measures
-
-    names = ["n", "_ids", "_rs", "_rn", "_ms", "_mn", "_kr", "_krs", "_krn", "_km", "_kms", "_kmn"]
-    measures = summary_measures(F.lit(1), F.col("dol_vehicle_id"), F.col("electric_range_miles"),
-                                F.col("base_msrp_usd"), F.col("is_range_unknown"),
-                                F.col("is_msrp_unknown"))
-    return stage.groupBy(*LOOKUP_ATTRIBUTES, "model_year", "is_wa_record").agg(
-        *[m.alias(n) for m, n in zip(measures, names)])
+    """Stage rows reduced to mergeable measures per attribute tuple, model year and flag."""
+    return stage.groupBy(*LOOKUP_ATTRIBUTES, "model_year", "is_wa_record").agg(*summary_measures(
+        F.lit(1), F.col("dol_vehicle_id"), F.col("electric_range_miles"), F.col("base_msrp_usd"),
+        F.col("is_range_unknown"), F.col("is_msrp_unknown")))
 
 
-def fact_counts_from_profile(profile: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The fact's measures per (date_key, vehicle_key, geo_key, is_wa_record), without the fact.
+def star_from_stage(stage: DataFrame, master_counts: DataFrame) -> DataFrame:
+    """The star frame of the fact (as ``marts.star_counts``), without building fact or keys.
 
-    Each fact row is one (stage row, lookup row) pair, so summing a tuple's partial
-    measures once per lookup row gives the fact's sums. Same columns as
-    ``marts.fact_counts``.
+    A stage row becomes as many fact rows as master rows match it in silver, times the
+    places of the geography dimension that match it: two where a location occurs both
+    with a NULL and with an empty tract. Its measures are multiplied by that number.
+    Its attributes are those of the dimension rows it would find, or NULL where a part
+    of the natural key is NULL and nothing matches.
     """
-    names = ["n", "_ids", "_rs", "_rn", "_ms", "_mn", "_kr", "_krs", "_krn", "_km", "_kms", "_kmn"]
-    joined = _join_lookup(profile, lookup)
-    return joined.groupBy(F.col("model_year").alias("date_key"), "vehicle_key", "geo_key",
-                          "is_wa_record").agg(*[F.sum(n).alias(n) for n in names])
+    place = MATCH_KEYS["master_geography"][1]
+    twice = (stage.where(F.coalesce("census_tract_2020", F.lit("")) == "")
+                  .groupBy(match_key(place()).alias("key"))
+                  .agg(F.count_distinct(F.col("census_tract_2020").isNull()).alias("matches"))
+                  .select(F.lit("dim_geography").alias("master"), "key", "matches"))
+    # Utilities and types are matched by their whole value, so they never match twice.
+    keys = {"master_make_model": MATCH_KEYS["master_make_model"][1], "master_geography": place,
+            "dim_geography": place}
+    several = master_counts.unionByName(twice).where((F.col("matches") > 1) & F.col("master").isin(*keys))
+    profile = stage_profile(stage)
+    asked = F.array(*[F.struct(F.lit(n).alias("master"), match_key(k()).alias("key")) for n, k in keys.items()])
+    groups = [c for c in profile.columns if c not in MEASURES]
+    counted = (profile.select("*", F.inline(asked)).join(several, ["master", "key"], "left").groupBy(*groups)
+                      .agg(F.product(F.coalesce("matches", F.lit(1))).cast("bigint").alias("_times"),
+                           *[F.any_value(m).alias(m) for m in MEASURES]))
+    vehicle = all_present([F.col(c) for c in VEHICLE_KEY])
+    located = all_present([F.col(c) for c in ("state_code", "county", "city", "zip_code")])
+    attributes = {"make": F.col("make"), "model": F.col("model"), "ev_type_full": F.col("ev_type_full"),
+                  "cafv_eligibility": F.col("cafv_eligibility"), **vehicle_labels()}
+    return counted.select(
+        F.col("model_year").alias("date_key"), "is_wa_record",
+        *[F.when(vehicle, a).alias(n) for n, a in attributes.items()],
+        *[F.when(located, F.col(c)).alias(c) for c in ("state_code", "county")],
+        F.when(located, region_group("state_code", "county")).alias("region_group"),
+        *[(F.col(m) * F.col("_times")).alias(m) for m in MEASURES])

@@ -1,14 +1,16 @@
 """Gold marts: pre-aggregated registration counts with shares, ranks and growth.
 
-Every mart groups fact rows by dimension attributes. The fact is first reduced to
-counts per (date_key, vehicle_key, geo_key, is_wa_record), which Spark combines
-per partition before any shuffle; only those counts are joined to the small
-dimensions. Windows then run over the aggregated mart rows, never over the fact.
-Missing keys give NULL attributes, which group as one value.
+Every mart groups a star frame: mergeable measures of fact rows with the attributes
+of their vehicle and place. It comes either from a stored fact (``star_counts``) or
+straight from the stage (``fact.star_from_stage``), which needs no surrogate keys.
+Windows then run over the aggregated mart rows, never over the fact. Fact rows
+without a dimension row have NULL attributes, which group as one value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from regstar.functions.numbers import pct
 
 
 SUMMARY_KEYS = ["date_key", "vehicle_key", "geo_key", "is_wa_record"]
+#: Mergeable measures: rows, vehicle ids, then sums and counts of ranges and prices.
+MEASURES = ["n", "_ids", "_rs", "_rn", "_ms", "_mn", "_kr", "_krs", "_krn", "_km", "_kms", "_kmn"]
 
 
 def summary_measures(rows_col, ids, rng, msrp, range_unknown, msrp_unknown) -> list[Column]:
@@ -40,31 +44,23 @@ def summary_measures(rows_col, ids, rng, msrp, range_unknown, msrp_unknown) -> l
     ]
 
 
-def fact_counts(fact: DataFrame) -> DataFrame:
-    """Fact rows reduced to mergeable measures per key combination.
+def fact_counts(fact: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:
+    """Fact rows reduced to mergeable measures per combination of ``keys``.
 
     ``n`` is the row count (all the marts need); the other columns carry the sums
-    and counts behind the fact's averages. A frame that already has ``n`` is
-    returned as is.
+    and counts behind the fact's averages.
     """
-    if "n" in fact.columns:
-        return fact
-    return fact.groupBy(*SUMMARY_KEYS).agg(*summary_measures(
+    return fact.groupBy(*keys).agg(*summary_measures(
         F.lit(1), F.col("dol_vehicle_id"), F.col("electric_range_miles"), F.col("base_msrp_usd"),
         F.col("is_range_unknown"), F.col("is_msrp_unknown")))
 
 
 def star_counts(fact: DataFrame, vehicle: DataFrame, geography: DataFrame) -> DataFrame:
-    """Key-combination counts with vehicle and geography attributes (left joins).
-
-    ``fact`` is either fact rows or counts already reduced by ``fact_counts`` (a
-    frame with the count column ``n``).
-    """
-    counts = fact_counts(fact)
+    """The star frame of a fact: measures per key combination with vehicle and place attributes."""
     v = vehicle.select("vehicle_key", "make", "model", "ev_type_full", "ev_type_short",
                        "cafv_eligibility", "is_tesla", "is_bev", "make_tier")
     g = geography.select("geo_key", "state_code", "county", "region_group")
-    return counts.join(v, "vehicle_key", "left").join(g, "geo_key", "left")
+    return fact_counts(fact).join(v, "vehicle_key", "left").join(g, "geo_key", "left")
 
 
 def _total(c: str = "n") -> Column:
@@ -76,9 +72,9 @@ def _rank_desc(partition: list[str], value: str) -> Column:
     return F.rank().over(w.orderBy(F.col(value).desc())).cast("bigint")
 
 
-def agg_yoy_growth(fact: DataFrame, vehicle: DataFrame, geography: DataFrame) -> DataFrame:
+def agg_yoy_growth(star: DataFrame) -> DataFrame:
     """Per model year and short type: count, running total, previous year present, growth, year share."""
-    base = (star_counts(fact, vehicle, geography)
+    base = (star
             .groupBy(F.col("date_key").alias("model_year"), "ev_type_short")
             .agg(_total().alias("registrations")))
     by_type = Window.partitionBy("ev_type_short").orderBy(F.col("model_year").asc_nulls_last())
@@ -99,9 +95,9 @@ def agg_yoy_growth(fact: DataFrame, vehicle: DataFrame, geography: DataFrame) ->
         pct(F.col("registrations"), F.col("_year_total")).alias("pct_of_year_total"))
 
 
-def agg_regional_adoption(fact: DataFrame, vehicle: DataFrame, geography: DataFrame) -> DataFrame:
+def agg_regional_adoption(star: DataFrame) -> DataFrame:
     """In-state counts per state, county, region and short type, with BEV split and rank."""
-    base = (star_counts(fact.where(F.col("is_wa_record")), vehicle, geography)
+    base = (star.where(F.col("is_wa_record"))
             .groupBy("state_code", "county", "region_group", "ev_type_short")
             .agg(_total().alias("registrations"),
                  F.sum(F.when(F.col("is_bev"), F.col("n")).otherwise(0)).cast("bigint").alias("bev_count"),
@@ -113,10 +109,10 @@ def agg_regional_adoption(fact: DataFrame, vehicle: DataFrame, geography: DataFr
         _rank_desc(["ev_type_short"], "registrations").alias("county_rank"))
 
 
-def agg_market_share(fact: DataFrame, vehicle: DataFrame, geography: DataFrame) -> DataFrame:
+def agg_market_share(star: DataFrame) -> DataFrame:
     """Counts per make, tier, Tesla flag, state, region and type; share and rank within state and type."""
     keys = ["make", "make_tier", "is_tesla", "state_code", "region_group", "ev_type_short"]
-    base = (star_counts(fact, vehicle, geography).groupBy(*keys)
+    base = (star.groupBy(*keys)
             .agg(_total().alias("registrations")))
     part = Window.partitionBy("state_code", "ev_type_short")
     return base.select(
@@ -125,10 +121,10 @@ def agg_market_share(fact: DataFrame, vehicle: DataFrame, geography: DataFrame)
         _rank_desc(["state_code", "ev_type_short"], "registrations").alias("make_rank"))
 
 
-def agg_cafv_eligibility(fact: DataFrame, vehicle: DataFrame, geography: DataFrame) -> DataFrame:
+def agg_cafv_eligibility(star: DataFrame) -> DataFrame:
     """Counts per short type, full type and eligibility; share of all and within short type."""
     keys = ["ev_type_short", "ev_type_full", "cafv_eligibility"]
-    base = (star_counts(fact, vehicle, geography).groupBy(*keys)
+    base = (star.groupBy(*keys)
             .agg(_total().alias("registrations")))
     return base.select(
         *keys, "registrations",
@@ -138,9 +134,9 @@ def agg_cafv_eligibility(fact: DataFrame, vehicle: DataFrame, geography: DataFra
             F.sum("registrations").over(Window.partitionBy("ev_type_short"))).alias("pct_within_ev_type"))
 
 
-def agg_model_trends(fact: DataFrame, vehicle: DataFrame, geography: DataFrame) -> DataFrame:
+def agg_model_trends(star: DataFrame) -> DataFrame:
     """Counts per make, model, type, tier and year; previous year present, momentum, rank in year."""
-    base = (star_counts(fact, vehicle, geography)
+    base = (star
             .groupBy("make", "model", "ev_type_short", "make_tier",
                      F.col("date_key").alias("model_year"))
             .agg(_total().alias("registrations")))

@@ -64,7 +64,8 @@ def master_values(flat: DataFrame, name: str, grouped: DataFrame | None = None)
     return values
 
 
-def _all_present(cols: list[Column]) -> Column:
+def all_present(cols: list[Column]) -> Column:
+    """Whether no column is NULL."""
     cond = None
     for c in cols:
         cond = c.isNotNull() if cond is None else (cond & c.isNotNull())
@@ -88,8 +89,9 @@ MATCH_KEYS = {
 }
 
 
-def _match_key(cols: list[Column]) -> Column:
-    return F.when(_all_present(cols), F.array(*cols))
+def match_key(cols: list[Column]) -> Column:
+    """The columns as one join key, or NULL if any is NULL and nothing can match."""
+    return F.when(all_present(cols), F.array(*cols))
 
 
 def master_match_counts(grouped: DataFrame) -> DataFrame:
@@ -105,14 +107,14 @@ def master_match_counts(grouped: DataFrame) -> DataFrame:
         slots = MASTER_SPECS[n][0]
         gid = sum(1 << (len(all_cols) - 1 - i) for i, c in enumerate(all_cols) if c not in slots)
         is_set = F.col("_set") == gid
-        k = _match_key(MATCH_KEYS[n][0]())
+        k = match_key(MATCH_KEYS[n][0]())
         master = F.when(is_set, F.lit(n)) if master is None else master.when(is_set, F.lit(n))
         key = F.when(is_set, k) if key is None else key.when(is_set, k)
     required = None
     for n in names:
         slots, req, _ = MASTER_SPECS[n]
         gid = sum(1 << (len(all_cols) - 1 - i) for i, c in enumerate(all_cols) if c not in slots)
-        ok = (F.col("_set") == gid) & _all_present([F.col(c) for c in req])
+        ok = (F.col("_set") == gid) & all_present([F.col(c) for c in req])
         required = ok if required is None else (required | ok)
     keyed = grouped.where(required).select(master.alias("master"), key.alias("key"))
     return keyed.where(F.col("key").isNotNull()).groupBy("master", "key") \
@@ -129,7 +131,7 @@ def silver_repeats(frame: DataFrame, counts: DataFrame, attributes: list[str]) -
     """
     names = list(MATCH_KEYS)
     per_master = F.array(*[F.struct(F.lit(n).alias("master"),
-                                    _match_key(MATCH_KEYS[n][1]()).alias("key")) for n in names])
+                                    match_key(MATCH_KEYS[n][1]()).alias("key")) for n in names])
     rows = frame.select(*attributes, F.inline(per_master))
     joined = rows.join(counts, ["master", "key"], "left")
     return joined.groupBy(*attributes).agg(

@@ -7,10 +7,13 @@ combination, so only combination-sized rows meet the dimensions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regstar.operators.marts import MEASURES, fact_counts
+
 # Default re-aggregation of each mart measure: (output name, function, mart column).
 MART_MEASURES = {
     "agg_yoy_growth": [("registration_count", "sum", "registrations"),
@@ -37,34 +40,77 @@ _FUNCS = {"sum": lambda c: F.sum(c).cast("bigint"), "avg": lambda c: F.avg(c).ca
           "min": lambda c: F.min(c).cast("bigint")}
 
 
-def star_metrics(fact: DataFrame, vehicle: DataFrame, geography: DataFrame, dates: DataFrame,
-                 by: Sequence[str] = ("region_group", "era", "ev_type_short"),
-                 where: Column | None = None) -> DataFrame:
-    """total_registrations, avg_electric_range and avg_msrp by any star dimensions.
+def _mean(total: str, count: str) -> Column:
+    return F.when(F.sum(count) > 0, F.sum(total) / F.sum(count))
+
+
+#: The fact's measures over mergeable sums and counts (``marts.fact_counts``).
+STAR_MEASURES = {"total_registrations": lambda: F.coalesce(F.sum("_ids"), F.lit(0)).cast("bigint"),
+                 "avg_electric_range": lambda: _mean("_rs", "_rn"),
+                 "avg_msrp": lambda: _mean("_ms", "_mn")}
+
+#: The star schema's dimensions, by the table that holds them.
+STAR_DIMENSIONS = {
+    "fact": ["dol_vehicle_id", "vehicle_key", "geo_key", "date_key", "utility_key", "is_wa_record",
+             "is_range_unknown", "is_msrp_unknown"],
+    "vehicle": ["vehicle_key", "make", "model", "ev_type_short", "ev_type_full", "cafv_eligibility",
+                "is_tesla", "is_bev", "make_tier"],
+    "geography": ["geo_key", "state_code", "county", "city", "zip_code", "region_group"],
+    "date": ["date_key", "model_year", "decade", "era", "is_current_year"],
+}
+DIMENSION_NAMES = [f"{table}.{column}" for table, columns in STAR_DIMENSIONS.items() for column in columns]
+
+
+def star_metrics(star: DataFrame, by: Sequence[str], where: Column | None = None,
+                 measures: Sequence[str] = tuple(STAR_MEASURES)) -> DataFrame:
+    """The chosen measures per value of ``by``, over the rows that ``where`` keeps.
+
+    ``star`` holds mergeable measures with attributes: the marts' star frame, or
+    ``star_schema``, whose columns are named table.column, such as 'vehicle.make'.
+    """
+    rows = star if where is None else star.where(where)
+    return rows.groupBy(*[F.col(c) for c in by]).agg(*[STAR_MEASURES[m]().alias(m) for m in measures])
+
+
+def star_schema(fact: DataFrame, vehicle: DataFrame, geography: DataFrame, dates: DataFrame,
+                vehicles: bool = True) -> DataFrame:
+    """Measures of the fact with all its dimensions, one struct column per table.
 
-    Without ``where``, the fact is first reduced to partial sums per key combination
-    and only the dimensions named in ``by`` are joined. With ``where`` (a condition
-    on fact and dimension columns), fact rows are joined to all dimensions and
-    filtered before grouping.
+    Fact rows are first reduced to one row per combination of their own dimensions,
+    without the vehicle id unless ``vehicles``. A key without a dimension row gives NULLs.
+    """
+    own = STAR_DIMENSIONS["fact"][0 if vehicles else 1:]
+    rows = fact_counts(fact, own)
+    rows = rows.select(F.struct(*own).alias("fact"), *MEASURES)
+    for name, table, key in (("vehicle", vehicle, "vehicle_key"), ("geography", geography, "geo_key"),
+                             ("date", dates, "date_key")):
+        found = table.select(F.col(key).alias("_key"), F.struct(*STAR_DIMENSIONS[name]).alias(name))
+        rows = rows.join(found, F.col(f"fact.{key}") == F.col("_key"), "left").drop("_key")
+    return rows
+
+
+def metrics_by_dimension(fact: DataFrame, vehicle: DataFrame, geography: DataFrame, dates: DataFrame,
+                         dimensions: Sequence[str] = tuple(DIMENSION_NAMES),
+                         measures: Sequence[str] = tuple(STAR_MEASURES),
+                         where: Column | None = None) -> DataFrame:
+    """(dimension, value, measures) for every value of each dimension, NULL included.
+
+    Values are text. ``where`` may name any dimension. The vehicle id has about as many
+    values as the fact has rows, so it is grouped apart from the others, which are
+    unpivoted after the fact has been reduced to their combinations.
     """
-    if where is not None:
-        return _star_metrics_filtered(fact, vehicle, geography, dates, by, where)
-    from regstar.operators.marts import fact_counts
-
-    partial = fact_counts(fact)
-    dims = [(vehicle, "vehicle_key"), (geography, "geo_key"), (dates, "date_key")]
-    j = partial
-    for dim, key in dims:
-        wanted = [c for c in by if c in dim.columns and c != key]
-        if wanted or key in by:
-            j = j.join(dim.select(key, *wanted), key, "left")
-    g = j.groupBy(*by).agg(
-        F.sum("_ids").alias("_ids"), F.sum("_rs").alias("_rs"), F.sum("_rn").alias("_rn"),
-        F.sum("_ms").alias("_ms"), F.sum("_mn").alias("_mn"))
-    return g.select(*by,
-                    F.coalesce(F.col("_ids"), F.lit(0)).cast("bigint").alias("total_registrations"),
-                    F.when(F.col("_rn") > 0, F.col("_rs") / F.col("_rn")).alias("avg_electric_range"),
-                    F.when(F.col("_mn") > 0, F.col("_ms") / F.col("_mn")).alias("avg_msrp"))
+    single = "fact.dol_vehicle_id"
+    parts = []
+    for chosen in ([single], [d for d in dimensions if d != single]):
+        if not set(chosen) <= set(dimensions) or not chosen:
+            continue
+        star = star_schema(fact, vehicle, geography, dates, vehicles=single in chosen or where is not None)
+        kept = star if where is None else star.where(where)
+        values = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
+                           for d in chosen])
+        parts.append(star_metrics(kept.select(F.inline(values), *MEASURES), ["dimension", "value"],
+                                  measures=measures))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def with_partial_year(growth: DataFrame, partial_year: int = 2023) -> DataFrame:
@@ -73,40 +119,19 @@ def with_partial_year(growth: DataFrame, partial_year: int = 2023) -> DataFrame:
                              F.coalesce(F.col("model_year") == partial_year, F.lit(False)))
 
 
-def mart_metrics(mart: DataFrame, mart_name: str, by: Sequence[str],
-                 where: Column | None = None) -> DataFrame:
-    """Re-aggregate one mart by ``by`` with each measure's default function."""
-    measures = MART_MEASURES[mart_name]
+def mart_metrics(mart: DataFrame, mart_name: str, by: Sequence[str], where: Column | None = None,
+                 measures: Sequence[str] | None = None) -> DataFrame:
+    """Re-aggregate one mart by ``by`` with the default function of each chosen measure (or of all)."""
     rows = mart if where is None else mart.where(where)
-    return rows.groupBy(*by).agg(*[_FUNCS[f](c).alias(name) for name, f, c in measures])
-
-
-def _star_metrics_filtered(fact, vehicle, geography, dates, by, where) -> DataFrame:
-    j = (fact.join(vehicle, "vehicle_key", "left").join(geography, "geo_key", "left")
-             .join(dates.drop("model_year"), "date_key", "left"))
-    return j.where(where).groupBy(*by).agg(
-        F.count("dol_vehicle_id").cast("bigint").alias("total_registrations"),
-        F.avg("electric_range_miles").alias("avg_electric_range"),
-        F.avg("base_msrp_usd").alias("avg_msrp"))
-
-
-def range_price_by_make(fact: DataFrame, vehicle: DataFrame) -> DataFrame:
-    """Per make: vehicles, and mean range and price over rows whose value is known.
-
-    ``fact`` may be fact rows or their ``fact_counts``.
-    """
-    from regstar.operators.marts import fact_counts
-
-    partial = fact_counts(fact).select(
-        "vehicle_key", F.col("n").alias("_n"), "_kr", F.col("_krs").alias("_sr"),
-        F.col("_krn").alias("_cr"), "_km", F.col("_kms").alias("_sm"), F.col("_kmn").alias("_cm"))
-    j = partial.join(vehicle.select("vehicle_key", "make"), "vehicle_key", "left")
-    g = j.groupBy("make").agg(*[F.sum(c).alias(c) for c in
-                                ["_n", "_kr", "_sr", "_cr", "_km", "_sm", "_cm"]])
-    return g.select(
-        "make",
-        F.col("_n").cast("bigint").alias("vehicles"),
-        F.col("_kr").cast("bigint").alias("known_range_vehicles"),
-        F.when(F.col("_cr") > 0, F.col("_sr") / F.col("_cr")).alias("avg_known_range"),
-        F.col("_km").cast("bigint").alias("known_msrp_vehicles"),
-        F.when(F.col("_cm") > 0, F.col("_sm") / F.col("_cm")).alias("avg_known_msrp"))
+    return rows.groupBy(*by).agg(*[_FUNCS[f](c).alias(name) for name, f, c in MART_MEASURES[mart_name]
+                                   if measures is None or name in measures])
+
+
+def range_price_by_make(star: DataFrame) -> DataFrame:
+    """Per make: vehicles, and mean range and price over rows whose value is known."""
+    return star.groupBy("make").agg(
+        F.sum("n").cast("bigint").alias("vehicles"),
+        F.sum("_kr").cast("bigint").alias("known_range_vehicles"),
+        _mean("_krs", "_krn").alias("avg_known_range"),
+        F.sum("_km").cast("bigint").alias("known_msrp_vehicles"),
+        _mean("_kms", "_kmn").alias("avg_known_msrp"))

@@ -84,18 +84,12 @@ def trending_models(trends: DataFrame, year: int = 2022, k: int = 10) -> DataFra
               F.col("registration_count").desc())
 
 
-def total_overview(fact: DataFrame, vehicle: DataFrame) -> DataFrame:
+def total_overview(star: DataFrame) -> DataFrame:
     """One-row overview: vehicles, distinct makes and models, year span, type and in-state counts.
 
-    The fact is reduced to counts per (vehicle_key, date_key, is_wa_record) before
-    the join, so distinct counts run over dimension-sized rows.
+    ``star`` holds counted fact rows with their attributes, as the marts take them.
     """
-    from regstar.operators.marts import fact_counts
-
-    counts = fact_counts(fact).select("vehicle_key", "date_key", "is_wa_record", "n")
-    v = vehicle.select("vehicle_key", "make", "model", "ev_type_short")
-    j = counts.join(v, "vehicle_key", "left")
-    return j.agg(
+    return star.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_vehicles"),
         F.count_distinct("make").cast("bigint").alias("unique_makes"),
         F.count_distinct("model").cast("bigint").alias("unique_models"),

@@ -12,7 +12,6 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from regstar.functions.times import run_time
@@ -92,38 +91,27 @@ class Pipeline:
                                             self.master_utility, self.now)
 
     # gold
-    @cached_property
-    def stage_profile(self) -> DataFrame:
-        """Stage measures per attribute tuple; dimensions and fact counts read from it.
-
-        It is cached (memory, then disk): several branches of one plan read it, and
-        the optimizer would otherwise push each branch's projection into it and
-        recompute the cleansed stage once per branch. Lost blocks are recomputed
-        from the lineage. ``release`` frees it.
-        """
-        return fact.stage_profile(self.stage).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def release(self) -> None:
-        """Free the cached intermediate results of this run."""
-        if "stage_profile" in self.__dict__:
-            self.__dict__["stage_profile"].unpersist()
-
     @cached_property
     def lookup(self) -> DataFrame:
-        return fact.key_lookup(self.stage_profile, self.master_counts, self.dim_vehicle,
+        return fact.key_lookup(self.stage, self.master_counts, self.dim_vehicle,
                                self.dim_geography, self.dim_utility)
 
+    @cached_property
+    def places(self) -> DataFrame:
+        """The geography dimension without its keys."""
+        return dimensions.places(self.stage)
+
     @cached_property
     def dim_vehicle(self) -> DataFrame:
-        return dimensions.dim_vehicle(self.stage_profile)
+        return dimensions.dim_vehicle(self.stage)
 
     @cached_property
     def dim_geography(self) -> DataFrame:
-        return dimensions.dim_geography(self.stage_profile)
+        return dimensions.dim_geography(self.stage)
 
     @cached_property
     def dim_utility(self) -> DataFrame:
-        return dimensions.dim_utility(self.stage_profile)
+        return dimensions.dim_utility(self.stage)
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -138,16 +126,15 @@ class Pipeline:
     def fact(self) -> DataFrame:
         return fact.fact_from_lookup(self.stage, self.lookup, self.now)
 
-    @cached_property
-    def fact_counts(self) -> DataFrame:
-        """Fact row counts per key combination; read from the fact once it is stored."""
+    @property
+    def star(self) -> DataFrame:
+        """Counted fact rows with their attributes; read from the fact once it is wired or stored."""
         if "fact" in self.__dict__:
-            return marts.fact_counts(self.fact)
-        return fact.fact_counts_from_profile(self.stage_profile, self.lookup)
+            return marts.star_counts(self.fact, self.dim_vehicle, self.dim_geography)
+        return fact.star_from_stage(self.stage, self.master_counts)
 
     def mart(self, name: str) -> DataFrame:
-        builder = getattr(marts, name)
-        return builder(self.fact_counts, self.dim_vehicle, self.dim_geography)
+        return getattr(marts, name)(self.star)
 
     @property
     def gold(self) -> dict[str, DataFrame]:

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regstar.functions.times import run_time
 from regstar.operators import cleanse
+from regstar.plans.audit import AuditLog
 from regstar.plans.batch import MART_NAMES, Pipeline
 from regstar.plans.parallel import run_all
 from regstar.sources import bronze, partners, tables, workspace
@@ -94,38 +93,18 @@ class BatchBuild:
                     "dim_utility": self.read("dim_utility"), "fact": self.read("fact")}
             gold.update({m: self.read(m) for m in MART_NAMES})
             self._write("gold_tests", self.p.gold_tests(gold), install=False)
-            self.p.release()
             self.done.add("gold")
         return self.read("gold_tests")
 
     def load_audit(self) -> DataFrame:
-        """Append an audit row for each document load not recorded yet; returns the table.
-
-        A load is known by its file name and time; new ids follow the highest one.
-        """
-        docs, recs = tables.documents(self.spark, self.folder), tables.records(self.spark, self.folder)
-        last = 0
-        if (known := self._recorded("load_audit")) is not None:
-            last = known.agg(F.max("audit_id")).first()[0] or 0
-            same = ((docs["file_name"].eqNullSafe(known["file_name"]))
-                    & (docs["load_timestamp"].eqNullSafe(known["load_start_time"])))
-            docs = docs.join(known, same, "left_anti")
-        rows = bronze.load_audit(docs, recs, run_time()).withColumn("audit_id", F.col("audit_id") + last)
-        rows.write.mode("append").parquet(f"{self.root}/load_audit")
-        return self.read("load_audit")
-
-    def _recorded(self, name: str) -> DataFrame | None:
-        """A table of an earlier run under this root, or None."""
-        try:
-            return self.read(name)
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        """Record each document load not recorded yet in the audit log; returns the log."""
+        log = AuditLog(self.spark, f"{self.root}/audit")
+        log.record_loads(bronze.documents_with_counts(tables.documents(self.spark, self.folder),
+                                                      tables.records(self.spark, self.folder)))
+        return log.rows()
 
     def partner_list(self) -> DataFrame:
         """Write accepted partner rows and quarantine the rest; returns the accepted table."""
         partners.write_partner_list(tables.read_table(self.spark, self.folder, tables.PARTNER_VINS),
                                     f"{self.root}/partner", f"{self.root}/partner_quarantine")
         return self.read("partner")
-

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regstar import domain as d
 from regstar.functions.times import run_time
-from regstar.operators import cleanse, masters, metrics, overlap, quality, routing, serving
+from regstar.operators import cleanse, history, masters, metrics, overlap, quality, ranges, routing, serving
 from regstar.plans import publish
+from regstar.plans.audit import AuditLog
 from regstar.plans.batch import Pipeline
 from regstar.plans.build import BatchBuild
 from regstar.sources import bronze, landing, tables, workspace
@@ -22,6 +23,11 @@ def _p(spark: SparkSession, folder: str) -> Pipeline:
     return Pipeline.from_folder(spark, folder)
 
 
+def _stored(spark: SparkSession, folder: str, *steps: str) -> Pipeline:
+    """A pipeline whose named steps are written first, as several later ones read them."""
+    return _p(spark, folder).store(workspace.new_workspace(spark, "steps"), steps)
+
+
 # bronze
 def flatten_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of every bronze row, with its position and load."""
@@ -65,6 +71,12 @@ def list_landed_files(spark: SparkSession, folder: str,
     return landing.match_listing(tables.read_table(spark, folder, tables.LANDING_FILES), pattern)
 
 
+def landing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports never loaded, loaded repeatedly, or no longer in the landing folder."""
+    return landing.landing_reconciliation(tables.read_table(spark, folder, tables.LANDING_FILES),
+                                          tables.documents(spark, folder))
+
+
 # cleansing
 def extract_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Standardized, typed fields of every flattened record."""
@@ -114,6 +126,16 @@ def stage_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
     return cleanse.stage_row_accounting(_p(spark, folder).flat)
 
 
+def vehicle_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each vehicle's attributes with the time it was valid."""
+    return history.vehicle_history(_p(spark, folder).flat)
+
+
+def estimate_unknown_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated range of vehicles whose range was never researched, and of held-out ones."""
+    return ranges.estimate_unknown_range(_stored(spark, folder, "stage").stage)
+
+
 # masters and silver
 def master_make_model(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw make and model pairs with ids; a full refresh of the master table."""
@@ -165,17 +187,17 @@ def silver_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
 # gold
 def dim_vehicle(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle dimension."""
-    return _p(spark, folder).dim_vehicle
+    return _stored(spark, folder, "stage").dim_vehicle
 
 
 def dim_geography(spark: SparkSession, folder: str) -> DataFrame:
     """Geography dimension with region groups."""
-    return _p(spark, folder).dim_geography
+    return _stored(spark, folder, "stage").dim_geography
 
 
 def dim_utility(spark: SparkSession, folder: str) -> DataFrame:
     """Utility dimension."""
-    return _p(spark, folder).dim_utility
+    return _stored(spark, folder, "stage").dim_utility
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,7 +248,7 @@ def gold_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 def range_positive_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows with a known but missing or non-positive range."""
-    return quality.range_positive_violations(_p(spark, folder).fact)
+    return quality.range_positive_violations(_stored(spark, folder, "stage").fact)
 
 
 # serving
@@ -262,13 +284,12 @@ def trending_models(spark: SparkSession, folder: str, year: int = 2022, k: int =
 
 def total_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One-row overview of the fact."""
-    p = _p(spark, folder)
-    return serving.total_overview(p.fact_counts, p.dim_vehicle)
+    return serving.total_overview(_p(spark, folder).star)
 
 
 def total_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """Fact row count."""
-    return serving.total_vehicles(_p(spark, folder).fact_counts)
+    return serving.total_vehicles(_p(spark, folder).star)
 
 
 def recent_growth(spark: SparkSession, folder: str, since: int = 2020) -> DataFrame:
@@ -290,7 +311,14 @@ def top_counties(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 def star_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The three fact measures by region group, era and short EV type."""
     p = _p(spark, folder)
-    return metrics.star_metrics(p.fact_counts, p.dim_vehicle, p.dim_geography, p.dim_date)
+    star = p.star.join(p.dim_date.select("date_key", "era"), "date_key", "left")
+    return metrics.star_metrics(star, ["region_group", "era", "ev_type_short"])
+
+
+def metrics_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The three fact measures for every value of every star-schema dimension."""
+    p = _stored(spark, folder, "stage", "dim_vehicle", "dim_geography", "dim_utility", "fact")
+    return metrics.metrics_by_dimension(p.fact, p.dim_vehicle, p.dim_geography, p.dim_date)
 
 
 def mart_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,8 +329,7 @@ def mart_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def range_price_by_make(spark: SparkSession, folder: str) -> DataFrame:
     """Mean known range and price per make."""
-    p = _p(spark, folder)
-    return metrics.range_price_by_make(p.fact_counts, p.dim_vehicle)
+    return metrics.range_price_by_make(_p(spark, folder).star)
 
 
 # questions
@@ -316,6 +343,11 @@ def intent_counts(spark: SparkSession, folder: str) -> DataFrame:
     return routing.intent_counts(tables.read_table(spark, folder, tables.CHAT_QUESTIONS))
 
 
+def question_followups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which intent follows which in a chat session, and whether it was suggested."""
+    return routing.question_followups(tables.read_table(spark, folder, tables.CHAT_QUESTIONS))
+
+
 # partners
 def load_partner_list(spark: SparkSession, folder: str) -> DataFrame:
     """Partner rows that satisfy the list's constraints; violating rows are quarantined."""
@@ -331,14 +363,14 @@ def overlap_count(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct matched partner prefixes with totals and percent."""
     p = _p(spark, folder)
     return overlap.overlap_count(tables.read_table(spark, folder, tables.PARTNER_VINS), p.stage,
-                                 p.fact_counts)
+                                 p.star)
 
 
 def overlap_by_county(spark: SparkSession, folder: str) -> DataFrame:
     """Match pairs per county and region, small groups dropped."""
     p = _p(spark, folder)
     return overlap.overlap_by_county(tables.read_table(spark, folder, tables.PARTNER_VINS),
-                                     p.stage, p.dim_geography)
+                                     p.stage, p.places)
 
 
 def overlap_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,14 +383,14 @@ def overlap_vehicles_by_county(spark: SparkSession, folder: str) -> DataFrame:
     """Matched vehicles per county and region, small groups dropped."""
     p = _p(spark, folder)
     return overlap.overlap_vehicles_by_county(tables.read_table(spark, folder, tables.PARTNER_VINS),
-                                              p.stage, p.dim_geography)
+                                              p.stage, p.places)
 
 
 def overlap_by_county_vehicles_k(spark: SparkSession, folder: str, k: int = d.OVERLAP_MIN_GROUP) -> DataFrame:
     """Distinct matched vehicles per county and region, groups under k vehicles withheld."""
     p = _p(spark, folder)
     return overlap.released_vehicles_by_county(tables.read_table(spark, folder, tables.PARTNER_VINS),
-                                               p.stage, p.dim_geography, k)
+                                               p.stage, p.places, k)
 
 
 def registrations_by_utility(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,21 +405,20 @@ def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     The replay finds the run already audited and writes nothing, so the table holds
     one row for the run.
     """
-    from regstar.streaming.arrivals import append_run_audit
-
     ws = workspace.new_workspace(spark, "run-audit")
+    log = AuditLog(spark, f"{ws}/audit")
     started = run_time()
     p = _p(spark, folder).store(f"{ws}/_steps")
     ended = run_time()
     for _ in range(2):
-        append_run_audit(spark, f"{ws}/audit", p.fact, 1, started, ended)
-    return spark.read.parquet(f"{ws}/audit").select(
-        "file_name", "load_start_time", "load_end_time", "records_loaded", "records_failed",
-        "load_status")
+        log.record_run(1, p.fact, started, ended)
+    return log.rows().select(
+        "file_name", "load_start_time", "load_end_time", "records_loaded", "records_failed", "load_status")
 
 
 # publishing
-def _gold_set(p: Pipeline, names: list[str]) -> dict[str, DataFrame]:
+def gold_set(p: Pipeline, names: list[str]) -> dict[str, DataFrame]:
+    """The named tables of a pipeline under the names they are published by."""
     frames = {"fact_registrations": p.fact, "dim_vehicle": p.dim_vehicle,
               "dim_geography": p.dim_geography, "dim_date": p.dim_date}
     return {n: frames[n] if n in frames else p.mart(n) for n in names}
@@ -397,11 +428,18 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Export the seven shared gold tables with a row-count manifest."""
     target = workspace.new_workspace(spark, "published")
     p = _p(spark, folder).store(f"{target}/_steps")
-    return publish.publish_tables(_gold_set(p, publish.PUBLISHED_TABLES), target)
+    return publish.publish_tables(gold_set(p, publish.PUBLISHED_TABLES), target)
+
+
+def fact_partitioned_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The registration fact, stored by model year and read back."""
+    ws = workspace.new_workspace(spark, "by-year")
+    publish.write_by_year(_p(spark, folder).store(f"{ws}/_steps", ("stage",)).fact, f"{ws}/fact")
+    return publish.read_by_year(spark, f"{ws}/fact")
 
 
 def migrate_tables(spark: SparkSession, folder: str, fmt: str = "orc") -> DataFrame:
     """Copy five gold tables into another format and reconcile them."""
     root = workspace.new_workspace(spark, "migrated")
     p = _p(spark, folder).store(f"{root}/_steps")
-    return publish.migrate_tables(_gold_set(p, publish.MIGRATED_TABLES), root, fmt)
+    return publish.migrate_tables(gold_set(p, publish.MIGRATED_TABLES), root, fmt)

@@ -12,8 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from regstar.functions.times import ntz, run_time
+from regstar.operators.fact import FACT_COLUMNS
+from regstar.operators.marts import star_counts
 
 PUBLISHED_TABLES = ["fact_registrations", "dim_vehicle", "dim_geography", "dim_date",
                     "agg_yoy_growth", "agg_regional_adoption", "agg_market_share"]
@@ -79,6 +82,40 @@ def read_published(spark: SparkSession, target: str, name: str) -> DataFrame:
     return open_published(spark, target)[name]
 
 
+def registration_changes(before: TableSet, after: TableSet) -> DataFrame:
+    """Registrations per state, county and short EV type in two publications, and their change.
+
+    Each fact is joined to the dimensions of its own publication, as keys differ
+    between publications.
+    """
+    place = ["state_code", "county", "ev_type_short"]
+    sides = []
+    for tables, old, new in ((before, F.col("n"), F.lit(0)), (after, F.lit(0), F.col("n"))):
+        star = star_counts(tables["fact_registrations"], tables["dim_vehicle"], tables["dim_geography"])
+        sides.append(star.select(*place, old.alias("_old"), new.alias("_new")))
+    return sides[0].unionByName(sides[1]).groupBy(*place).agg(
+        F.sum("_old").alias("registrations_before"), F.sum("_new").alias("registrations_after"),
+        F.sum(F.col("_new") - F.col("_old")).alias("change"))
+
+
+def write_by_year(fact: DataFrame, folder: str) -> None:
+    """Store the fact with each model year in a folder of its own, replacing what was there.
+
+    Rows are first brought together by year, and large years split among tasks, so that
+    a year becomes a few files of even size.
+    """
+    fact.hint("rebalance", "date_key").write.mode("overwrite").partitionBy("date_key").parquet(folder)
+
+
+def read_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact stored by ``write_by_year``; a filter on date_key reads those years' files only."""
+    stored = spark.read.parquet(folder)
+    # The year comes from folder names, which Spark would read as a shorter integer.
+    types = {f.name: f.dataType for f in stored.schema} | {"date_key": LongType()}
+    schema = StructType([StructField(c, types[c]) for c in FACT_COLUMNS])
+    return spark.read.schema(schema).parquet(folder).select(*FACT_COLUMNS)
+
+
 def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row: source_rows, target_rows, missing_rows and extra_rows as multisets.
 

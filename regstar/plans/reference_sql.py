@@ -9,6 +9,9 @@ the run's wall-clock time have no statement here.
 
 from __future__ import annotations
 
+from regstar.domain import SUGGESTED_FOLLOWUPS
+from regstar.operators.metrics import DIMENSION_NAMES
+
 # Numeric text accepted by the number parsers.
 _NUM = r"'^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$'"
 
@@ -369,6 +372,53 @@ RANGE_PRICE_BY_MAKE = """SELECT v.make, count(*) AS vehicles,
   avg(f.base_msrp_usd) FILTER (WHERE NOT f.is_msrp_unknown) AS avg_known_msrp
   FROM fact f LEFT JOIN dim_vehicle v ON f.vehicle_key = v.vehicle_key GROUP BY v.make"""
 
+METRICS_BY_DIMENSION = "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS dimension, CAST({name.replace("date.", "d.").replace("fact.", "f.")} AS VARCHAR) AS value,
+  count(f.dol_vehicle_id) AS total_registrations, avg(f.electric_range_miles) AS avg_electric_range,
+  avg(f.base_msrp_usd) AS avg_msrp
+  FROM fact f LEFT JOIN dim_vehicle vehicle ON f.vehicle_key = vehicle.vehicle_key
+  LEFT JOIN dim_geography geography ON f.geo_key = geography.geo_key
+  LEFT JOIN (SELECT *, model_year = year(current_date) AS is_current_year FROM dim_date) d
+    ON f.date_key = d.date_key GROUP BY ALL"""
+    for name in DIMENSION_NAMES)
+
+VEHICLE_HISTORY = """SELECT dol_vehicle_id,
+  row_number() OVER w AS version, load_timestamp AS valid_from, lead(load_timestamp) OVER w AS valid_to,
+  lead(load_timestamp) OVER w IS NULL AS is_current, state.*
+  FROM (SELECT *, lag(state) OVER (PARTITION BY dol_vehicle_id ORDER BY load_timestamp) AS before
+        FROM (SELECT dol_vehicle_id, load_timestamp, row_number() OVER (PARTITION BY dol_vehicle_id,
+                load_timestamp ORDER BY record_index, file_name) AS copy,
+                {'vin_partial': vin_partial, 'make': make, 'model': model, 'model_year': model_year,
+                 'ev_type_full': ev_type_full, 'cafv_eligibility': cafv_eligibility,
+                 'electric_range_miles': electric_range_miles, 'base_msrp_usd': base_msrp_usd,
+                 'county': county, 'city': city, 'state_code': state_code, 'zip_code': zip_code,
+                 'legislative_district': legislative_district, 'electric_utility': electric_utility,
+                 'census_tract_2020': census_tract_2020} AS state
+              FROM typed WHERE valid) WHERE copy = 1)
+  WHERE before IS DISTINCT FROM state WINDOW w AS (PARTITION BY dol_vehicle_id ORDER BY load_timestamp)"""
+
+LANDING_RECONCILIATION = """SELECT coalesce(l.file_name, b.file_name) AS file_name,
+  CASE WHEN l.file_name IS NULL THEN 'NOT LISTED' WHEN b.loads IS NULL THEN 'NOT LOADED'
+       WHEN b.unreadable = b.loads THEN 'UNREADABLE' WHEN b.loads > 1 THEN 'LOADED AGAIN'
+       ELSE 'LOADED' END AS status,
+  l.size_bytes, l.last_modified, coalesce(b.loads, 0) AS loads, coalesce(b.unreadable, 0) AS unreadable_loads,
+  b.first_load, date_diff('microsecond', l.last_modified, b.first_load) / 1e6 AS delay_seconds
+  FROM landing_files l FULL JOIN (
+    SELECT file_name, count(*) AS loads, count(*) FILTER (WHERE meta IS NULL) AS unreadable,
+      min(load_timestamp) AS first_load FROM ev_documents GROUP BY file_name) b ON l.file_name = b.file_name
+  WHERE b.loads IS NOT NULL OR (l.file_name ILIKE '%ev!_population%' ESCAPE '!' AND l.file_name ILIKE '%.json')"""
+
+REGISTRATIONS_BY_UTILITY = """SELECT utility_name, count(*) AS vehicles,
+  count(*) FILTER (WHERE bev) AS bev_count, count(*) FILTER (WHERE NOT bev) AS phev_count,
+  count(*) FILTER (WHERE named > 1) AS shared_vehicles,
+  pct(count(*), (SELECT count(*) FROM stage)) AS pct_of_vehicles
+  FROM (SELECT bev, len(names) AS named,
+          unnest(CASE WHEN len(names) = 0 THEN [NULL] ELSE names END) AS utility_name
+        FROM (SELECT coalesce(starts_with(ev_type_full, 'Battery'), false) AS bev,
+                list_distinct(list_filter(list_transform(string_split(coalesce(electric_utility, ''), '||'),
+                  lambda x: trim(x)), lambda x: x <> '')) AS names FROM stage))
+  GROUP BY utility_name"""
+
 LOAD_PARTNER_LIST = """SELECT vin_partial, campaign_id, partner_make FROM partner_vins
   WHERE vin_partial IS NOT NULL AND length(vin_partial) <= 10
   AND (campaign_id IS NULL OR length(campaign_id) <= 50)
@@ -432,6 +482,17 @@ INTENT_COUNTS = f"""SELECT CAST(asked_at AS DATE) AS day, intent, count(*) AS qu
   count(DISTINCT session_id) AS sessions FROM ({_route_select()}) GROUP BY ALL"""
 
 
+QUESTION_FOLLOWUPS = f"""SELECT intent, next_intent, followups, sessions,
+  pct(followups, sum(followups) OVER (PARTITION BY intent)) AS pct_of_intent,
+  (intent, next_intent) IN ({", ".join(f"('{a}', '{b}')" for a, bs in SUGGESTED_FOLLOWUPS.items() for b in bs)})
+    AS suggested
+  FROM (SELECT intent, next_intent, count(*) AS followups, count(DISTINCT session_id) AS sessions
+        FROM (SELECT session_id, intent, lead(intent) OVER (PARTITION BY session_id
+                ORDER BY asked_at, question_id) AS next_intent
+              FROM ({_route_select()}) WHERE session_id IS NOT NULL)
+        WHERE next_intent IS NOT NULL GROUP BY ALL)"""
+
+
 def _split_args(text: str) -> list[str]:
     depth, start, out = 0, 0, []
     for i, ch in enumerate(text):

@@ -90,10 +90,9 @@ def load_summary(documents: DataFrame, records: DataFrame) -> DataFrame:
         F.max("load_timestamp").alias("latest_load"))
 
 
-def load_audit(documents: DataFrame, records: DataFrame, now) -> DataFrame:
-    """One audit row per bronze row: ids increase with load time, then file name."""
-    docs = documents_with_counts(documents, records).select(
-        "file_name", "load_timestamp", "record_count")
+def audit_rows(loads: DataFrame, now) -> DataFrame:
+    """One audit row per load (file_name, load_timestamp, record_count), in order of load time."""
+    docs = loads.select("file_name", "load_timestamp", "record_count")
     numbered = number_rows(docs, ["load_timestamp", "file_name", "record_count"], "audit_id")
     return numbered.select(
         "audit_id",

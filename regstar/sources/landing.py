@@ -29,6 +29,32 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"))
 
 
+def landing_reconciliation(listing: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each export in the landing folder or the bronze table, with its loads and a status.
+
+    An export is a listed '.json' file named after the register, ignoring case; loaded
+    files are matched by their exact name. The delay from a file's last change to its
+    first load is negative if the file changed afterwards.
+    """
+    loads = documents.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("loads"), F.count_if(F.col("meta").isNull()).alias("unreadable_loads"),
+        F.min("load_timestamp").alias("first_load"))
+    listed = listing.select("file_name", "size_bytes", "last_modified", F.lit(True).alias("_listed"))
+    lowered = F.lower("file_name")
+    both = listed.join(loads, "file_name", "full").where(
+        F.col("loads").isNotNull() | (lowered.contains(d.EXPORT_NAME) & lowered.endswith(".json")))
+    status = (F.when(F.col("_listed").isNull(), "NOT LISTED").when(F.col("loads").isNull(), "NOT LOADED")
+               .when(F.col("unreadable_loads") == F.col("loads"), "UNREADABLE")
+               .when(F.col("loads") > 1, "LOADED AGAIN").otherwise("LOADED"))
+    # The difference of two times without a zone, whatever the session's zone is.
+    delay = F.col("first_load") - F.col("last_modified")
+    seconds = sum(F.extract(F.lit(part), delay).cast("decimal(20,6)") * size
+                  for part, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
+    return both.select("file_name", status.alias("status"), "size_bytes", "last_modified",
+                       *[F.coalesce(c, F.lit(0)).alias(c) for c in ("loads", "unreadable_loads")],
+                       "first_load", seconds.cast("double").alias("delay_seconds"))
+
+
 def _relative(path_col, root: str):
     """Path relative to the landing root, whatever URI scheme prefix the listing adds."""
     tail = root.split(":", 1)[-1].lstrip("/")
@@ -89,9 +115,9 @@ def bronze_flat(bronze: DataFrame) -> DataFrame:
 
 
 def bronze_record_counts(bronze: DataFrame) -> DataFrame:
-    """Per bronze row, the number of records in its data (NULL for a NULL document)."""
+    """Per bronze row, ``record_count``: the records in its data (NULL for a NULL document)."""
     data = F.try_variant_get(F.col("raw_data"), "$.data", DATA_SCHEMA)
     return bronze.select("file_name", "load_timestamp",
                          F.when(F.col("raw_data").isNotNull(),
                                 F.coalesce(F.array_size(data), F.lit(0))).cast("bigint")
-                         .alias("records_loaded"))
+                         .alias("record_count"))

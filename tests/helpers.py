@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from datetime import datetime
 
@@ -52,3 +54,11 @@ def flat_frame(spark: SparkSession, records: list, file_name: str = "registratio
     rows = [(file_name, i, r) for i, r in enumerate(records)]
     df = spark.createDataFrame(rows, "file_name string, record_index bigint, record array<string>")
     return df.select("file_name", ntz(loaded).alias("load_timestamp"), "record_index", "record")
+
+
+def plan_of(df, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()

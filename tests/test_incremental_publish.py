@@ -10,7 +10,7 @@ from regstar.plans.batch import Pipeline
 from regstar.plans.build import BatchBuild
 from regstar.plans.stage_store import StageStore
 from regstar.sources import bronze, tables
-from tests.helpers import flat_frame, rows_of, vehicle
+from tests.helpers import flat_frame, plan_of, rows_of, vehicle
 
 NOW = datetime(2023, 9, 1)
 
@@ -21,7 +21,7 @@ def test_upsert_over_arrivals_equals_full_rebuild(spark, data_dir, scratch):
     records = tables.records(spark, folder)
     times = sorted(r["load_timestamp"] for r in docs.select("load_timestamp").distinct().collect())
     cut1, cut2 = times[len(times) // 3], times[2 * len(times) // 3]
-    store = StageStore(spark, f"{scratch}/store")
+    store = StageStore(spark, f"{scratch}/store", merge_every=1)
     for cond in (F.col("load_timestamp") < cut1,
                  (F.col("load_timestamp") >= cut1) & (F.col("load_timestamp") < cut2),
                  F.col("load_timestamp") >= cut2):
@@ -65,7 +65,7 @@ def test_a_retry_after_a_failure_leaves_no_trace(spark, scratch, monkeypatch):
     # Made-up arrival with one invalid record; the first attempt fails after its quarantine rows.
     arrival = flat_frame(spark, [vehicle(), vehicle(s21="2", s8=None)], "a.json")
     with monkeypatch.context() as m:
-        m.setattr("regstar.operators.incremental.merge_winners", lambda *_: 1 / 0)
+        m.setattr("regstar.plans.stage_store.dedup_winners", lambda *_: 1 / 0)
         try:
             store.apply(arrival, NOW)
         except ZeroDivisionError:
@@ -86,3 +86,28 @@ def test_load_audit_records_each_load_once(spark, data_dir, scratch):
     builds = [BatchBuild(spark, f"{data_dir}/sf0.001", f"{scratch}/build") for _ in range(2)]
     first, again = (b.load_audit().count() for b in builds)
     assert first == again == tables.documents(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_the_fact_stored_by_year_comes_back_whole(spark, data_dir, scratch):
+    fact = Pipeline.from_folder(spark, f"{data_dir}/odd", NOW).fact.cache()
+    publish.write_by_year(fact.withColumn("date_key", F.lit(1950).cast("bigint")), f"{scratch}/fact")
+    publish.write_by_year(fact, f"{scratch}/fact")
+    back = publish.read_by_year(spark, f"{scratch}/fact")
+    assert back.dtypes == fact.dtypes
+    assert rows_of(back.collect()) == rows_of(fact.collect())
+    year = back.where("date_key = 2020")
+    assert rows_of(year.collect()) == rows_of(fact.where("date_key = 2020").collect())
+    assert "PartitionFilters: [isnotnull(date_key" in plan_of(year)
+    fact.unpersist()
+
+
+def test_changes_between_publications_use_their_own_keys(spark, scratch):
+    opened = []
+    # Made-up registers: the second has an earlier make, so all vehicle keys move.
+    for records in ([vehicle()], [vehicle(), vehicle(s21="2", s14="AUDI"), vehicle(s21="3", s9="Clark", s12=None)]):
+        p = Pipeline(spark.range(0), None, NOW, flat=flat_frame(spark, records))
+        publish.publish_tables({"fact_registrations": p.fact, "dim_vehicle": p.dim_vehicle,
+                                "dim_geography": p.dim_geography}, f"{scratch}/pub")
+        opened.append(publish.open_published(spark, f"{scratch}/pub"))
+    assert rows_of(publish.registration_changes(*opened).collect()) == rows_of([
+        ("WA", "King", "BEV", 1, 2, 1), (None, None, "BEV", 0, 1, 1)])

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from regstar.functions.times import run_time
+from regstar.plans.audit import AuditLog
 from regstar.plans.batch import Pipeline
 from regstar.sources import landing
 from regstar.streaming import arrivals
@@ -76,13 +77,15 @@ def test_refresh_on_arrival_equals_batch_and_survives_replay(spark, scratch):
     arrivals.refresh_on_arrival(spark, land, work, ck).awaitTermination()
     fact = arrivals.published_table(spark, work, "fact").drop("silver_load_ts", "gold_loaded_at")
     assert rows_of(fact.collect()) == rows_of(_batch_fact(spark, land).collect())
-    audit = spark.read.parquet(os.path.join(work, "audit")).collect()
-    assert len(audit) == 2 and all(r["file_name"] == "EVENT_DRIVEN_PIPELINE_RUN" for r in audit)
+    audit = AuditLog(spark, os.path.join(work, "audit")).rows().orderBy("audit_id").collect()
+    run = "EVENT_DRIVEN_PIPELINE_RUN"
+    assert [(r["audit_id"], r["file_name"]) for r in audit] == [(1, "a.json"), (2, run), (3, "b.json"), (4, run)]
+    assert audit[0]["records_loaded"] == len(DOC_A) and audit[3]["records_loaded"] == fact.count()
     handler = arrivals.Refresh(work)
     bronze_before = spark.read.parquet(os.path.join(work, "bronze")).count()
     handler(spark.read.parquet(os.path.join(work, "bronze")).limit(0).drop("run_id"), 1)
     assert spark.read.parquet(os.path.join(work, "bronze")).count() == bronze_before
-    assert spark.read.parquet(os.path.join(work, "audit")).count() == 2
+    assert spark.read.parquet(os.path.join(work, "audit")).count() == 4
 
 
 def test_document_stream_delivers_each_file_once(spark, scratch):
@@ -128,7 +131,7 @@ def test_catalog_and_summary_from_landed_documents(spark, scratch):
     log = landing.bronze_log(landed)
     catalog = bronze_ops.column_catalog(log).collect()
     assert len(catalog) == 28 and sorted(r["col_position"] for r in catalog) == list(range(28))
-    counts = {r["file_name"]: r["records_loaded"] for r in landing.bronze_record_counts(landed).collect()}
+    counts = {r["file_name"]: r["record_count"] for r in landing.bronze_record_counts(landed).collect()}
     assert counts == {"landing/a.json": len(DOC_A), "landing/empty.json": None}
 
 
@@ -161,3 +164,28 @@ def test_a_replay_after_a_half_written_batch_keeps_every_document(spark, scratch
     arrivals.Refresh(work)(batch, 0)
     fact = arrivals.published_table(spark, work, "fact").drop("silver_load_ts", "gold_loaded_at")
     assert rows_of(fact.collect()) == rows_of(_batch_fact(spark, land).collect())
+
+
+def test_a_failed_blocking_test_holds_back_publication(spark, scratch):
+    work = os.path.join(scratch, "work")
+    _write(scratch, "landing/a.json", [vehicle(s18="-5")])  # made up: a negative range
+    batch = landing.read_documents(spark, os.path.join(scratch, "landing"), run_time())
+    arrivals.Refresh(work, blocking_tests=("range_positive",))(batch, 0)
+    assert arrivals.published_run(spark, work) is None
+    assert AuditLog(spark, os.path.join(work, "audit")).has_run(0)
+    arrivals.Refresh(work)(batch, 1)
+    assert arrivals.published_run(spark, work) == os.path.join(work, "runs", "1")
+
+
+def test_exports_are_reconciled_with_their_loads(spark):
+    at = [datetime(2026, 3, 29, h) for h in range(5)]
+    listing = spark.createDataFrame(
+        [(n, 1, at[2]) for n in ("EV_population.JSON", "ev_population_2.json", "evXpopulation.json", "old.csv", "bad")],
+        "file_name string, size_bytes bigint, last_modified timestamp_ntz")
+    docs = spark.createDataFrame(
+        [("EV_population.JSON", at[4], "m"), ("EV_population.JSON", at[0], None), ("gone", at[1], "m"),
+         ("bad", at[3], None), ("bad", at[3], None)], "file_name string, load_timestamp timestamp_ntz, meta string")
+    got = landing.landing_reconciliation(listing, docs).select("file_name", "status", "loads", "delay_seconds")
+    assert rows_of(got.collect()) == rows_of([
+        ("EV_population.JSON", "LOADED AGAIN", 2, -7200.0), ("ev_population_2.json", "NOT LOADED", 0, None),
+        ("gone", "NOT LISTED", 1, None), ("bad", "UNREADABLE", 2, 3600.0)])

@@ -2,9 +2,11 @@
 
 from datetime import datetime
 
-from regstar.operators import quality
+from pyspark.sql import functions as F
+
+from regstar.operators import marts, metrics, quality
 from regstar.plans.batch import Pipeline
-from tests.helpers import flat_frame, vehicle
+from tests.helpers import flat_frame, rows_of, vehicle
 from tests.test_cleanse import CASES
 
 NOW = datetime(2023, 9, 1)
@@ -64,45 +66,46 @@ def test_bronze_report(spark, data_dir):
 
 def test_fact_from_stage_equals_fact_over_silver(spark, data_dir):
     from regstar.operators import fact as fact_ops
-    from tests.helpers import rows_of
     p = Pipeline.from_folder(spark, f"{data_dir}/odd", NOW)
     over_silver = fact_ops.fact_registrations(p.silver, p.dim_vehicle, p.dim_geography,
                                               p.dim_utility, NOW)
     assert rows_of(p.fact.collect()) == rows_of(over_silver.collect())
 
 
-def test_metrics_with_filters(spark):
-    from pyspark.sql import functions as F
-    from regstar.operators import metrics
-    from tests.helpers import rows_of
+def test_metrics_by_any_dimension_with_and_without_a_filter(spark):
     p = _pipeline(spark, CASES)
-    full = metrics.star_metrics(p.fact, p.dim_vehicle, p.dim_geography, p.dim_date, ["ev_type_short"])
-    filtered = metrics.star_metrics(p.fact, p.dim_vehicle, p.dim_geography, p.dim_date,
-                                    ["ev_type_short"], where=F.lit(True))
-    assert rows_of(full.collect()) == rows_of(filtered.collect())
-    wa = metrics.star_metrics(p.fact, p.dim_vehicle, p.dim_geography, p.dim_date, ["ev_type_short"],
-                              where=F.col("is_wa_record")).collect()
-    assert sum(r["total_registrations"] for r in wa) == 4
+    tables = [p.fact.cache(), p.dim_vehicle, p.dim_geography, p.dim_date]
+    full = metrics.metrics_by_dimension(*tables).collect()
+    assert {r["dimension"] for r in full} == set(metrics.DIMENSION_NAMES) and len(metrics.DIMENSION_NAMES) == 28
+    everything = metrics.metrics_by_dimension(*tables, where=F.col("date.model_year").isNotNull())
+    assert rows_of(full) == rows_of(everything.collect())
+    sums = {d: sum(r["total_registrations"] for r in full if r["dimension"] == d) for d in metrics.DIMENSION_NAMES}
+    assert set(sums.values()) == {5}
+    home = metrics.metrics_by_dimension(*tables, ["vehicle.ev_type_short"], ["total_registrations"],
+                                        F.col("fact.is_wa_record"))
+    assert home.columns == ["dimension", "value", "total_registrations"]
+    assert sum(r["total_registrations"] for r in home.collect()) == 4
     growth = metrics.with_partial_year(p.mart("agg_yoy_growth"))
-    m = metrics.mart_metrics(growth, "agg_yoy_growth", ["is_partial_year"]).collect()
-    assert {r["is_partial_year"]: r["registration_count"] for r in m} == {False: 5}
+    m = metrics.mart_metrics(growth, "agg_yoy_growth", ["is_partial_year"], measures=["registration_count"])
+    assert [tuple(r) for r in m.collect()] == [(False, 5)]
+    tables[0].unpersist()
 
 
-def test_fact_measures_from_stage_equal_measures_of_the_fact(spark, data_dir):
-    from regstar.operators import marts
-    from tests.helpers import rows_of
+def test_star_from_stage_equals_star_of_the_fact(spark, data_dir):
     p = Pipeline.from_folder(spark, f"{data_dir}/odd", NOW)
-    from_stage = p.fact_counts
-    from_fact = marts.fact_counts(p.fact)
-    cols = from_fact.columns
-    assert rows_of(from_stage.select(*cols).collect()) == rows_of(from_fact.collect())
+    keys = ["date_key", "is_wa_record", "make", "model", "ev_type_full", "cafv_eligibility", "is_bev",
+            "make_tier", "state_code", "county", "region_group"]
+    total = [F.sum(m).alias(m) for m in marts.MEASURES]
+    from_stage = p.star.groupBy(*keys).agg(*total)
+    from_fact = marts.star_counts(p.fact, p.dim_vehicle, p.dim_geography).groupBy(*keys).agg(*total)
+    assert rows_of(from_stage.collect()) == rows_of(from_fact.collect())
 
 
 def test_load_audit_ids_follow_load_time(spark, data_dir):
     from regstar.sources import bronze, tables
     folder = f"{data_dir}/odd"
     docs, recs = tables.documents(spark, folder), tables.records(spark, folder)
-    rows = bronze.load_audit(docs, recs, NOW).orderBy("audit_id").collect()
+    rows = bronze.audit_rows(bronze.documents_with_counts(docs, recs), NOW).orderBy("audit_id").collect()
     assert [r["audit_id"] for r in rows] == list(range(1, docs.count() + 1))
     times = [r["load_start_time"] for r in rows]
     assert times == sorted(times)
