@@ -117,3 +117,14 @@ def test_load_audit_ids_follow_load_time(spark, data_dir):
                                & (docs.load_timestamp == r["load_start_time"])).first()["meta"] is None
         assert r["records_loaded"] == (None if meta_null else counts.get(r["file_name"], 0))
         assert r["records_failed"] == 0 and r["load_status"] == "SUCCESS"
+
+
+def test_silver_ids_lead_to_the_masters_values(spark):
+    # Made-up spellings: 'Tesla' and 'TESLA' are two raw masters that match the same vehicles.
+    p = _pipeline(spark, [vehicle(), vehicle(s21="2", s14="Tesla"), vehicle(s21="3", s14="AUDI", s23=None)])
+    assert rows_of(p.master_make_model.select("make_model_id", "make", "model").collect()) == rows_of(
+        [(1, "AUDI", "MODEL 3"), (2, "TESLA", "MODEL 3"), (3, "Tesla", "MODEL 3")])
+    got = p.silver.select("dol_vehicle_id", "make_model_id", "ev_type_id", "utility_id", "geo_id").collect()
+    # The raw county 'King' and city 'Seattle' equal their cleansed forms, so the place is found.
+    assert rows_of(got) == rows_of([("1", 2, 1, 1, 1), ("1", 3, 1, 1, 1), ("2", 2, 1, 1, 1), ("2", 3, 1, 1, 1),
+                                    ("3", 1, 1, None, 1)])
