@@ -26,14 +26,18 @@ TRIE_BYTES = 64_000_000
 
 
 class Node:
-    """The bytes that lead to it, the nodes below by first byte, and the owner of a text that ends here."""
+    """The bytes that lead to it, the nodes below by first byte, and the owner of a text that ends here.
+
+    A spilled node has files instead, each with the path from the node to the texts in it;
+    the first takes new texts.
+    """
 
     __slots__ = ("label", "below", "owner", "spilled")
 
     def __init__(self, label: bytes = b"", owner: tuple | None = None):
         self.label, self.owner = label, owner
         self.below: dict[int, Node] = {}
-        self.spilled: IO[bytes] | None = None
+        self.spilled: list[tuple[bytes, IO[bytes]]] = []
 
 
 def _joined(a: tuple | None, b: tuple) -> tuple:
@@ -79,7 +83,7 @@ class Trie:
                 self.held += 300
             at += len(child.label)
             if child.spilled:
-                pickle.dump((text[at:], owner), child.spilled)
+                pickle.dump((text[at:], owner), child.spilled[0][1])
                 return
             node = child
         else:
@@ -97,7 +101,8 @@ class Trie:
             file = tempfile.TemporaryFile()
             for suffix, owner in _ends(node):
                 pickle.dump((suffix, owner), file)
-            node.below, node.owner, node.spilled = {}, None, file
+            earlier = [(path + at, old) for path, below in _spilled(node) for at, old in below.spilled]
+            node.below, node.owner, node.spilled = {}, None, [(b"", file), *earlier]
             self.held -= sizes[k]
             if self.held < self.most_bytes // 2:
                 return
@@ -108,18 +113,29 @@ class Trie:
     def texts(self) -> Iterator[tuple[bytes, tuple]]:
         """Every distinct text with its owner; spilled subtrees come last."""
         yield from _ends(self.root)
-        for node in self.root.below.values():
-            if node.spilled:
-                part = Trie(self.most_bytes)
-                node.spilled.seek(0)
+        for path, node in _spilled(self.root):
+            part = Trie(self.most_bytes)
+            for at, file in node.spilled:
+                file.seek(0)
                 while True:
                     try:
-                        part.add(*pickle.load(node.spilled))
+                        suffix, owner = pickle.load(file)
                     except EOFError:
                         break
-                node.spilled.close()
-                for suffix, owner in part.texts():
-                    yield node.label + suffix, owner
+                    part.add(at + suffix, owner)
+                file.close()
+            for suffix, owner in part.texts():
+                yield path + suffix, owner
+
+
+def _spilled(top: Node) -> Iterator[tuple[bytes, Node]]:
+    """The spilled nodes at any depth below ``top``, with the path to each."""
+    stack = [(top, b"")]
+    while stack:
+        node, path = stack.pop()
+        if node.spilled:
+            yield path, node
+        stack += [(n, path + n.label) for n in node.below.values()]
 
 
 def _ends(top: Node) -> Iterator[tuple[bytes, tuple]]:

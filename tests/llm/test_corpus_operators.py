@@ -96,6 +96,18 @@ def test_a_trie_over_its_limit_keeps_every_text():
     assert len(found) == len(want) and dict(found) == want
 
 
+def test_texts_that_fork_inside_a_spilled_label_are_kept():
+    rng = random.Random(5)
+    trie, want = exact_dedup.Trie(most_bytes=20_000), Counter()
+    for header in (b"same head", b"same hut", b"same", b"sand", b"s", b"same head"):
+        for _ in range(300):
+            text = header + bytes(rng.choice(b"ab") for _ in range(rng.randint(0, 9)))
+            trie.add(text, ("", 1, 1))
+            want[text] += 1
+    found = list(trie.texts())
+    assert len(found) == len(want) and {t: o[2] for t, o in found} == want
+
+
 def test_fingerprints_link_within_three_bits(spark):
     rng = random.Random(6)
     base = [f"w{k}" for k in range(300)]
