@@ -2,9 +2,11 @@
 
 Every node of a page's tree gets a density: characters per tag, lowered the more of them
 stand in links. A node's density sum adds those of its children, so the container of the
-article's paragraphs has the greatest sum on the page. The lowest density on the way from
-that node up to the body is the threshold which neighbouring subtrees must reach to count
-as part of the article. Elements that are never article text by their tag, role or class
+article's paragraphs has the greatest sum on the page. Density grows with the size of a
+subtree, so the rest of the article is not chosen by it: all blocks of the enclosing
+``article`` count, or without one those of ``main`` or the page that are mostly unlinked
+text. Outside, neighbouring subtrees must reach the lowest density on the way from that
+node up to the body. Elements that are never article text by their tag, role or class
 (menus, headers, footers, adverts, notices, forms, comments) are left out beforehand.
 """
 
@@ -162,8 +164,18 @@ def _is_heading(element: Element) -> bool:
     return True
 
 
+def _inside(path: list[Element]) -> tuple[set[int], float]:
+    """Elements of the path within the article, and the share of linked text that blocks beside them may have."""
+    for tag, share in (("article", 1.0), ("main", 0.5)):
+        for k, element in enumerate(path):
+            if element.tag == tag:
+                return {id(e) for e in path[:k + 1]}, share
+    return {id(e) for e in path}, 0.5
+
+
 def _blocks(root: Element, path: list[Element], threshold: float) -> list[str]:
-    """Texts of the blocks in page order; beside the path only headlines and what reaches the threshold."""
+    """Texts of the blocks in page order: the article's, and beside it headlines and what reaches the threshold."""
+    inside, share = _inside(path)
     above = {id(e) for e in path[1:]}
     on_path = above | {id(path[0])}
     found: list[list[str]] = [[]]
@@ -177,7 +189,8 @@ def _blocks(root: Element, path: list[Element], threshold: float) -> list[str]:
         if part is not None:
             stack.append(None)
             stack += [p for p in reversed(part.parts) if id(part) not in above or isinstance(p, str)
-                      or id(p) in on_path or p.density >= threshold or _is_heading(p)]
+                      or id(p) in on_path or p.density >= threshold or _is_heading(p)
+                      or id(part) in inside and p.link_chars <= share * p.chars]
     texts = (_WHITE.sub(" ", "".join(parts)).strip() for parts in found)
     return [t for t in texts if t]
 

@@ -62,6 +62,20 @@ def test_main_text_holds_the_article_only():
     assert html_extraction.main_text("<div>" * 20000 + "deep") == "deep"
 
 
+def test_short_sections_beside_a_long_one_are_kept():
+    def section(tag, count, length, word):
+        return f"<{tag}>" + f"<p>{(word + ' ') * (length // len(word))}</p>" * count + f"</{tag}>"
+
+    for outer in ("article", "main", "div"):
+        for inner in ("section", "div"):
+            page = (f"<body><{outer}><p>{'intro ' * 60}</p>{section(inner, 5, 400, 'long')}"
+                    f"{section(inner, 3, 200, 'short')}</{outer}></body>")
+            lines = html_extraction.main_text(page).split("\n")
+            assert [line.split()[0] for line in lines] == ["intro"] + ["long"] * 5 + ["short"] * 3
+    links = "<ul>" + "<li><a href=x>elsewhere</a></li>" * 9 + "</ul>"
+    assert "elsewhere" not in html_extraction.main_text(f"<body>{links}<div>{section('div', 3, 200, 'text')}</div></body>")
+
+
 def test_pages_without_text_are_empty(spark):
     rows = [(1, None), (2, ""), (3, "<p></p>"), (4, "plain"), (5, "<p>a</p><p"), (5, "<script>x")]
     df = html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, html string"))
