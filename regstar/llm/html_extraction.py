@@ -7,7 +7,8 @@ subtree, so the rest of the article is not chosen by it: all blocks of the enclo
 ``article`` count, or without one those of ``main`` or the page that are mostly unlinked
 text. Outside, neighbouring subtrees must reach the lowest density on the way from that
 node up to the body. Elements that are never article text by their tag, role or class
-(menus, headers, footers, adverts, notices, forms, comments) are left out beforehand.
+(menus, headers, footers, adverts, notices, forms, comments) are left out beforehand. A form
+or class name doesn't count where it encloses the page's article or most of its text.
 """
 
 from __future__ import annotations
@@ -25,14 +26,19 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark
              "small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose content is never text of the article.
 DROPPED = set("head script style noscript template iframe object svg math canvas audio video nav footer aside "
-              "form button select textarea input label fieldset dialog menu".split())
-DROPPED_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu".split())
-#: Words in class names and ids that mark such elements.
-DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter|"
-    r"subscribe|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|site-header|page-header|share|"
-    r"sharing|social|related|recommended|comments?|comment-\w+|disqus|replies|widget|pagination|toolbar)"
-    r"(?=$|[\s_-])", re.I)
+              "button select textarea input label dialog menu".split())
+DROPPED_ROLES = set("navigation banner contentinfo complementary search dialog alert menu".split())
+_COMMENTS = r"comments?|disqus|replies"
+_ASIDE = (r"ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter|"
+          r"subscribe|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|site-header|page-header|share|"
+          r"sharing|social|related|recommended|widgets?|pagination|toolbar")
+_NAME = (r"(?<!\S)(?:(?:site|page|main|top|bottom|left|right|primary|secondary|mobile|post|article|entry|user)[_-]+)*"
+         r"(?:{0})"
+         r"(?:[_-]+(?:{1}|area|bar|block|body|box|container|content|form|inner|items?|links?|list|posts?|section|"
+         r"slot|text|title|wrap|wrapper|\d+))*(?!\S)")
+#: Whole class names and ids that mark such elements, and those of readers' comments.
+DROPPED_NAMES = re.compile(_NAME.format(_ASIDE, f"{_ASIDE}|{_COMMENTS}"), re.I)
+COMMENT_NAMES = re.compile(_NAME.format(_COMMENTS, f"{_ASIDE}|{_COMMENTS}"), re.I)
 #: Tags that end an open element of the named kinds when they start.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -43,12 +49,17 @@ _CUT_OFF = re.compile(r"<[/!a-zA-Z][^<>]*\Z")  # a tag that the end of the page
 
 
 class Element:
-    """A block of the page: its texts and child blocks in order, and counts over its subtree."""
+    """A block of the page: its texts and child blocks in order, and counts over its subtree.
 
-    __slots__ = ("tag", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "sum", "above")
+    ``marked`` elements are left out unless they hold the article; comments often are longer than it.
+    """
+
+    __slots__ = ("tag", "parts", "dropped", "marked", "comments", "chars", "tags", "link_chars", "link_tags",
+                 "density", "sum", "above")
 
     def __init__(self, tag: str, dropped: bool = False, above: Element | None = None):
         self.tag, self.dropped, self.above = tag, dropped, above
+        self.marked = self.comments = False
         self.parts: list[str | Element] = []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
@@ -80,10 +91,12 @@ class PageTree(HTMLParser):
         dropped = (tag in DROPPED
                    or tag == "header" and not any(e.tag in ("article", "main") for e in self.open)
                    or (named.get("role") or "").lower() in DROPPED_ROLES
-                   or "hidden" in named or named.get("aria-hidden") == "true"
-                   or tag not in ("html", "body", "article", "main") and bool(
-                       DROPPED_NAMES.search(f"{named.get('class') or ''} {named.get('id') or ''}")))
+                   or "hidden" in named or named.get("aria-hidden") == "true")
         element = Element(tag, dropped, self.open[-1])
+        names = f"{named.get('class') or ''} {named.get('id') or ''}"
+        element.comments = bool(COMMENT_NAMES.search(names))
+        element.marked = (tag in ("form", "fieldset") or (named.get("role") or "").lower() == "form"
+                          or tag not in ("html", "body") and (element.comments or bool(DROPPED_NAMES.search(names))))
         self.open[-1].parts.append(element)
         self.open.append(element)
 
@@ -118,14 +131,44 @@ class PageTree(HTMLParser):
             top.link_chars += seen
 
 
-def _measure(root: Element) -> list[Element]:
-    """Counts, densities and density sums of all kept elements, children first."""
+def _kept(root: Element) -> list[Element]:
+    """Take the dropped elements out of the tree; the others, each before its children."""
     order, stack = [], [root]
     while stack:
         element = stack.pop()
         element.parts = [p for p in element.parts if isinstance(p, str) or not p.dropped]
         order.append(element)
         stack += [p for p in element.parts if not isinstance(p, str)]
+    return order
+
+
+def _drop_marked(order: list[Element]) -> None:
+    """Drop the marked elements, save those around the longest article and around most of the unlinked text.
+
+    On a page with an article, the latter holds for forms only: a notice can be longer than a short article.
+    """
+    plain = {id(e): e.chars - e.link_chars for e in order}
+    for element in reversed(order[1:]):
+        plain[id(element.above)] += plain[id(element)]
+    around = set()
+    for tag in ("article", "main"):
+        found = [e for e in order if e.tag == tag and not e.marked and plain[id(e)]]
+        element = max(found, key=lambda e: plain[id(e)], default=None)
+        while element:
+            around.add(id(element))
+            element = element.above
+    for element in order:
+        named = element.comments or bool(around) and element.tag not in ("form", "fieldset")
+        element.dropped = (element.marked and element.tag not in ("article", "main") and id(element) not in around
+                           and (named or 2 * plain[id(element)] <= plain[id(order[0])]))
+
+
+def _measure(root: Element) -> list[Element]:
+    """Counts, densities and density sums of all kept elements, parents first."""
+    order = _kept(root)
+    if any(e.marked for e in order):
+        _drop_marked(order)
+        order = _kept(root)
     for element in reversed(order):
         for child in element.parts:
             if not isinstance(child, str):

@@ -76,6 +76,21 @@ def test_short_sections_beside_a_long_one_are_kept():
     assert "elsewhere" not in html_extraction.main_text(f"<body>{links}<div>{section('div', 3, 200, 'text')}</div></body>")
 
 
+def test_wrappers_named_like_a_menu_or_form_keep_their_article():
+    text = "".join(f"<p>{'some words ' * 20}</p>" for _ in range(4))
+    want = html_extraction.main_text(f"<body><div>{text}</div></body>")
+    assert want.count("\n") == 3
+    side = "<div class='sidebar'><p>Beside it</p></div><div class='main-menu'>Menu</div>"
+    for page in (f"<div class='content has-sidebar'>{text}</div>", f"<form id=aspnetForm><div>{text}</div>{side}</form>",
+                 f"<div class=widget><article>{text}</article></div>", f"<div class='page-content sidebar'>{text}</div>",
+                 text.replace("<p>", "<div class=elementor-widget><p>").replace("</p>", "</p></div>")):
+        assert html_extraction.main_text(f"<body>{side}{page}</body>") == want, page
+    # Readers' comments, made up for the test, are longer than the article.
+    replies = "<div class=comments-area>" + "<article class=comment><p>A reader disagrees.</p></article>" * 200 + "</div>"
+    assert html_extraction.main_text(f"<body><div>{text}</div>{replies}</body>") == want
+    assert html_extraction.main_text(f"<body><div class=ad>{text}</div><article><p>Short.</p></article></body>") == "Short."
+
+
 def test_pages_without_text_are_empty(spark):
     rows = [(1, None), (2, ""), (3, "<p></p>"), (4, "plain"), (5, "<p>a</p><p"), (5, "<script>x")]
     df = html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, html string"))
