@@ -18,6 +18,8 @@ from regstar.llm.storage import stored
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told, as they hold no words."""
     model = language_id.fit_languages(docs)
+    if not model.labels:  # nothing to learn from: only texts without letters are known to hold no words
+        return docs.filter(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))
     told = language_id.with_language(docs, model, lang="__lang", score="__share")
     return told.filter(F.col("__lang") != language_id.UNDETERMINED).select(docs.columns)
 
@@ -28,9 +30,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group whose SimHash fingerprints are linked."""
-    first = simhash_dedup.near_duplicates(docs, shingle=3, distance=3).filter(F.col("doc_id") == F.col("component_id"))
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group whose SimHash fingerprints are linked.
+
+    Documents without an id go by a hash of their text, above all ids, so that those with one are kept first.
+    """
+    hashed = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), hashed))
+    found = simhash_dedup.near_duplicates(keyed, key="__key", shingle=3, distance=3)
+    first = found.filter(F.col("__key") == F.col("component_id")).select("__key")
+    return keyed.join(first, "__key", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -187,3 +187,14 @@ def test_the_pipeline_drops_copies_and_keeps_the_rest(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         out = stage(spark, docs.limit(0), data_dir)
         assert out.count() == 0
+
+
+def test_documents_without_languages_or_ids_are_kept(spark, scratch):
+    rng = random.Random(12)
+    texts = [" ".join(f"w{rng.choice('abcdefgh')}{rng.choice('abcdefgh')}x" for _ in range(60)) for _ in range(12)]
+    rows = [(k if k % 2 else None, t, None, "s", len(t)) for k, t in enumerate(texts)]
+    rows += [(None, texts[1].upper(), None, "s", 1), (50, "12 34 _", None, "s", 7), (51, None, None, "s", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    told = corpus_pipeline.identify_languages(spark, docs, scratch)
+    assert sorted(r["text"] for r in told.collect()) == sorted([*texts, texts[1].upper()])
+    assert sorted(r["text"] for r in corpus_pipeline.drop_near_copies(spark, told, scratch).collect()) == sorted(texts)
