@@ -182,6 +182,8 @@ def test_the_pipeline_drops_copies_and_keeps_the_rest(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     kept = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     ids = [r["doc_id"] for r in kept.collect()]
+    mixed = source_mixing.mix_sources(kept.select("doc_id", "source")).orderBy("slot", "place")
+    assert [r["doc_id"] for r in kept.orderBy("slot", "place").collect()] == [r["doc_id"] for r in mixed.collect()]
     assert len(ids) == len(set(ids)) and set(ids) < {r["doc_id"] for r in docs.collect()}
     assert len(ids) > 0.8 * docs.count()
     for _, stage in corpus_pipeline.STAGES:
