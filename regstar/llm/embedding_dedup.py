@@ -3,17 +3,21 @@
 Each vector keeps a list of its nearest neighbours. The lists start from vectors that stand
 together in several random orders (sorted by the signs of random projections) and are
 refined by joining the neighbours of each vector with one another. Where a whole list is
-above the threshold the list is saturated and grows. After every round the recall is
-audited: a fixed share of the vectors is compared with all others, and rounds go on until
-the lists hold the wanted share of the audited links.
+above the threshold the list is saturated and grows, up to a limit. Links above the
+threshold connect vectors into groups.
 
-Links above the threshold then connect vectors into groups. Inside a group every pair is
+After every round the groups are audited: vectors are drawn and compared with all others
+until enough links have been seen, and rounds go on until the wanted share of them lies
+within groups. If it never does, all vectors are compared. Small tables are compared as a
+whole at once. Links that such comparisons find between groups join them.
+
+Inside a group every pair is
 compared in blocks, so each vector's number of links is exact, however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -126,48 +130,92 @@ def _joined_lists(edges: DataFrame, units: DataFrame, floor: float, most: int) -
                  .groupBy("id").applyInArrow(compare, _EDGES))
 
 
-def _recall(edges: DataFrame, units: DataFrame, threshold: float, audited: int, most: int, seed: int) -> float:
-    """Share of the links of ``audited`` vectors, compared with all others, that the lists hold.
+def _links_between(asked: DataFrame, grouped: DataFrame, threshold: float) -> DataFrame:
+    """(component, other, links): links of the asked vectors by the groups at both ends, compared with all of ``grouped``.
 
-    Lists count up to ``most`` links; only the audited vectors are sent to the tasks.
+    Links within groups are counted in rows of component 0 and other 0. Only the asked vectors are sent to the tasks.
     """
-    drawn = units.orderBy(F.xxhash64(F.lit(seed), "id")).limit(audited).collect()
-    ids = np.array([r["id"] for r in drawn])
-    asked = np.array([r["unit"] for r in drawn])
+    drawn = asked.select("id", "component", "unit").toArrow().combine_chunks()
+    ids, own = (drawn.column(c).to_numpy() for c in ("id", "component"))
+    units = _matrix(pa.concat_arrays(drawn.column("unit").chunks)) if len(ids) else None
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = np.zeros(len(ids), np.int64)
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        within = 0
         for batch in batches:
-            links += ((_matrix(batch.column(1)) @ asked.T) >= threshold).sum(axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], ["id", "links"])
+            for at in range(0, batch.num_rows if len(ids) else 0, BLOCK):
+                part = batch.slice(at, BLOCK)
+                row, column = np.nonzero(_matrix(part.column(2)) @ units.T >= threshold)
+                other = part.column(0).to_numpy()[row] != ids[column]
+                ends = np.stack([part.column(1).to_numpy()[row[other]], own[column[other]]])
+                apart = ends[0] != ends[1]
+                within += int((~apart).sum())
+                pairs, links = np.unique(ends[:, apart], axis=1, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.array(links)],
+                                                 ["component", "other", "links"])
+        yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (0, 0, within)],
+                                         ["component", "other", "links"])
+
+    found = grouped.select("id", "component", "unit").mapInArrow(compare, "component long, other long, links long")
+    return stored(found.groupBy("component", "other").agg(F.sum("links").alias("links")), "links-between-groups")
+
+
+def _audit(asked: DataFrame, grouped: DataFrame, threshold: float, first: int, at_once: int,
+           enough: Callable[[int, int], bool]) -> tuple[DataFrame | None, int, int, bool]:
+    """Compare more and more of the asked vectors until ``enough`` (links, links within groups) have been seen.
+
+    Returns the links between groups, both counts, and whether all vectors were compared.
+    """
+    size = asked.count()
+    draw = F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(size))
+    joining, links, within, low, step = None, 0, 0, 0, size if size <= at_once else first
+    while low < size:
+        found = _links_between(asked.filter((draw >= low) & (draw < low + step)), grouped, threshold)
+        row = found.agg(F.sum("links"), F.sum(F.when(F.col("component") == F.col("other"), F.col("links")))).first()
+        links, within = links + (row[0] or 0), within + (row[1] or 0)
+        ends = found.filter("component != other").select("component", "other")
+        joining = ends if joining is None else joining.union(ends)
+        low, step = low + step, min(4 * step, at_once)
+        if enough(links, within):
+            break
+    return joining, links, within, low >= size
+
 
-    true = units.mapInArrow(count, "id long, links long").groupBy("id").agg((F.sum("links") - 1).alias("true"))
-    held = edges.filter(F.col("likeness") >= threshold).groupBy("id").agg(F.count("*").alias("held"))
-    row = true.join(held, "id", "left").agg(
-        F.sum(F.least(F.coalesce("held", F.lit(0)), "true", F.lit(most))), F.sum(F.least("true", F.lit(most)))).first()
-    return row[0] / row[1] if row[1] else 1.0
+def _grouped(units: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, unit, component) of all vectors; one without links is a group of its own."""
+    groups = components(links, "vector-groups")
+    return stored(units.join(groups, units["id"] == groups["node"], "left")
+                       .select("id", "unit", F.coalesce("component", "id").alias("component")), "grouped-vectors")
 
 
-def neighbour_graph(units: DataFrame, threshold: float = 0.95, most: int = 8, orders: int = 8, rounds: int = 5,
-                    wanted: float = 0.99, audited: int = 500, seed: int = 11) -> DataFrame:
-    """(id, near, likeness): neighbour lists refined until the audited recall is ``wanted``.
+def linked_groups(units: DataFrame, threshold: float = 0.95, most: int = 8, orders: int = 8, rounds: int = 5,
+                  wanted: float = 0.99, audited: int = 500, least_links: int = 1000, at_once: int = 1 << 16,
+                  seed: int = 11) -> DataFrame:
+    """(id, unit, component): groups of linked vectors, refined until they hold the ``wanted`` share of links.
 
     Lists hold neighbours within two steps of the threshold angle, as only those can lead
     to a link. A round adds new random orders, which find pairs that stand alone, and
-    joins the neighbours of neighbours, which completes groups.
+    joins the neighbours of neighbours, which completes groups. ``at_once`` vectors are
+    sent to the tasks at most; a table with no more is compared as a whole. The share is
+    taken over at least ``least_links`` links, or all.
     """
     first = units.first()
     if first is None:
-        return units.sparkSession.createDataFrame([], _EDGES)
+        return units.withColumn("component", F.col("id"))
     floor = max(0.0, 2 * threshold ** 2 - 1)
     edges = None
     for number in range(rounds):
         found = _first_lists(units, len(first["unit"]), orders, most, seed + number).filter(F.col("likeness") >= floor)
         found = stored(_shorten(found if edges is None else found.union(edges), threshold, most), "neighbours")
         edges = stored(_shorten(found.union(_joined_lists(found, units, floor, most)), threshold, most), "neighbours")
-        if _recall(edges, units, threshold, audited, most, seed + number) >= wanted:
+        links = edges.filter(F.col("likeness") >= threshold).select("id", "near")
+        grouped, last = _grouped(units, links), number == rounds - 1
+        joining, seen, within, whole = _audit(
+            grouped, grouped, threshold, audited, at_once,
+            lambda n, held: n >= least_links and (held >= wanted * n or not last))
+        if whole or within >= wanted * seen:
             break
-    return edges
+    links = links.union(joining)
+    return _grouped(units, links)
 
 
 def _links_in_groups(grouped: DataFrame, threshold: float) -> DataFrame:
@@ -209,13 +257,11 @@ def near_duplicate_vectors(df: DataFrame, key: str = "vec_id", vector: str = "em
     """
     units = stored(unit_vectors(df, key, vector), "unit-vectors")
     distinct = stored(units.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    lone = distinct.select("id", "unit")
-    edges = neighbour_graph(lone, threshold)
-    groups = components(edges.filter(F.col("likeness") >= threshold).select("id", "near"), "vector-groups")
-    grouped = distinct.join(groups, distinct["id"] == groups["node"]).drop("node")
-    links = _links_in_groups(grouped, threshold)
-    told = (distinct.join(groups, distinct["id"] == groups["node"], "left").join(links, "id", "left")
-                    .select("unit", F.coalesce("component", "id").alias("component_id"),
+    grouped = linked_groups(distinct.select("id", "unit"), threshold).join(distinct.select("id", "copies"), "id")
+    shared = grouped.groupBy("component").count().filter("count > 1")
+    links = _links_in_groups(grouped.join(shared, "component", "left_semi"), threshold)
+    told = (grouped.join(links, "id", "left")
+                    .select("unit", F.col("component").alias("component_id"),
                             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     found = units.join(told, "unit").select("id", "n_links", "component_id")
     rows = df.select(F.col(key).cast("long").alias("key"))

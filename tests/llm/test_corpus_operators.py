@@ -155,6 +155,19 @@ def test_vectors_link_by_cosine(spark):
     assert embedding_dedup.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_dense_groups_and_rare_links_are_joined(spark):
+    rng = np.random.default_rng(3)
+    ends = np.eye(32)[0], np.array([0.955, (1 - 0.955 ** 2) ** 0.5] + [0.0] * 30)
+    vectors = np.concatenate([e + 0.012 * rng.standard_normal((60, 32)) for e in ends] + [rng.standard_normal((80, 32))])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = unit @ unit.T >= 0.95
+    assert near[:60, 60:120].any() and (unit[:60] @ unit[:60].T).min() > (unit[:60] @ unit[60:120].T).max()
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    want = {i: (int(near[i].sum()) - 1, 0 if i < 120 else i) for i in range(200)}
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_dedup.near_duplicate_vectors(df).collect()}
+    assert got == want
+
+
 def test_the_permutation_hits_every_slot_once():
     for size in (1, 2, 3, 17, 1000, 4097):
         slots = training_order.permuted(np.arange(size), size, key=5)
