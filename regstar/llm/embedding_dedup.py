@@ -9,7 +9,8 @@ threshold connect vectors into groups.
 After every round the groups are audited: vectors are drawn and compared with all others
 until enough links have been seen, and rounds go on until the wanted share of them lies
 within groups. If it never does, all vectors are compared. Small tables are compared as a
-whole at once. Links that such comparisons find between groups join them.
+whole at once. Only two saturated lists can both lack a link, so their vectors are compared
+with one another. Links that such comparisons find between groups join them.
 
 Inside a group every pair is
 compared in blocks, so each vector's number of links is exact, however many there are.
@@ -215,6 +216,11 @@ def linked_groups(units: DataFrame, threshold: float = 0.95, most: int = 8, orde
         if whole or within >= wanted * seen:
             break
     links = links.union(joining)
+    if not whole:
+        full = edges.filter(F.col("likeness") >= threshold).groupBy("id").count().filter(F.col("count") >= 4 * most)
+        dense = stored(grouped.join(full, "id", "left_semi"), "saturated-vectors")
+        joining = _audit(dense, dense, threshold, at_once, at_once, lambda n, held: False)[0]
+        links = links if joining is None else links.union(joining)
     return _grouped(units, links)
 
 

@@ -166,6 +166,9 @@ def test_dense_groups_and_rare_links_are_joined(spark):
     want = {i: (int(near[i].sum()) - 1, 0 if i < 120 else i) for i in range(200)}
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_dedup.near_duplicate_vectors(df).collect()}
     assert got == want
+    units = embedding_dedup.unit_vectors(df, "vec_id", "embedding")
+    drawn = embedding_dedup.linked_groups(units, rounds=1, audited=5, least_links=1, at_once=130)
+    assert {r["id"]: r["component"] for r in drawn.collect()} == {i: c for i, (_, c) in want.items()}
 
 
 def test_the_permutation_hits_every_slot_once():
