@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstar.llm import (embedding_dedup, exact_dedup, html_extraction, language_id, sentencepiece_bpe, sharding,
-                         simhash_dedup, source_mixing, training_order)
+                         simhash_dedup, source_mixing, training_order, warc)
+from regstar.llm.storage import stored
 from regstar.llm.workers import send_package
 from regstar.sources.workspace import new_workspace
 
@@ -88,3 +89,21 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Index of all documents' token sequences, written as binary shards in training order."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return training_order.materialise(docs, new_workspace(spark, "training-shards"), piece_model())
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and digest of every page's payload as read back from web archives, copies as revisits."""
+    archives = new_workspace(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    payload, key = F.col("payload"), warc.record_key(F.col("id")).cast("long")
+    found = stored(warc.read_archives(spark, archives).select(
+        "id", "type", "refers_to", key.alias("page_id"), F.octet_length(payload).cast("long").alias("payload_bytes"),
+        warc.payload_digest(payload).alias("payload_digest")), "archived-payloads")
+    # A revisit's payload is that of the response it refers to. Rows may share a response's id.
+    held = found.filter("type = 'response'").groupBy(F.col("id").alias("held")).agg(
+        F.first("payload_bytes").alias("held_bytes"), F.first("payload_digest").alias("held_digest"))
+    both = found.join(held, F.col("refers_to") == F.col("held"), "left")
+    return both.select("page_id", F.coalesce("payload_bytes", "held_bytes").alias("payload_bytes"),
+                       F.coalesce("payload_digest", "held_digest").alias("payload_digest"),
+                       F.col("type").alias("record_type"),
+                       warc.record_key(F.col("refers_to")).cast("long").alias("refers_to"))
