@@ -250,6 +250,8 @@ def decoded(ids: Column, model_path: str) -> Column:
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
         pieces = load_model(model)
-        return pa.array([pieces.decode(x.as_py() or []) for x in lists], pa.string())
+        flat = lists.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array([pieces.decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
 
     return text_of(ids)
