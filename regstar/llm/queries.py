@@ -100,8 +100,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "id", "type", "refers_to", key.alias("page_id"), F.octet_length(payload).cast("long").alias("payload_bytes"),
         warc.payload_digest(payload).alias("payload_digest")), "archived-payloads")
     # A revisit's payload is that of the response it refers to. Rows may share a response's id.
-    held = found.filter("type = 'response'").groupBy(F.col("id").alias("held")).agg(
-        F.first("payload_bytes").alias("held_bytes"), F.first("payload_digest").alias("held_digest"))
+    # Stored, so that Spark can split the join where many pages refer to one.
+    held = stored(found.filter("type = 'response'").groupBy(F.col("id").alias("held")).agg(
+        F.first("payload_bytes").alias("held_bytes"), F.first("payload_digest").alias("held_digest")), "held-payloads")
     both = found.join(held, F.col("refers_to") == F.col("held"), "left")
     return both.select("page_id", F.coalesce("payload_bytes", "held_bytes").alias("payload_bytes"),
                        F.coalesce("payload_digest", "held_digest").alias("payload_digest"),

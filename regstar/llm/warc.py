@@ -76,13 +76,15 @@ def _header(fields: dict[str, Column]) -> Column:
 
 
 def write_archives(df: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
-                   least_revisit: int = 0, segment_bytes: int = SEGMENT_BYTES, date: datetime | None = None) -> None:
+                   least_revisit: int = 0, segment_bytes: int = SEGMENT_BYTES, date: datetime | None = None,
+                   compression: str = "gzip") -> None:
     """Write a record per row of ``df`` to archives in ``folder``, which must be new.
 
     Of rows with equal payloads of at least ``least_revisit`` bytes, that with the smallest
     key holds the payload and the others refer to it. A null payload counts as empty; a
     null URL is left out. Rows that share key and payload are equal records, and rows
-    without a key refer to one that has a key, if there is any.
+    without a key refer to one that has a key, if there is any. Each task writes one archive;
+    with ``compression`` "none", one archive can be read by many tasks.
     """
 
     @F.arrow_udf("array<binary>")
@@ -129,7 +131,7 @@ def write_archives(df: DataFrame, folder: str, key: str = "page_id", url: str =
         "WARC-Segment-Total-Length": F.when(several & last, F.col("total").cast("string")),
         "Content-Type": F.when(first, "application/http; msgtype=response"),
         "Content-Length": F.octet_length("content").cast("string")})
-    rows.select(F.concat(header, F.col("content").cast("string"))).write.option("lineSep", GAP).text(folder)
+    rows.select(F.concat(header, F.col("content").cast("string"))).write.text(folder, compression, GAP)
 
 
 def _field(name: str) -> Column:
