@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstar import domain as d
+from regstar.functions.times import ntz
 
 
 def match_listing(listing: DataFrame, pattern: str = d.LANDING_PATTERN) -> DataFrame:
@@ -67,31 +68,71 @@ META_SCHEMA = ("struct<view: struct<name: string, "
 DATA_SCHEMA = "array<array<string>>"
 
 
+# What a listing of whole files holds, in batch and as a stream.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _json_text() -> Column:
+    """A file's content as text; a byte order mark at its start doesn't count."""
+    marked = F.substring("content", 1, 3) == F.lit(b"\xef\xbb\xbf")
+    return F.when(marked, F.expr("substring(content, 4)")).otherwise(F.col("content")).cast("string")
+
+
+def _problem(text: Column, parsed: Column) -> Column:
+    """Why a text isn't exactly one JSON value; NULL if it is.
+
+    A parser stops at the end of the first value and ignores what follows. Inside an array
+    only a comma or a square bracket may follow a value, inside an object only a comma or
+    a brace, so a text that is alone in both has nothing after its value.
+    """
+    alone = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & (F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))))
+    return (F.when(~F.is_valid_utf8(text), "the text is not UTF-8")
+             .when(F.trim(text) == "", "the file is blank")
+             .when(parsed.isNull(), "the JSON value is malformed, breaks off or repeats a key")
+             .when(~F.coalesce(alone, F.lit(False)), "there is text after the end of the JSON value"))
+
+
+def _parsed(files: DataFrame, root: str) -> DataFrame:
+    """file_name, modified_at, parsed and problem of whole files."""
+    texts = files.select(_relative(F.col("path"), root).alias("file_name"),
+                         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), _json_text().alias("text"))
+    parsed = texts.withColumn("parsed", F.try_parse_json("text"))
+    return parsed.withColumn("problem", _problem(F.col("text"), F.col("parsed"))).drop("text")
+
+
+def _whole_files(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+
+
+def malformed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``folder`` that would make a load abort, with what is wrong with it.
+
+    All files are checked in one run, whatever is wrong with some; nothing is loaded. Files
+    of no bytes hold no document: a load passes over them, so they are not listed.
+    """
+    root = folder.rstrip("/")
+    return _parsed(_whole_files(spark, root), root).where(F.col("problem").isNotNull()).select("file_name", "problem")
+
+
 def read_documents(spark: SparkSession, folder: str, now) -> DataFrame:
     """One bronze row per JSON document under ``folder``, kept whole as a variant.
 
-    Each file is one document (multi-line JSON); its outer object is kept as is. A
-    document that is JSON null gives a NULL raw_data. Any malformed file fails the
-    read (FAILFAST), so a load either takes every file or none. file_name is the
-    path relative to ``folder``; load_timestamp is the run's time.
+    Each file must be exactly one JSON value; a document that is JSON null gives a NULL
+    raw_data. Any other file fails the read, so a load either takes every file or none.
+    file_name is the path relative to ``folder``; load_timestamp is the run's time.
     """
-    from regstar.functions.times import ntz
-
     root = folder.rstrip("/")
-    raw = (spark.read.option("multiLine", True).option("singleVariantColumn", "raw_data")
-                .option("mode", "FAILFAST").option("recursiveFileLookup", True).json(root))
-    return document_rows(raw, root, ntz(now))
-
-
-def document_rows(raw: DataFrame, root: str, load_ts) -> DataFrame:
-    """(file_name, raw_data, load_timestamp) from a variant JSON scan of ``root``."""
-    v = F.col("raw_data")
-    return raw.select(
-        # The path comes URL-encoded; a plus sign stands for itself there.
-        _relative(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), root)
-         .alias("file_name"),
-        F.when(~F.is_variant_null(v), v).alias("raw_data"),
-        load_ts.alias("load_timestamp"))
+    return document_rows(_whole_files(spark, root), root, ntz(now))
+
+
+def document_rows(files: DataFrame, root: str, load_ts: Column) -> DataFrame:
+    """(file_name, raw_data, load_timestamp, modified_at) of whole files under ``root``."""
+    refused = F.raise_error(F.concat(F.lit("malformed document "), "file_name", F.lit(": "), "problem"))
+    document = F.when(F.col("problem").isNotNull(), refused.cast("variant")).when(
+        ~F.is_variant_null("parsed"), F.col("parsed"))
+    return _parsed(files, root).select("file_name", document.alias("raw_data"), load_ts.alias("load_timestamp"),
+                                       "modified_at")
 
 
 def append_bronze(documents: DataFrame, bronze_path: str) -> None:
