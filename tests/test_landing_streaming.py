@@ -5,10 +5,12 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from regstar.functions.times import run_time
 from regstar.plans.audit import AuditLog
 from regstar.plans.batch import Pipeline
+from regstar.plans.shared_tables import SharedTables
 from regstar.sources import landing
 from regstar.streaming import arrivals
 from tests.helpers import rows_of, vehicle
@@ -61,6 +63,32 @@ def test_malformed_file_aborts_the_load(spark, scratch):
     assert not os.path.exists(os.path.join(target, "_SUCCESS"))
 
 
+#: Made-up file contents: those that are one JSON value, and those that aren't.
+SOUND = {"plain": '{"a": [1, 2]}', "spaced": ' \n{"a": 1}\n ', "null": "null", "mark": '\ufeff{"a": 1}', "number": "3",
+         "brackets": '{"a": "]}"}'}
+BROKEN = {"cut": '{"a": [1, 2]', "bracket": '{"a": [1]}]', "brace": '{"a": 1}}', "two": '{"a": 1}{"b": 2}',
+          "listed": '{"a": 1}, "b"', "keyed": '{"a": 1}, "b": 2', "word": '{"a": 1} x', "note": '{"a": 1} // x',
+          "blank": " \n", "comma": '{"a": 1},', "closed": '{"a": 1}],[2', "tab": '{"a": "\t"}', "bytes": b'{"a": "\xff"}'}
+
+
+def test_malformed_documents_are_all_listed_and_each_aborts_a_load(spark, scratch):
+    for name, content in (SOUND | BROKEN).items():
+        for folder in ("all", name):
+            os.makedirs(os.path.join(scratch, folder), exist_ok=True)
+            with open(os.path.join(scratch, folder, f"{name}.json"), "wb") as file:
+                file.write(content if isinstance(content, bytes) else content.encode())
+    found = landing.malformed_documents(spark, os.path.join(scratch, "all")).collect()
+    assert {r["file_name"] for r in found} == {f"{name}.json" for name in BROKEN} and all(r["problem"] for r in found)
+    for name in SOUND:
+        assert landing.read_documents(spark, os.path.join(scratch, name), run_time()).count() == 1
+        landing.append_bronze(landing.read_documents(spark, os.path.join(scratch, name), run_time()), f"{scratch}/bronze")
+    for name in BROKEN:
+        with pytest.raises(Exception, match=f"malformed document {name}.json"):
+            landing.append_bronze(landing.read_documents(spark, os.path.join(scratch, name), run_time()),
+                                  f"{scratch}/bronze")
+    assert spark.read.parquet(f"{scratch}/bronze").count() == len(SOUND)
+
+
 def _batch_fact(spark, folder):
     bronze = landing.read_documents(spark, folder, run_time())
     return Pipeline.from_bronze(bronze).fact.drop("silver_load_ts", "gold_loaded_at")
@@ -81,11 +109,38 @@ def test_refresh_on_arrival_equals_batch_and_survives_replay(spark, scratch):
     run = "EVENT_DRIVEN_PIPELINE_RUN"
     assert [(r["audit_id"], r["file_name"]) for r in audit] == [(1, "a.json"), (2, run), (3, "b.json"), (4, run)]
     assert audit[0]["records_loaded"] == len(DOC_A) and audit[3]["records_loaded"] == fact.count()
-    handler = arrivals.Refresh(work)
-    bronze_before = spark.read.parquet(os.path.join(work, "bronze")).count()
-    handler(spark.read.parquet(os.path.join(work, "bronze")).limit(0).drop("run_id"), 1)
-    assert spark.read.parquet(os.path.join(work, "bronze")).count() == bronze_before
-    assert spark.read.parquet(os.path.join(work, "audit")).count() == 4
+    arrivals.Refresh(work)(landing.read_documents(spark, land, run_time()), 1)  # nothing new: no run
+    assert AuditLog(spark, os.path.join(work, "audit")).rows().count() == 4
+
+
+def _files(folder):
+    return {os.path.join(at, name): os.path.getmtime(os.path.join(at, name))
+            for at, _, names in os.walk(folder) for name in names}
+
+
+def test_a_lost_checkpoint_and_a_stop_after_publication_lose_and_repeat_nothing(spark, scratch):
+    land, work = (os.path.join(scratch, p) for p in ("landing", "work"))
+    _write(land, "a.json", DOC_A)
+    arrivals.refresh_on_arrival(spark, land, work, f"{scratch}/first").awaitTermination()
+
+    class Stopping(arrivals.Refresh):
+        def record(self, spark, tables):
+            if len(tables.commits()) == 2:
+                raise RuntimeError("stopped")  # made up: the process ends before the audit row
+
+    _write(land, "b.json", DOC_B)
+    with pytest.raises(StreamingQueryException):
+        arrivals.refresh_on_arrival(spark, land, work, f"{scratch}/second", handler=Stopping(work)).awaitTermination()
+    assert [tuple(r)[:3] for r in arrivals.run_history(spark, work).collect()] == [(1, 1, 1)]
+    published = _files(os.path.join(work, "runs"))
+    arrivals.refresh_on_arrival(spark, land, work, f"{scratch}/second").awaitTermination()
+    assert _files(os.path.join(work, "runs")) == published
+    fact = arrivals.published_table(spark, work, "fact").drop("silver_load_ts", "gold_loaded_at")
+    assert rows_of(fact.collect()) == rows_of(_batch_fact(spark, land).collect())
+    history = arrivals.run_history(spark, work).orderBy("run").collect()
+    assert [tuple(r)[:3] for r in history] == [(1, 1, 1), (2, 1, 2)] and history[1]["fact_rows"] == fact.count()
+    names = [r["file_name"] for r in AuditLog(spark, f"{work}/audit").rows().orderBy("audit_id").collect()]
+    assert names == ["a.json", "EVENT_DRIVEN_PIPELINE_RUN", "b.json", "EVENT_DRIVEN_PIPELINE_RUN"]
 
 
 def test_document_stream_delivers_each_file_once(spark, scratch):
@@ -160,7 +215,7 @@ def test_a_replay_after_a_half_written_batch_keeps_every_document(spark, scratch
     _write(land, "a.json", DOC_A)
     _write(land, "b.json", DOC_B)
     batch = landing.read_documents(spark, land, run_time())
-    batch.where("file_name = 'a.json'").write.parquet(os.path.join(work, "bronze", "run_id=0"))
+    SharedTables(spark, work).stage({"bronze": batch.where("file_name = 'a.json'")})
     arrivals.Refresh(work)(batch, 0)
     fact = arrivals.published_table(spark, work, "fact").drop("silver_load_ts", "gold_loaded_at")
     assert rows_of(fact.collect()) == rows_of(_batch_fact(spark, land).collect())
@@ -173,8 +228,9 @@ def test_a_failed_blocking_test_holds_back_publication(spark, scratch):
     arrivals.Refresh(work, blocking_tests=("range_positive",))(batch, 0)
     assert arrivals.published_run(spark, work) is None
     assert AuditLog(spark, os.path.join(work, "audit")).has_run(0)
-    arrivals.Refresh(work)(batch, 1)
-    assert arrivals.published_run(spark, work) == os.path.join(work, "runs", "1")
+    _write(scratch, "landing/b.json", DOC_B)
+    arrivals.Refresh(work)(landing.read_documents(spark, os.path.join(scratch, "landing"), run_time()), 1)
+    assert arrivals.published_run(spark, work).startswith(os.path.join(work, "runs"))
 
 
 def test_exports_are_reconciled_with_their_loads(spark):
