@@ -113,8 +113,13 @@ def star_from_stage(stage: DataFrame, master_counts: DataFrame) -> DataFrame:
     Its attributes are those of the dimension rows it would find, or NULL where a part
     of the natural key is NULL and nothing matches.
     """
+    return star_from_profile(stage_profile(stage), stage, master_counts)
+
+
+def star_from_profile(profile: DataFrame, places: DataFrame, master_counts: DataFrame) -> DataFrame:
+    """``star_from_stage`` from the stage's profile and any frame that holds all its locations."""
     place = MATCH_KEYS["master_geography"][1]
-    twice = (stage.where(F.coalesce("census_tract_2020", F.lit("")) == "")
+    twice = (places.where(F.coalesce("census_tract_2020", F.lit("")) == "")
                   .groupBy(match_key(place()).alias("key"))
                   .agg(F.count_distinct(F.col("census_tract_2020").isNull()).alias("matches"))
                   .select(F.lit("dim_geography").alias("master"), "key", "matches"))
@@ -122,7 +127,6 @@ def star_from_stage(stage: DataFrame, master_counts: DataFrame) -> DataFrame:
     keys = {"master_make_model": MATCH_KEYS["master_make_model"][1], "master_geography": place,
             "dim_geography": place}
     several = master_counts.unionByName(twice).where((F.col("matches") > 1) & F.col("master").isin(*keys))
-    profile = stage_profile(stage)
     asked = F.array(*[F.struct(F.lit(n).alias("master"), match_key(k()).alias("key")) for n, k in keys.items()])
     groups = [c for c in profile.columns if c not in MEASURES]
     counted = (profile.select("*", F.inline(asked)).join(several, ["master", "key"], "left").groupBy(*groups)

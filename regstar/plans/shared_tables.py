@@ -136,6 +136,10 @@ class SharedTables:
         """Append to several tables at once; False if that was done before under this key."""
         return self.find(key) is None and self.commit(key, self.stage(tables), about)
 
+    def staged(self, name: str, staged: Staged) -> DataFrame:
+        """One table's rows of a staged batch alone."""
+        return self.spark.read.parquet(f"{self.root}/{name}/batch={staged.batch}")
+
     def read(self, name: str, *also: Staged) -> DataFrame | None:
         """A table's rows, with those of staged batches; None if it has had none yet.
 
