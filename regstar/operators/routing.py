@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from regstar import domain as d
 from regstar.functions.numbers import pct
+from regstar.functions.text import row_text
 
 
 def intent_columns(text: Column,
@@ -79,3 +80,17 @@ def question_followups(questions: DataFrame) -> DataFrame:
           for a, following in d.SUGGESTED_FOLLOWUPS.items() for b in following])
     return pairs.select("intent", "next_intent", "followups", "sessions",
                         pct(F.col("followups"), every).alias("pct_of_intent"), suggested.alias("suggested"))
+
+
+def answer_questions(questions: DataFrame, answers: dict[str, DataFrame]) -> DataFrame:
+    """Every question with each row of its intent's answer, as text: (question_id, intent, answer).
+
+    ``answers`` has the canned query's result by intent. Each is computed once, whatever
+    the number of questions. An answer without rows gives one row with a NULL answer.
+    """
+    rows = None
+    for name, answer in answers.items():
+        told = answer.select(F.lit(name).alias("_intent"), row_text(answer).alias("answer"))
+        rows = told if rows is None else rows.unionByName(told)
+    routed = route_questions(questions).select("question_id", "intent")
+    return routed.join(rows, F.col("intent") == F.col("_intent"), "left").select("question_id", "intent", "answer")

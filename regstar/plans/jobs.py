@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regstar import domain as d
 from regstar.functions.times import run_time
-from regstar.operators import cleanse, history, masters, metrics, overlap, quality, ranges, routing, serving
+from regstar.operators import (cleanse, history, masters, metrics, overlap, quality, ranges, recalls, routing, serving,
+                               summaries, vin_repair)
 from regstar.plans import publish
 from regstar.plans.audit import AuditLog
 from regstar.plans.batch import Pipeline
@@ -338,6 +339,20 @@ def route_questions(spark: SparkSession, folder: str) -> DataFrame:
     return routing.route_questions(tables.read_table(spark, folder, tables.CHAT_QUESTIONS))
 
 
+def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every chat question with the rows of the canned query it is routed to."""
+    p = _stored(spark, folder, "stage")
+    share = p.mart("agg_market_share")
+    answers = {"yoy_growth": serving.yoy_growth_trend(p.mart("agg_yoy_growth")),
+               "bev_vs_phev": serving.bev_vs_phev_penetration(share),
+               "tesla_market_share": serving.tesla_vs_others(share, d.HOME_STATE),
+               "cafv_eligibility": serving.cafv_eligibility_breakdown(p.mart("agg_cafv_eligibility")),
+               "regional_adoption": serving.regional_adoption(p.mart("agg_regional_adoption"), 10),
+               "trending_models": serving.trending_models(p.mart("agg_model_trends"), 2022, 10),
+               "total_overview": serving.total_overview(p.star)}
+    return routing.answer_questions(tables.read_table(spark, folder, tables.CHAT_QUESTIONS), answers)
+
+
 def intent_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Routed questions per day and intent."""
     return routing.intent_counts(tables.read_table(spark, folder, tables.CHAT_QUESTIONS))
@@ -398,6 +413,36 @@ def registrations_by_utility(spark: SparkSession, folder: str) -> DataFrame:
     return serving.registrations_by_utility(_p(spark, folder).stage)
 
 
+def overlap_from_summaries(spark: SparkSession, folder: str, k: int = d.OVERLAP_MIN_GROUP) -> DataFrame:
+    """Estimated overlap of each campaign with each county, from stored summaries alone."""
+    ws = workspace.new_workspace(spark, "summaries")
+    partner = tables.read_table(spark, folder, tables.PARTNER_VINS)
+    summaries.summarize(partner, "campaign_id").write.parquet(f"{ws}/partner")
+    summaries.summarize(_p(spark, folder).stage, "county").write.parquet(f"{ws}/register")
+    counties = summaries.combined(spark.read.parquet(f"{ws}/register"), "county")
+    return summaries.estimated_overlap(spark.read.parquet(f"{ws}/partner"), counties, k)
+
+
+# corrections and notices
+def recall_vehicles(spark: SparkSession, folder: str, campaign: str = "RECALL_NOTICE_07") -> DataFrame:
+    """Vehicles on a campaign's recall list; prefixes that no vehicle has are stored beside the register."""
+    ws = workspace.new_workspace(spark, "recall")
+    recalls.store_register(_p(spark, folder).stage, f"{ws}/register")
+    listed = recalls.recall_list(tables.read_table(spark, folder, tables.PARTNER_VINS), campaign)
+    recalls.prefixes_without_vehicles(spark, f"{ws}/register", listed).write.parquet(f"{ws}/without_vehicles")
+    return recalls.recalled_vehicles(spark, f"{ws}/register", listed)
+
+
+def repair_by_vin(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections by VIN prefix; the corrected stage is stored beside the original."""
+    ws = workspace.new_workspace(spark, "repair")
+    stage = _p(spark, folder).store(ws, ("stage",)).stage
+    vin_repair.usual_values(stage).write.parquet(f"{ws}/usual_values")
+    usual = spark.read.parquet(f"{ws}/usual_values")
+    vin_repair.repaired_stage(stage, usual).write.parquet(f"{ws}/repaired_stage")
+    return vin_repair.vin_corrections(stage, usual)
+
+
 # audit
 def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact once as one run, record its audit row, and replay the record.

@@ -14,9 +14,10 @@ stopped being a vehicle's winner), ``counts`` (signed), ``values`` (of the maste
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regstar.functions.text import row_text
 from regstar.functions.times import run_time
 from regstar.operators import marts
 from regstar.operators.cleanse import DEDUP_ORDER, dedup_winners, stage_from_winners
@@ -28,12 +29,6 @@ from regstar.plans.shared_tables import SharedTables, Staged
 PROFILE = [*LOOKUP_ATTRIBUTES, "model_year", "is_wa_record"]
 
 
-def row_text(df: DataFrame) -> Column:
-    """A row's columns as text: fractions with two decimals, everything else as it prints."""
-    return F.array(*[F.col(c).cast("decimal(38,2)").cast("string") if kind.startswith(("double", "decimal"))
-                     else F.col(c).cast("string") for c, kind in df.dtypes])
-
-
 def differences(before: DataFrame | None, after: DataFrame) -> DataFrame:
     """(mart_name, change, mart_row) that turn one multiset of mart rows into the other."""
     both = after.withColumn("_times", F.lit(1))

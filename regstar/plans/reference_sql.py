@@ -456,6 +456,26 @@ OVERLAP_VEHICLES_BY_COUNTY = """SELECT county, region_group, overlap_count,
         WHERE s.vin_partial IN (SELECT vin_partial FROM partner_vins)
         GROUP BY ALL HAVING count(*) >= 5)"""
 
+RECALL_VEHICLES = """SELECT dol_vehicle_id, vin_partial, make, model, model_year, county, city, state_code, zip_code
+  FROM stage WHERE trim(vin_partial) <> '' AND upper(trim(vin_partial)) IN (
+    SELECT upper(trim(vin_partial)) FROM partner_vins WHERE campaign_id = 'RECALL_NOTICE_07')"""
+
+REPAIR_BY_VIN = """SELECT dol_vehicle_id, field, old_value, new_value, agreeing_vehicles
+  FROM (SELECT s.vin_partial, s.dol_vehicle_id, unnest([
+          {'field': 'make', 'old_value': s.make}, {'field': 'model', 'old_value': s.model},
+          {'field': 'model_year', 'old_value': CAST(s.model_year AS VARCHAR)},
+          {'field': 'ev_type_full', 'old_value': s.ev_type_full}], recursive := true) FROM stage s)
+  JOIN (SELECT vin_partial, field, value AS new_value, vehicles AS agreeing_vehicles
+        FROM (SELECT *, sum(vehicles) OVER (PARTITION BY vin_partial, field) AS every
+              FROM (SELECT vin_partial, field, value, count(*) AS vehicles
+                    FROM (SELECT vin_partial, unnest([
+                            {'field': 'make', 'value': make}, {'field': 'model', 'value': model},
+                            {'field': 'model_year', 'value': CAST(model_year AS VARCHAR)},
+                            {'field': 'ev_type_full', 'value': ev_type_full}], recursive := true) FROM stage)
+                    WHERE value NOT IN ('', 'UNKNOWN') AND vin_partial <> '' GROUP BY ALL))
+        WHERE 2 * vehicles > every) USING (vin_partial, field)
+  WHERE old_value IS DISTINCT FROM new_value"""
+
 ROUTE_QUESTIONS = None  # built below from the keyword lists
 
 INTENT_COUNTS = None

@@ -6,8 +6,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from regstar.functions.text import row_text
 from regstar.plans.batch import MART_NAMES, Pipeline
-from regstar.plans.mart_store import MartStore, differences, row_text
+from regstar.plans.mart_store import MartStore, differences
 from tests.helpers import flat_frame, vehicle
 
 
