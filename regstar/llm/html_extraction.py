@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -73,8 +74,18 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open: list[Element] = [self.root]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
+        self.scopes = [0]  # places of open elements that shield what is outside them
         self.links = 0
 
+    def _close(self, place: int) -> None:
+        """Close the open element at this place with all inside it."""
+        while len(self.open) > place:
+            tag = self.open.pop().tag
+            self.places[tag].pop()
+            if tag in SCOPES:
+                self.scopes.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         top = self.open[-1]
         if tag in INLINE or tag in VOID:
@@ -89,7 +100,7 @@ class PageTree(HTMLParser):
         self.links = 0
         named = dict(attrs)
         dropped = (tag in DROPPED
-                   or tag == "header" and not any(e.tag in ("article", "main") for e in self.open)
+                   or tag == "header" and not (self.places["article"] or self.places["main"])
                    or (named.get("role") or "").lower() in DROPPED_ROLES
                    or "hidden" in named or named.get("aria-hidden") == "true")
         element = Element(tag, dropped, self.open[-1])
@@ -98,29 +109,25 @@ class PageTree(HTMLParser):
         element.marked = (tag in ("form", "fieldset") or (named.get("role") or "").lower() == "form"
                           or tag not in ("html", "body") and (element.comments or bool(DROPPED_NAMES.search(names))))
         self.open[-1].parts.append(element)
+        self.places[tag].append(len(self.open))
+        if tag in SCOPES:
+            self.scopes.append(len(self.open))
         self.open.append(element)
 
     def _end_before(self, tag: str) -> None:
         """Close what the new block ends without saying so: an open paragraph, item or cell."""
         ends = ENDS.get(tag, set()) | {"p"}
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in ends:
-                del self.open[k:]
-                return self._end_before(tag)
-            if self.open[k].tag in SCOPES:
-                return None
-        return None
+        while (last := max((self.places[t][-1] for t in ends if self.places[t]), default=-1)) >= max(1, self.scopes[-1]):
+            self._close(last)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = 0
         if tag in INLINE or tag in VOID:
             return
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                self.links = 0
-                return
+        if self.places[tag]:
+            self._close(self.places[tag][-1])
+            self.links = 0
 
     def handle_data(self, data: str) -> None:
         top = self.open[-1]

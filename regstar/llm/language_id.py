@@ -13,19 +13,19 @@ that of one pass over the whole text.
 
 from __future__ import annotations
 
-import re
 import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regstar.llm.word_tables import WordNumbers, kept, slices
 
 UNDETERMINED = "und"
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 FEATURES = 1 << 18
 BLOCK = 64
 #: Distinct words that a worker remembers before it starts afresh; bounds its memory.
@@ -33,7 +33,7 @@ MOST_WORDS = 250_000
 
 
 def words_of(text: str) -> list[str]:
-    """Runs of letters, in lower case."""
+    """Runs of letters with their marks, in lower case."""
     return WORD.findall(text.lower())
 
 
@@ -180,19 +180,25 @@ def fit(texts: list[str], labels: list[str], seed: int = 7, passes: int = 6,
 
 
 def fit_languages(df: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                  per_language: int = 400, most_chars: int = 20_000) -> LanguageModel:
+                  per_language: int = 400, most_chars: int = 20_000,
+                  most_languages: int = 1000) -> LanguageModel:
     """Fit a model on at most ``per_language`` distinct labelled texts of each language.
 
-    The sample is drawn by a hash of the key among texts of at most ``most_chars``
-    characters, which bounds what reaches the driver. Without labelled rows the model
-    has no labels and finds every text undetermined.
+    The sample is drawn by a hash of the key. Of a text longer than ``most_chars``, a part
+    of that length is learned from, which bounds what reaches the driver; more than
+    ``most_languages`` languages raise an error for the same reason. Without labelled rows
+    the model has no labels and finds every text undetermined.
     """
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = rows.filter("lang is not null and text is not null")
     draw = F.pmod(F.xxhash64("key"), F.lit(1_000_000_007)) / 1_000_000_007
+    if rows.select("lang").distinct().limit(most_languages + 1).count() > most_languages:
+        raise ValueError(f"more than {most_languages} languages")
+    begin = 1 + F.pmod(F.xxhash64(F.lit("part"), "key"), F.greatest(F.length("text") - most_chars, F.lit(0)) + 1)
+    rows = rows.withColumn("text", F.substring("text", begin.cast("int"), F.lit(most_chars)))
     share = rows.groupBy("lang").agg((4 * per_language / F.count("*")).alias("share"))
-    drawn = (rows.join(F.broadcast(share.limit(1000)), "lang").withColumn("draw", draw)
-                 .filter((F.col("draw") < F.col("share")) & (F.length("text") <= most_chars))
+    drawn = (rows.join(F.broadcast(share), "lang").withColumn("draw", draw)
+                 .filter(F.col("draw") < F.col("share"))
                  .groupBy("lang", "text").agg(F.min("draw").alias("draw")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     sample = drawn.withColumn("rank", rank).filter(F.col("rank") <= per_language).select("text", "lang").collect()

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -161,3 +162,31 @@ def test_parts_become_placeholders_with_token_counts(spark):
     assert [(a["uri"], a["tokens"]) for a in row["attachments"]] == [("i.png", 4), ("a.wav", 63), ("d.pdf", 1536)]
     for a in row["attachments"]:
         assert row["formatted"][a["start"]:].startswith(f"<|{a['type']}_{a['number']}|>")
+
+
+@pytest.mark.parametrize("page, lines", [
+    ("<center>" * 100_000 + "x", 1), ("<p>x<div>" + "<center>" * 100_000 + "</q></li>" * 10_000, 1),
+    ("<div><p>x" * 50_000, 50_000)])
+def test_badly_nested_pages_take_linear_time(page, lines):
+    started = time.process_time()
+    assert html_extraction.main_text(page) == "\n".join("x" * lines)
+    assert time.process_time() - started < 20  # a scan of all open elements for each tag takes minutes
+
+
+def test_words_keep_their_marks_and_need_a_letter():
+    assert language_id.words_of("\u00bd \u00b2 7 \u0939\u093f\u0928\u094d\u0926\u0940 na\u00efve") == [
+        "\u0939\u093f\u0928\u094d\u0926\u0940", "na\u00efve"]
+
+
+def test_a_language_with_only_long_texts_is_learned(spark):
+    """Made-up languages: one of short texts, one of very long ones."""
+    rows = [(k, "aba bab abba baab " * 9, "short") for k in range(20)]
+    rows += [(k, "xyx yxy xyyx yxxy " * 3000, "long") for k in range(20, 24)] + [(99, None, "long"), (98, "", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_languages(df)
+    assert model.labels == ["long", "short"]
+    asked = spark.createDataFrame([(1, "bab abba"), (2, "yxy xyyx " * 50_000), (3, "\u00bd"), (4, None)], "k long, text string")
+    found = {r["k"]: r["lang_pred"] for r in language_id.with_language(asked, model).collect()}
+    assert found == {1: "short", 2: "long", 3: "und", 4: "und"}
+    with pytest.raises(ValueError, match="more than 1 languages"):
+        language_id.fit_languages(df, most_languages=1)
