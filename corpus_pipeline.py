@@ -30,12 +30,13 @@ def with_place(docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told, as they hold no words."""
+    """Drop documents whose language can't be told, as they hold no words, and name the language of the others."""
     model = language_id.fit_languages(docs)
     if not model.labels:  # nothing to learn from: only texts without letters are known to hold no words
-        return docs.filter(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     told = language_id.with_language(docs, model, lang="__lang", score="__share")
-    return told.filter(F.col("__lang") != language_id.UNDETERMINED).select(docs.columns)
+    told = told.filter(F.col("__lang") != language_id.UNDETERMINED)
+    return told.withColumn("lang", F.coalesce("lang", "__lang")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
