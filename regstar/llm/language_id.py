@@ -269,7 +269,8 @@ def with_language(df: DataFrame, model: LanguageModel, text: str = "text",
         return pa.StructArray.from_arrays([pa.array(found[0], pa.string()), pa.array(found[1], pa.float64())],
                                           ["lang", "score"])
 
-    made = df.withColumn("__language", of(F.col(text)))
+    # Else Spark labels the texts once more for a filter on the language.
+    made = df.withColumn("__language", of.asNondeterministic()(F.col(text)))
     return (made.withColumn(lang, F.col("__language.lang")).withColumn(score, F.col("__language.score"))
                 .drop("__language"))
 
