@@ -12,7 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from regstar.functions.times import ntz, run_time
 from regstar.operators.fact import FACT_COLUMNS
@@ -24,6 +23,15 @@ MIGRATED_TABLES = ["fact_registrations", "dim_vehicle", "dim_geography", "agg_yo
                    "agg_regional_adoption"]
 
 
+# The fact's columns and types. Files can't tell them all: an empty fact has no files, and a
+# year taken from a folder's name would be read as a shorter integer.
+FACT_SCHEMA = """
+    dol_vehicle_id string, vin_partial string, date_key bigint, vehicle_key bigint, geo_key bigint, utility_key bigint,
+    electric_range_miles bigint, is_range_unknown boolean, base_msrp_usd double, is_msrp_unknown boolean,
+    is_wa_record boolean, vehicle_latitude double, vehicle_longitude double, legislative_district bigint,
+    bronze_row_hash string, source_file string, silver_load_ts timestamp_ntz, gold_loaded_at timestamp_ntz"""
+
+
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Write ``df`` and return the number of rows written."""
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -104,16 +112,14 @@ def write_by_year(fact: DataFrame, folder: str) -> None:
     Rows are first brought together by year, and large years split among tasks, so that
     a year becomes a few files of even size.
     """
-    fact.hint("rebalance", "date_key").write.mode("overwrite").partitionBy("date_key").parquet(folder)
+    rows = fact.hint("rebalance", "date_key").write.mode("overwrite")
+    # Years that no longer occur go too, whatever the session's overwrite mode is.
+    rows.option("partitionOverwriteMode", "static").partitionBy("date_key").parquet(folder)
 
 
 def read_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The fact stored by ``write_by_year``; a filter on date_key reads those years' files only."""
-    stored = spark.read.parquet(folder)
-    # The year comes from folder names, which Spark would read as a shorter integer.
-    types = {f.name: f.dataType for f in stored.schema} | {"date_key": LongType()}
-    schema = StructType([StructField(c, types[c]) for c in FACT_COLUMNS])
-    return spark.read.schema(schema).parquet(folder).select(*FACT_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).parquet(folder).select(*FACT_COLUMNS)
 
 
 def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:

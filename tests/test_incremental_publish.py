@@ -98,6 +98,10 @@ def test_the_fact_stored_by_year_comes_back_whole(spark, data_dir, scratch):
     year = back.where("date_key = 2020")
     assert rows_of(year.collect()) == rows_of(fact.where("date_key = 2020").collect())
     assert "PartitionFilters: [isnotnull(date_key" in plan_of(year)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    publish.write_by_year(fact.limit(0), f"{scratch}/fact")
+    spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert publish.read_by_year(spark, f"{scratch}/fact").collect() == []
     fact.unpersist()
 
 
