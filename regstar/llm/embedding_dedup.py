@@ -6,24 +6,26 @@ refined by joining the neighbours of each vector with one another. Where a whole
 above the threshold the list is saturated and grows, up to a limit. Links above the
 threshold connect vectors into groups.
 
-After every round the groups are audited: vectors are drawn and compared with all others
-until enough links have been seen, and rounds go on until the wanted share of them lies
-within groups. If it never does, all vectors are compared. Small tables are compared as a
-whole at once. Only two saturated lists can both lack a link, so their vectors are compared
-with one another. Links that such comparisons find between groups join them.
-
-Inside a group every pair is
-compared in blocks, so each vector's number of links is exact, however many there are.
+The recall is measured while searching: noisy copies of some vectors are planted in the
+table, each linked to its original by construction, and rounds go on until the wanted share
+of them is found. This costs the same however rare links are. The copies leave before
+groups are formed.
+
+Only two saturated lists can both lack a link that the search met. So groups that hold such
+lists are compared with their neighbouring groups, where their angles allow a link.
+
+Inside a group every pair is compared in blocks, so each vector's number of links is exact,
+however many there are. This work grows with the square of a group's distinct vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regstar.llm.components import components
@@ -131,54 +133,27 @@ def _joined_lists(edges: DataFrame, units: DataFrame, floor: float, most: int) -
                  .groupBy("id").applyInArrow(compare, _EDGES))
 
 
-def _links_between(asked: DataFrame, grouped: DataFrame, threshold: float) -> DataFrame:
-    """(component, other, links): links of the asked vectors by the groups at both ends, compared with all of ``grouped``.
+def _planted(units: DataFrame, threshold: float, number: int, seed: int) -> DataFrame:
+    """(id, unit): noisy copies of ``number`` vectors under ids of their own, each linked to its original."""
 
-    Links within groups are counted in rows of component 0 and other 0. Only the asked vectors are sent to the tasks.
-    """
-    drawn = asked.select("id", "component", "unit").toArrow().combine_chunks()
-    ids, own = (drawn.column(c).to_numpy() for c in ("id", "component"))
-    units = _matrix(pa.concat_arrays(drawn.column("unit").chunks)) if len(ids) else None
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        within = 0
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows if len(ids) else 0, BLOCK):
-                part = batch.slice(at, BLOCK)
-                row, column = np.nonzero(_matrix(part.column(2)) @ units.T >= threshold)
-                other = part.column(0).to_numpy()[row] != ids[column]
-                ends = np.stack([part.column(1).to_numpy()[row[other]], own[column[other]]])
-                apart = ends[0] != ends[1]
-                within += int((~apart).sum())
-                pairs, links = np.unique(ends[:, apart], axis=1, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), pa.array(links)],
-                                                 ["component", "other", "links"])
-        yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (0, 0, within)],
-                                         ["component", "other", "links"])
-
-    found = grouped.select("id", "component", "unit").mapInArrow(compare, "component long, other long, links long")
-    return stored(found.groupBy("component", "other").agg(F.sum("links").alias("links")), "links-between-groups")
-
-
-def _audit(asked: DataFrame, grouped: DataFrame, threshold: float, first: int, at_once: int,
-           enough: Callable[[int, int], bool]) -> tuple[DataFrame | None, int, int, bool]:
-    """Compare more and more of the asked vectors until ``enough`` (links, links within groups) have been seen.
-
-    Returns the links between groups, both counts, and whether all vectors were compared.
-    """
-    size = asked.count()
-    draw = F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(size))
-    joining, links, within, low, step = None, 0, 0, 0, size if size <= at_once else first
-    while low < size:
-        found = _links_between(asked.filter((draw >= low) & (draw < low + step)), grouped, threshold)
-        row = found.agg(F.sum("links"), F.sum(F.when(F.col("component") == F.col("other"), F.col("links")))).first()
-        links, within = links + (row[0] or 0), within + (row[1] or 0)
-        ends = found.filter("component != other").select("component", "other")
-        joining = ends if joining is None else joining.union(ends)
-        low, step = low + step, min(4 * step, at_once)
-        if enough(links, within):
-            break
-    return joining, links, within, low >= size
+            if not batch.num_rows:
+                continue
+            units = _matrix(batch.column(1))
+            rng = np.random.default_rng([seed, len(units)])
+            noise = rng.standard_normal(units.shape)
+            noise -= (noise * units).sum(axis=1, keepdims=True) * units
+            size = np.linalg.norm(noise, axis=1, keepdims=True)
+            cosine = np.where(size > 1e-6, rng.uniform(threshold + 1e-9, 1, size.shape), 1)
+            made = cosine * units + np.sqrt(1 - cosine ** 2) * noise / np.maximum(size, 1e-6)
+            ends = np.arange(len(made) + 1, dtype=np.int32) * made.shape[1]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, pa.array(made.ravel()))],
+                                             ["id", "unit"])
+
+    drawn = units.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(number)
+    named = drawn.select(F.xxhash64(F.lit("planted"), "id").alias("id"), "unit").dropDuplicates(["id"])
+    return stored(named.join(units, "id", "left_anti").mapInArrow(copy, "id long, unit array<double>"), "planted-vectors")
 
 
 def _grouped(units: DataFrame, links: DataFrame) -> DataFrame:
@@ -188,40 +163,93 @@ def _grouped(units: DataFrame, links: DataFrame) -> DataFrame:
                        .select("id", "unit", F.coalesce("component", "id").alias("component")), "grouped-vectors")
 
 
-def linked_groups(units: DataFrame, threshold: float = 0.95, most: int = 8, orders: int = 8, rounds: int = 5,
-                  wanted: float = 0.99, audited: int = 500, least_links: int = 1000, at_once: int = 1 << 16,
-                  seed: int = 11) -> DataFrame:
-    """(id, unit, component): groups of linked vectors, refined until they hold the ``wanted`` share of links.
+def _angle(a: str, b: str) -> Column:
+    """Angle between two columns of unit vectors."""
+    cosine = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda t, x: t + x)
+    return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))
+
+
+def _bridges(dense: DataFrame, threshold: float, most: int, orders: int, seed: int) -> DataFrame:
+    """(id, near): links between groups of vectors with saturated lists, at least one for each two blocks that have any.
+
+    Each group is described by one of its vectors and the widest angle to it. Groups whose
+    descriptions are neighbours are compared, without the vectors that are too far from
+    the other group, in pairs of blocks.
+    """
+    wide = float(np.arccos(threshold)) + 1e-6
+    side = 2 * BLOCK
+    chosen = dense.groupBy("component").agg(F.min_by("unit", "id").alias("centre"))
+    reach = (dense.join(chosen, "component").groupBy("component").agg(F.max(_angle("unit", "centre")).alias("reach")))
+    chosen = stored(chosen.join(reach, "component"), "dense-groups")
+    first = chosen.first()
+    centres = chosen.select(F.col("component").alias("id"), F.col("centre").alias("unit"))
+    near = _first_lists(centres, len(first["centre"]) if first else 1, orders, 4 * most, seed)
+    near = stored(near.union(_joined_lists(near, centres, -1.0, most)), "neighbouring-groups")
+    near = near.union(near.select("near", "id", "likeness")).select("id", "near").distinct()
+    own = chosen.select(F.col("component").alias("id"), F.col("reach").alias("own_reach"))
+    other = chosen.select(F.col("component").alias("near"), F.col("centre").alias("other"), "reach")
+    reached = (dense.withColumnRenamed("id", "vector").join(near.join(own, "id").join(other, "near"),
+                                                            F.col("component") == F.col("id"))
+                    .filter(_angle("unit", "other") <= F.col("reach") + wide)
+                    .select(F.least("id", "near").alias("low"), F.greatest("id", "near").alias("high"),
+                            (F.col("id") < F.col("near")).alias("lower"), "vector", "unit"))
+    reached = stored(reached, "vectors-near-other-groups")
+    parts = reached.groupBy("low", "high").agg(
+        *[F.ceil(F.count(F.when(F.col("lower") == is_low, 1)) / side).alias(name)
+          for name, is_low in (("low_parts", True), ("high_parts", False))]).filter("low_parts > 0 and high_parts > 0")
+    drawn = F.xxhash64("vector")
+    own_part = F.pmod(drawn, F.when(F.col("lower"), F.col("low_parts")).otherwise(F.col("high_parts")))
+    met = F.explode(F.sequence(F.lit(0), F.when(F.col("lower"), F.col("high_parts")).otherwise(F.col("low_parts")) - 1))
+    dealt = reached.join(parts, ["low", "high"]).withColumn("own_part", own_part).withColumn("met", met)
+    dealt = dealt.select("low", "high", F.when(F.col("lower"), F.col("own_part")).otherwise(F.col("met")).alias("row"),
+                         F.when(F.col("lower"), F.col("met")).otherwise(F.col("own_part")).alias("column"),
+                         "lower", "vector", "unit")
+
+    def compare(group: pa.Table) -> pa.Table:
+        lower = group.column("lower").to_numpy()
+        ids, units = group.column("vector").to_numpy(), _matrix(group.column("unit").combine_chunks())
+        row, column = np.nonzero(units[lower] @ units[~lower].T >= threshold)
+        return pa.table({"id": ids[lower][row[:1]], "near": ids[~lower][column[:1]]})
+
+    return dealt.groupBy("low", "high", "row", "column").applyInArrow(compare, "id long, near long")
+
+
+def linked_groups(units: DataFrame, threshold: float = 0.95, most: int = 8, orders: int = 8, rounds: int = 8,
+                  wanted: float = 0.99, planted: int = 1000, seed: int = 11) -> tuple[DataFrame, float]:
+    """(id, unit, component) and the recall: groups of linked vectors, refined until the ``wanted`` recall.
 
     Lists hold neighbours within two steps of the threshold angle, as only those can lead
     to a link. A round adds new random orders, which find pairs that stand alone, and
-    joins the neighbours of neighbours, which completes groups. ``at_once`` vectors are
-    sent to the tasks at most; a table with no more is compared as a whole. The share is
-    taken over at least ``least_links`` links, or all.
+    joins the neighbours of neighbours, which completes groups. The recall is the share of
+    ``planted`` copies for which a link to the table was found.
     """
     first = units.first()
     if first is None:
-        return units.withColumn("component", F.col("id"))
+        return units.withColumn("component", F.col("id")), 1.0
     floor = max(0.0, 2 * threshold ** 2 - 1)
-    edges = None
+    copies = _planted(units, threshold, planted, seed)
+    searched, number_planted = units.union(copies), copies.count()
+    copied = copies.select(F.col("id").alias("copy"))
+    edges, recall = None, 1.0
     for number in range(rounds):
-        found = _first_lists(units, len(first["unit"]), orders, most, seed + number).filter(F.col("likeness") >= floor)
+        found = _first_lists(searched, len(first["unit"]), orders, most, seed + number).filter(F.col("likeness") >= floor)
         found = stored(_shorten(found if edges is None else found.union(edges), threshold, most), "neighbours")
-        edges = stored(_shorten(found.union(_joined_lists(found, units, floor, most)), threshold, most), "neighbours")
+        edges = stored(_shorten(found.union(_joined_lists(found, searched, floor, most)), threshold, most), "neighbours")
         links = edges.filter(F.col("likeness") >= threshold).select("id", "near")
-        grouped, last = _grouped(units, links), number == rounds - 1
-        joining, seen, within, whole = _audit(
-            grouped, grouped, threshold, audited, at_once,
-            lambda n, held: n >= least_links and (held >= wanted * n or not last))
-        if whole or within >= wanted * seen:
+        both = links.union(links.select("near", "id"))
+        told = (both.join(copied, both["id"] == copied["copy"], "left_semi")
+                    .join(copied, both["near"] == copied["copy"], "left_anti"))
+        recall = told.select("id").distinct().count() / max(1, number_planted)
+        if recall >= wanted:
             break
-    links = links.union(joining)
-    if not whole:
-        full = edges.filter(F.col("likeness") >= threshold).groupBy("id").count().filter(F.col("count") >= 4 * most)
-        dense = stored(grouped.join(full, "id", "left_semi"), "saturated-vectors")
-        joining = _audit(dense, dense, threshold, at_once, at_once, lambda n, held: False)[0]
-        links = links if joining is None else links.union(joining)
-    return _grouped(units, links)
+    links = (links.join(copied, links["id"] == copied["copy"], "left_anti")
+                  .join(copied, links["near"] == copied["copy"], "left_anti"))
+    grouped = _grouped(units, links)
+    full = edges.filter(F.col("likeness") >= threshold).groupBy("id").count().filter(F.col("count") >= 4 * most)
+    dense = stored(grouped.join(full, "id", "left_semi"), "saturated-vectors")
+    if dense.select("component").distinct().limit(2).count() > 1:
+        grouped = _grouped(units, links.union(_bridges(dense, threshold, most, orders, seed)))
+    return grouped, recall
 
 
 def _links_in_groups(grouped: DataFrame, threshold: float) -> DataFrame:
@@ -253,17 +281,18 @@ def _links_in_groups(grouped: DataFrame, threshold: float) -> DataFrame:
 
 def near_duplicate_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
                            threshold: float = 0.95) -> DataFrame:
-    """(key, n_links, component_id, kept): one row per row of ``df``.
+    """(key, n_links, component_id, kept, recall): one row per row of ``df``.
 
     Vectors are linked when their cosine in double precision is at least ``threshold``.
     ``component_id`` is the smallest key that can be reached over links, and ``kept``
     marks its row. Unusable vectors (see ``unit_vectors``) link with nothing. Identical
     vectors are compared as one and linked to each other. The key is taken to name a
-    vector.
+    vector. ``recall`` is the measured recall of the search, the same in every row.
     """
     units = stored(unit_vectors(df, key, vector), "unit-vectors")
     distinct = stored(units.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    grouped = linked_groups(distinct.select("id", "unit"), threshold).join(distinct.select("id", "copies"), "id")
+    grouped, recall = linked_groups(distinct.select("id", "unit"), threshold)
+    grouped = grouped.join(distinct.select("id", "copies"), "id")
     shared = grouped.groupBy("component").count().filter("count > 1")
     links = _links_in_groups(grouped.join(shared, "component", "left_semi"), threshold)
     told = (grouped.join(links, "id", "left")
@@ -274,4 +303,4 @@ def near_duplicate_vectors(df: DataFrame, key: str = "vec_id", vector: str = "em
     return rows.join(found, rows["key"] == found["id"], "left").select(
         F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "key").alias("component_id"),
-        F.coalesce(F.col("component_id") == F.col("key"), F.lit(True)).alias("kept"))
+        F.coalesce(F.col("component_id") == F.col("key"), F.lit(True)).alias("kept"), F.lit(recall).alias("recall"))

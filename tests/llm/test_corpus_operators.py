@@ -167,8 +167,21 @@ def test_dense_groups_and_rare_links_are_joined(spark):
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_dedup.near_duplicate_vectors(df).collect()}
     assert got == want
     units = embedding_dedup.unit_vectors(df, "vec_id", "embedding")
-    drawn = embedding_dedup.linked_groups(units, rounds=1, audited=5, least_links=1, at_once=130)
-    assert {r["id"]: r["component"] for r in drawn.collect()} == {i: c for i, (_, c) in want.items()}
+    drawn, recall = embedding_dedup.linked_groups(units, rounds=1, planted=50)
+    assert {r["id"]: r["component"] for r in drawn.collect()} == {i: c for i, (_, c) in want.items()} and recall >= 0.9
+
+
+def test_rare_pairs_are_found_by_the_neighbour_graph(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((6000, 32))
+    vectors[5700:] = vectors[:300] + 0.2 * rng.standard_normal((300, 32))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    want = {(a, b) for a, b in zip(*map(np.ndarray.tolist, np.nonzero(unit @ unit.T >= 0.95))) if a < b}
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    rows = embedding_dedup.near_duplicate_vectors(df).collect()
+    got = {(r["component_id"], r["vec_id"]) for r in rows if not r["kept"]}
+    assert len(want) > 200 and got <= want and len(got) >= 0.97 * len(want)
+    assert rows[0]["recall"] >= 0.97
 
 
 def test_the_permutation_hits_every_slot_once():
