@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regstar import domain as d
 from regstar.functions.times import run_time
-from regstar.operators import (cleanse, history, masters, metrics, overlap, quality, ranges, recalls, routing, serving,
-                               summaries, vin_repair)
+from regstar.operators import (charging, cleanse, history, masters, metrics, overlap, quality, ranges, recalls, routing,
+                               serving, summaries, vin_repair)
 from regstar.plans import publish
 from regstar.plans.audit import AuditLog
 from regstar.plans.batch import Pipeline
@@ -443,6 +443,14 @@ def repair_by_vin(spark: SparkSession, folder: str) -> DataFrame:
     return vin_repair.vin_corrections(stage, usual)
 
 
+# planning
+def charging_sites(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Places for k charging sites with a short way from the state's registered vehicles."""
+    ws = workspace.new_workspace(spark, "charging")
+    charging.vehicle_positions(_p(spark, folder).stage).write.parquet(f"{ws}/positions")
+    return charging.charging_sites(spark.read.parquet(f"{ws}/positions"), k)
+
+
 # audit
 def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact once as one run, record its audit row, and replay the record.
