@@ -233,6 +233,35 @@ def test_a_failed_blocking_test_holds_back_publication(spark, scratch):
     assert arrivals.published_run(spark, work).startswith(os.path.join(work, "runs"))
 
 
+def test_withdrawn_exports_leave_every_table_for_good(spark, scratch):
+    # Made-up exports: the first one hides vehicle 5 of the second behind an invalid record.
+    _write(scratch, "landing/a.json", [vehicle(), vehicle(s21="2"), vehicle(s21="5", s8=None), vehicle(s21="1", s8=None)])
+    _write(scratch, "landing/b.json", [vehicle(s21="9"), vehicle(s13="2021"), vehicle(s21="4"), vehicle(s21="5")])
+    loads = landing.read_documents(spark, os.path.join(scratch, "landing"), run_time())
+    work = os.path.join(scratch, "work")
+    refresh = arrivals.Refresh(work)
+    refresh(loads, 0)
+    names = spark.createDataFrame([("a.json",), (None,), ("a.json",)], "file_name string")
+    told = {r["dol_vehicle_id"]: tuple(r)[1:] for r in refresh.withdraw(names).collect()}
+    alone = Pipeline.from_bronze(loads.where("file_name = 'b.json'"), run_time())
+    stage = {r["dol_vehicle_id"]: r["bronze_row_hash"] for r in alone.stage.collect()}
+    whole = {r["dol_vehicle_id"]: (r["source_file"], r["bronze_row_hash"])
+             for r in Pipeline.from_bronze(loads, run_time()).stage.collect()}
+    want = {"1": ("REPLACED", *whole["1"], "b.json", stage["1"]), "2": ("REMOVED", *whole["2"], None, None),
+            "5": ("RESTORED", None, None, "b.json", stage["5"])}
+    assert told == want
+    fact = arrivals.published_table(spark, work, "fact")
+    same = [c for c in fact.columns if c not in ("silver_load_ts", "gold_loaded_at")]
+    assert rows_of(fact.select(same).collect()) == rows_of(alone.fact.select(same).collect())
+    runs = len(SharedTables(spark, work).commits())
+    assert refresh.withdraw(names).count() == 0 and len(SharedTables(spark, work).commits()) == runs
+    _write(scratch, "later/c.json", [vehicle(s21="7")])
+    refresh(landing.read_documents(spark, os.path.join(scratch, "later"), run_time()), 1)
+    staged = spark.read.parquet(f"{arrivals.published_run(spark, work)}/stage")
+    assert {r["source_file"] for r in staged.collect()} == {"b.json", "c.json"}
+    assert [r["new_documents"] for r in arrivals.run_history(spark, work).orderBy("run").collect()] == [2, 0, 1]
+
+
 def test_exports_are_reconciled_with_their_loads(spark):
     at = [datetime(2026, 3, 29, h) for h in range(5)]
     listing = spark.createDataFrame(
