@@ -82,13 +82,14 @@ def mix_sources(df: DataFrame, weights: dict[str, float] | None = None, exponent
     made = ["rank", "total", "weight", "block", "release", "deadline", "slot", "place"]
     rows, totals = shuffled_ranks(df.drop(*[c for c in made if c not in (group, key)]), group, key, seed)
     schedule = cycle_schedule(_cycle_weights(totals, group, weights, exponent, cycle))
-    sources = schedule.filter("turn = 0").select(F.col("name").alias("__name"), F.col("slots").alias("__slots"))
+    schedule = schedule.toDF(*[f"__{c}" for c in schedule.columns])  # the rows may have columns of these names
+    sources = schedule.filter("__turn = 0").select(F.col("__name").alias("__source"), F.col("__slots").alias("__share"))
     rows = rows.withColumn("block", F.expr(f"rank div {block_rows}"))
-    rows = rows.join(sources, rows[group].eqNullSafe(sources["__name"])).drop("__name")
-    rows = rows.withColumn("__turn", F.expr("block % __slots")).withColumn("__round", F.expr("block div __slots"))
-    return (rows.join(schedule, rows[group].eqNullSafe(schedule["name"]) & (rows["__turn"] == schedule["turn"]))
-                .withColumn("weight", F.col("slots") / F.col("length"))
-                .withColumn("place", (F.col("rank") % block_rows).cast("int"))
-                .withColumns({out: F.col("__round") * F.col("length") + F.col(of)
-                              for out, of in (("slot", "at"), ("release", "release"), ("deadline", "deadline"))})
-                .drop("rank", "total", "__slots", "__turn", "__round", "name", "slots", "length", "turn", "at"))
+    rows = rows.join(sources, rows[group].eqNullSafe(sources["__source"])).drop("__source")
+    rows = rows.withColumn("__own", F.expr("block % __share")).withColumn("__round", F.expr("block div __share"))
+    start = F.col("__round") * F.col("__length")
+    return (rows.join(schedule, rows[group].eqNullSafe(schedule["__name"]) & (rows["__own"] == schedule["__turn"]))
+                .withColumn("release", start + F.col("__release")).withColumn("deadline", start + F.col("__deadline"))
+                .withColumn("weight", F.col("__slots") / F.col("__length"))
+                .withColumn("place", (F.col("rank") % block_rows).cast("int")).withColumn("slot", start + F.col("__at"))
+                .drop("rank", "total", "__share", "__own", "__round", *schedule.columns))

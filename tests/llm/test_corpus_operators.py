@@ -54,6 +54,12 @@ def test_given_weights_set_the_shares(sourced):
     assert source_mixing.mix_sources(sourced.limit(0)).count() == 0
 
 
+def test_columns_named_like_the_schedule_are_kept(sourced):
+    names = ["name", "length", "slots", "turn", "at"]
+    rows = source_mixing.mix_sources(sourced.limit(50).withColumns({n: F.lit(n) for n in names}), cycle=20).collect()
+    assert len(rows) == 50 and all(r[n] == n for r in rows for n in names)
+
+
 def test_shards_match_the_mixture(sourced):
     rows = sharding.stratified_shards(sourced, shards=8).collect()
     slots, mixture = defaultdict(list), defaultdict(Counter)
