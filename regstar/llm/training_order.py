@@ -3,8 +3,9 @@
 Encoded documents are joined end to end and cut into sequences of one length. A keyed
 Feistel permutation gives every sequence a slot among all of them; numbers that it sends
 past the end walk the permutation's cycle until they fall inside. So the training order is
-random but follows from the key alone. Each shard file holds the sequences of one range of
-slots, all equally long, so slot s is found by a seek and a reader resumes anywhere.
+random but follows from the key and from how the input is partitioned, as sequences are cut
+within partitions. Each shard file holds the sequences of one range of slots, all equally
+long, so slot s is found by a seek and a reader resumes anywhere.
 """
 
 from __future__ import annotations
