@@ -4,12 +4,15 @@ import json
 import os
 from datetime import datetime
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from regstar.functions.times import run_time
 from regstar.plans.audit import AuditLog
 from regstar.plans.batch import Pipeline
+from regstar.plans.publish import write_counted
 from regstar.plans.shared_tables import SharedTables
 from regstar.sources import landing
 from regstar.streaming import arrivals
@@ -274,3 +277,15 @@ def test_exports_are_reconciled_with_their_loads(spark):
     assert rows_of(got.collect()) == rows_of([
         ("EV_population.JSON", "LOADED AGAIN", 2, -7200.0), ("ev_population_2.json", "NOT LOADED", 0, None),
         ("gone", "NOT LISTED", 1, None), ("bad", "UNREADABLE", 2, 3600.0)])
+
+
+def test_stored_documents_are_read_a_few_at_a_time(spark, scratch):
+    # Thirty made-up documents of 1 MB; a reader holds a whole row group of them.
+    values = F.transform(F.sequence(F.lit(1), F.lit(15000)), lambda i: F.sha2(F.concat(F.col("id").cast("string"), i), 256))
+    documents = spark.range(0, 30, 1, 1).select(F.parse_json(F.to_json(values)).alias("raw_data"))
+    assert write_counted(documents, f"{scratch}/counted") == 30
+    landing.append_bronze(documents, f"{scratch}/appended")
+    for folder in ("counted", "appended"):
+        files = ds.dataset(f"{scratch}/{folder}").get_fragments()
+        sizes = [group.total_byte_size for file in files for group in file.row_groups]
+        assert len(sizes) > 1 and max(sizes) < 12e6
