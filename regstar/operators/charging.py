@@ -10,9 +10,13 @@ whose number follows from k, ever reach Spark's driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 EARTH_RADIUS_KM = 6371.0
 #: Passes that draw candidates, and how many each draws per site wanted.
@@ -38,15 +42,20 @@ def _kilometres(chord: Column) -> Column:
 
 def _nearest(positions: DataFrame, sites: list[Point]) -> DataFrame:
     """Add ``site`` (from 0; the lowest of equally near ones) and ``km`` to it."""
-    xs, ys, zs = (F.lit([float(s[axis]) for s in sites]) for axis in range(3))
-
-    def to_site(i: Column) -> Column:
-        squares = [(F.col(c) - at[i]) * (F.col(c) - at[i]) for c, at in (("x", xs), ("y", ys), ("z", zs))]
-        return F.struct(F.sqrt(squares[0] + squares[1] + squares[2]).alias("chord"), i.alias("site"))
-
-    best = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(len(sites) - 1)), to_site))
-    return (positions.withColumn("best", best).withColumn("site", F.col("best.site"))
-                     .withColumn("km", _kilometres(F.col("best.chord"))).drop("best"))
+    def add_nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y, z = (batch.column(c).to_numpy() for c in "xyz")
+            chord, site = np.full(len(x), np.inf), np.zeros(len(x), "int32")
+            for i, (sx, sy, sz) in enumerate(sites):
+                dx, dy, dz = x - sx, y - sy, z - sz
+                way = np.sqrt(dx * dx + dy * dy + dz * dz)
+                site[way < chord] = i
+                np.minimum(chord, way, out=chord)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(site), pa.array(chord)],
+                                             names=[*batch.schema.names, "site", "chord"])
+
+    schema = StructType([*positions.schema.fields, StructField("site", IntegerType()), StructField("chord", DoubleType())])
+    return positions.mapInArrow(add_nearest, schema).withColumn("km", _kilometres(F.col("chord"))).drop("chord")
 
 
 def _candidates(positions: DataFrame, k: int, seed: int) -> list[Point]:
