@@ -289,3 +289,12 @@ def test_stored_documents_are_read_a_few_at_a_time(spark, scratch):
         files = ds.dataset(f"{scratch}/{folder}").get_fragments()
         sizes = [group.total_byte_size for file in files for group in file.row_groups]
         assert len(sizes) > 1 and max(sizes) < 12e6
+
+
+def test_documents_that_compress_well_are_read_a_few_at_a_time(spark, scratch):
+    # Sixty made-up documents of 1 MB, which take far less on disk.
+    values = F.transform(F.sequence(F.lit(1), F.lit(60000)), lambda i: F.concat(F.lit("utility "), F.hash("id", i) % 1000))
+    documents = spark.range(0, 60, 1, 1).select(F.parse_json(F.to_json(values)).alias("raw_data"))
+    assert write_counted(documents, f"{scratch}/documents") == 60
+    files = ds.dataset(f"{scratch}/documents").get_fragments()
+    assert max(group.num_rows for file in files for group in file.row_groups) <= 4
