@@ -16,7 +16,7 @@ from regstar.plans.publish import write_counted
 from regstar.plans.shared_tables import SharedTables
 from regstar.sources import landing
 from regstar.streaming import arrivals
-from tests.helpers import rows_of, vehicle
+from tests.helpers import plan_of, rows_of, vehicle
 
 META = {"view": {"name": "Registered Plug-in Vehicles - Statewide Extract",
                  "columns": [{"fieldName": f"c{i}", "dataTypeName": "text"} for i in range(28)]}}
@@ -298,3 +298,18 @@ def test_documents_that_compress_well_are_read_a_few_at_a_time(spark, scratch):
     assert write_counted(documents, f"{scratch}/documents") == 60
     files = ds.dataset(f"{scratch}/documents").get_fragments()
     assert max(group.num_rows for file in files for group in file.row_groups) <= 4
+
+
+def test_new_documents_are_found_without_moving_them(spark, scratch):
+    for name in ("old", "changed"):
+        _write(scratch, f"landing/{name}.json", DOC_A)
+        os.utime(os.path.join(scratch, f"landing/{name}.json"), (1e9, 1e9))
+    tables = SharedTables(spark, f"{scratch}/work")
+    landed = landing.read_documents(spark, f"{scratch}/landing", run_time())
+    assert arrivals.new_documents(tables, landed).count() == 2
+    tables.append("first", {"bronze": landed})
+    os.utime(os.path.join(scratch, "landing/changed.json"), (2e9, 2e9))
+    _write(scratch, "landing/new.json", DOC_B)
+    new = arrivals.new_documents(tables, landing.read_documents(spark, f"{scratch}/landing", run_time()))
+    assert sorted(r["file_name"] for r in new.collect()) == ["changed.json", "new.json"]
+    assert "hashpartitioning" not in plan_of(new)
